@@ -34,18 +34,24 @@ _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
 
-def value_runs(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def value_runs(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int = DEFAULT_BUCKETS,
+               weight: str | None = None) -> DataFrame:
     """Distinct values per group with their ascending position.
 
     Returns ``keys``, ``x`` (the value), ``c`` (copies), ``below`` (rows of
     the group with a smaller value), ``mass_below`` (their sum), ``n`` (rows
     of the group), ``total`` (sum of the group) and ``vmin`` (its minimum).
-    Null values are ignored.  Integral inputs keep exact integer sums.
+    Null values are ignored.  Integral inputs keep exact integer sums.  With
+    ``weight`` (a non-negative integer column) each row counts that many
+    times, as for resampling with replacement.
     """
     keys = list(keys)
+    copies = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
     runs = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, F.col(value).alias("x"))
-            .agg(F.count(F.lit(1)).alias("c")))
+            .agg(copies.alias("c")))
+    if weight is not None:
+        runs = runs.where(F.col("c") > 0)
     weighted = F.col("x") * F.col("c")
     if buckets <= 1:
         ordered = Window.partitionBy(*keys).orderBy("x")
@@ -61,7 +67,9 @@ def value_runs(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int =
 
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = runs.agg(F.percentile_approx(F.col("x").cast("double"), cuts, _QUANTILE_ACCURACY)).scalar()
-    runs = runs.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col("x").cast("double"))))
+    xd = F.col("x").cast("double")
+    bucket = sum((F.when(xd > F.element_at("_bounds", i), 1).otherwise(0) for i in range(1, buckets)), F.lit(0))
+    runs = runs.withColumn("_bounds", bounds).withColumn("_bucket", bucket).drop("_bounds")
     cell_keys = keys + ["_bucket"]
     cells = (runs.groupBy(*cell_keys)
              .agg(F.sum("c").alias("_cell_rows"), F.sum(weighted).alias("_cell_mass"),

@@ -272,3 +272,19 @@ def entity_weekly_change(spark: SparkSession, tables_dir: str, start=HISTORY_STA
 def concentration_of_counts(df: DataFrame, period: str, value: str) -> DataFrame:
     """Gini with Nakamoto 33 of an arbitrary count column per period."""
     return concentration(df, [period], value, nakamoto={"nakamoto_33": NAKAMOTO_33}, buckets=_COUNT_BUCKETS)
+
+
+# ----------------------------------------------------------------- landing
+
+def land_registry(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Persist the registry elements once as JSON Lines and report how many.
+
+    ``output`` defaults to a new folder under the shared checkpoint folder.
+    """
+    import uuid
+
+    from stakelens.session import shared_dir
+
+    path = output or f"{shared_dir(spark)}/landed-registry-{uuid.uuid4().hex}"
+    count = registry.land_registry(read_records(spark, tables_dir), path)
+    return spark.createDataFrame([(count,)], "record_count bigint")

@@ -54,3 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate table feeds several branches of a plan
+    (a panel measured several ways), so the upstream work runs once and a
+    lost executor recomputes from the checkpoint rather than from the
+    landed tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
