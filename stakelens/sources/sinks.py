@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table (via the Hadoop file system)."""
+    """True when ``path`` is a folder holding data files or partition folders.
+
+    Checked through the Hadoop file system of the path, so it works for any
+    cluster storage.  Names starting with ``_`` or ``.`` (commit markers,
+    checksums) do not count.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + "/*.parquet")) or []) > 0)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def write_parquet(df: DataFrame, path: str, *, skip_empty: bool = False, mode: str = "overwrite",
