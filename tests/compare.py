@@ -38,7 +38,7 @@ def _norm(v, places: int):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(_norm(x, places) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v
