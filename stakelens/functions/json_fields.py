@@ -18,9 +18,13 @@ def field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
 
-def json_kind(value: Column) -> Column:
-    """One of missing, null, string, number, boolean, object, array."""
-    schema = F.schema_of_variant(value)
+def json_kind(value: Column, schema: Column | None = None) -> Column:
+    """One of missing, null, string, number, boolean, object, array.
+
+    ``schema`` may be a precomputed ``schema_of_variant(value)`` column, so
+    that staged projections compute it once per row.
+    """
+    schema = F.schema_of_variant(value) if schema is None else schema
     return (F.when(value.isNull(), F.lit("missing"))
             .when(F.is_variant_null(value), F.lit("null"))
             .when(schema == "STRING", F.lit("string"))
@@ -38,21 +42,21 @@ def as_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
-def measure_value(value: Column, missing_default: float = 0.0) -> Column:
+def measure_value(value: Column, missing_default: float = 0.0, kind: Column | None = None) -> Column:
     """Number or numeric string to double.
 
     A missing key gives ``missing_default``; JSON null, an empty string, a
     non-numeric string or a non-scalar gives null (see ``measure_reason``).
     """
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     return (F.when(kind == "missing", F.lit(missing_default))
             .when(kind == "number", as_double(value))
             .when((kind == "string") & (as_text(value) != ""), as_double(value)))
 
 
-def measure_reason(value: Column) -> Column:
+def measure_reason(value: Column, kind: Column | None = None) -> Column:
     """Why ``measure_value`` is null: 'null', 'empty' or 'not_numeric'; else null."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     return (F.when(kind == "null", F.lit("null"))
             .when((kind == "string") & (as_text(value) == ""), F.lit("empty"))
             .when(kind.isin("missing", "number") , F.lit(None).cast("string"))
@@ -60,9 +64,9 @@ def measure_reason(value: Column) -> Column:
             .otherwise(F.lit("not_numeric")))
 
 
-def json_truthy(value: Column) -> Column:
+def json_truthy(value: Column, kind: Column | None = None) -> Column:
     """JSON truthiness: false for missing, null, false, 0, "", [] and {}."""
-    kind = json_kind(value)
+    kind = json_kind(value) if kind is None else kind
     return (F.when(kind.isin("missing", "null"), F.lit(False))
             .when(kind == "boolean", F.try_variant_get(value, "$", "boolean"))
             .when(kind == "string", F.length(as_text(value)) > 0)
@@ -71,8 +75,8 @@ def json_truthy(value: Column) -> Column:
             .otherwise(F.coalesce(as_double(value) != 0, F.lit(True))))
 
 
-def falsy_or_measure(value: Column) -> Column:
+def falsy_or_measure(value: Column, kind: Column | None = None) -> Column:
     """A falsy value gives 0.0; a truthy one must be numeric (else null)."""
-    kind = json_kind(value)
-    return (F.when(~json_truthy(value), F.lit(0.0))
+    kind = json_kind(value) if kind is None else kind
+    return (F.when(~json_truthy(value, kind), F.lit(0.0))
             .when(kind.isin("number", "string"), as_double(value)))

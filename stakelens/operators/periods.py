@@ -83,7 +83,10 @@ def active_index_range(start_epoch: Column, end_epoch: Column, cal: SnapshotCale
 
 def count_active(spark: SparkSession, rows: DataFrame, groups: Sequence[str], start: str, end: str,
                  cal: SnapshotCalendar, period: str = "week", count: str = "validator_count") -> DataFrame:
-    """Rows active at each snapshot, counted per ``(period, groups)``; no zero counts."""
+    """Rows active at each snapshot, counted per ``(period, groups)``; no zero counts.
+
+    Rows whose group columns are null are not counted.
+    """
     groups = list(groups)
     if cal.periods == 0:
         return spark.createDataFrame([], rows.select(*groups).schema).select(
@@ -91,11 +94,24 @@ def count_active(spark: SparkSession, rows: DataFrame, groups: Sequence[str], st
     if cal.epochs_per_step is None:
         calendar = epoch_calendar(spark, cal.start, cal.end, cal.step_days, end_inclusive=True, column=period)
         paired = active_in_periods(rows, calendar, start, end, period)
-        return paired.groupBy(period, *groups).agg(F.count(F.lit(1)).alias(count))
+        known = F.lit(True)
+        for g in groups:
+            known = known & F.col(g).isNotNull()
+        return (paired.groupBy(period, *groups)
+                .agg(F.count(F.lit(1)).alias(count), F.max(known).alias("_known"))
+                .where(F.col("_known")).select(*groups, count, period))
     first, last = active_index_range(F.col(start), F.col(end), cal)
+    # Rows with a null group or no active snapshot are dropped through an
+    # aggregate output rather than a filter on the row expressions: a filter
+    # would be pushed down to the scan with every upstream parsing
+    # expression substituted into it, evaluated again per reference.
+    usable = F.col("_first") <= F.col("_last")
+    for g in groups:
+        usable = usable & F.col(g).isNotNull()
     spans = (rows.select(*groups, first.alias("_first"), last.alias("_last"))
-             .where(F.col("_first") <= F.col("_last"))
-             .groupBy(*groups, "_first", "_last").agg(F.count(F.lit(1)).alias("_rows")))
+             .groupBy(*groups, "_first", "_last")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.max(usable).alias("_usable"))
+             .where(F.col("_usable")))
     expanded = spans.select(*groups, "_rows", F.explode(F.sequence("_first", "_last")).alias("_k"))
     return (expanded.groupBy("_k", *groups).agg(F.sum("_rows").alias(count))
             .select(*groups, count, cal.date_of(F.col("_k")).alias(period)))
@@ -103,6 +119,14 @@ def count_active(spark: SparkSession, rows: DataFrame, groups: Sequence[str], st
 
 def count_active_at(rows: DataFrame, groups: Sequence[str], start: str, end: str, epoch: int,
                     count: str = "validator_count") -> DataFrame:
-    """Rows with ``start <= epoch < end`` counted per group, at one instant."""
-    return (rows.where((F.col(start) <= F.lit(epoch)) & (F.col(end) > F.lit(epoch)))
-            .groupBy(*groups).agg(F.count(F.lit(1)).alias(count)))
+    """Rows with ``start <= epoch < end`` counted per non-null group, at one instant.
+
+    Conditions are applied through aggregate outputs (see ``count_active``).
+    """
+    active = (F.col(start) <= F.lit(epoch)) & (F.col(end) > F.lit(epoch))
+    known = F.lit(True)
+    for g in groups:
+        known = known & F.col(g).isNotNull()
+    return (rows.groupBy(*groups)
+            .agg(F.count(F.when(active, 1)).alias(count), F.max(known).alias("_known"))
+            .where(F.col("_known") & (F.col(count) > 0)).drop("_known"))

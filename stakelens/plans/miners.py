@@ -128,40 +128,49 @@ def price_panel(spark: SparkSession, tables_dir: str, params: PanelParams | None
 # ------------------------------------------------------------------ miners
 
 def _typed_miner_items(items: DataFrame) -> DataFrame:
-    """Miner items with coerced fields and the first failing field, if any."""
+    """Miner items with coerced fields and the first failing field, if any.
+
+    Typing is staged (field values, then their JSON schema, then kinds, then
+    values and reasons) so every expression is computed once per item.
+    """
+    base = [c for c in items.columns if c != "item"]
+    checked = [*MEASURES, "trust", "hotkey"]
     it = F.col("item")
-    cols = {"uid": F.try_variant_get(it, "$.uid", "bigint"),
-            "block": F.try_variant_get(it, "$.block_number", "bigint"),
-            "active": F.try_variant_get(it, "$.active", "boolean")}
+    fields = items.select(
+        *base, F.to_json(it).alias("item_text"),
+        F.try_variant_get(it, "$.uid", "bigint").alias("uid"),
+        F.try_variant_get(it, "$.block_number", "bigint").alias("block"),
+        F.try_variant_get(it, "$.active", "boolean").alias("active"),
+        *[field(it, f).alias(f"_{f}_v") for f in checked])
+    schemas = fields.select("*", *[F.schema_of_variant(F.col(f"_{f}_v")).alias(f"_{f}_s") for f in checked])
+    kinds = schemas.select("*", *[json_kind(F.col(f"_{f}_v"), F.col(f"_{f}_s")).alias(f"_{f}_k") for f in checked])
+    cols = {}
     for m in MEASURES:
-        cols[m] = measure_value(field(it, m))
-        cols[f"_{m}_reason"] = measure_reason(field(it, m))
-    trust = field(it, "trust")
-    trust_kind = json_kind(trust)
-    truthy = json_truthy(trust)
-    trust_num = F.when(~truthy, F.lit(0.0)).when(trust_kind.isin("number", "string"),
-                                                 F.try_variant_get(trust, "$", "double"))
+        v, k = F.col(f"_{m}_v"), F.col(f"_{m}_k")
+        cols[m] = measure_value(v, kind=k)
+        cols[f"_{m}_reason"] = measure_reason(v, kind=k)
+    trust, trust_kind = F.col("_trust_v"), F.col("_trust_k")
+    trust_num = (F.when(~json_truthy(trust, trust_kind), F.lit(0.0))
+                 .when(trust_kind.isin("number", "string"), F.try_variant_get(trust, "$", "double")))
     cols["trust"] = trust_num
-    cols["_trust_reason"] = F.when(trust_num.isNull(), F.lit("not_numeric"))
-    hk = field(it, "hotkey")
-    hk_kind = json_kind(hk)
+    hk, hk_kind = F.col("_hotkey_v"), F.col("_hotkey_k")
     cols["hotkey"] = F.when(hk_kind == "object", F.try_variant_get(hk, "$.ss58", "string"))
     cols["_hotkey_reason"] = (F.when(hk_kind == "null", F.lit("null"))
                               .when(hk_kind.isin("missing", "object"), F.lit(None).cast("string"))
                               .otherwise(F.lit("not_object")))
-    typed = items.withColumns(cols)
-    order = [*MEASURES, "trust", "hotkey"]
+    typed = kinds.select(*base, "item_text", "uid", "block", "active", *[c.alias(n) for n, c in cols.items()])
+    typed = typed.withColumn("_trust_reason", F.when(F.col("trust").isNull(), F.lit("not_numeric")))
     failing = F.coalesce(*[F.when(F.col(f"_{f}_reason").isNotNull(),
                                   F.struct(F.lit(f).alias("field"), F.col(f"_{f}_reason").alias("reason")))
-                           for f in order])
-    return typed.withColumn("_failure", failing).drop(*[f"_{f}_reason" for f in order])
+                           for f in checked])
+    return typed.withColumn("_failure", failing).drop(*[f"_{f}_reason" for f in checked])
 
 
 def miner_winners(pages: DataFrame, params: PanelParams) -> DataFrame:
     """The winning item per (date, netuid, uid), typed, with its failure if any."""
     pages = pages.where(params.date_filter() & params.subnet_filter())
     items = P.kept_items(P.chain_steps(P.chosen_miner_pages(pages)))
-    typed = _typed_miner_items(items).withColumn("item_text", F.to_json("item")).drop("item")
+    typed = _typed_miner_items(items)
     payload = ["block", "hotkey", *MEASURES, "trust", "active", "_failure", "item_text"]
     rank = [F.col("block"), -F.col("seq"), -F.col("pos")]
     return latest_by(typed, ["date", "netuid", "uid"], rank, payload)

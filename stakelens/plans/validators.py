@@ -71,8 +71,7 @@ def build_entity_history(spark: SparkSession, validator_rows: DataFrame, start=H
     Null entities are left out; ``'unknown'`` is an ordinary entity.
     """
     cal = SnapshotCalendar.of(start, end, step_days)
-    rows = validator_rows.where(F.col("entity_id").isNotNull())
-    return count_active(spark, rows, ["entity_id"], "activation_epoch", "exit_epoch", cal,
+    return count_active(spark, validator_rows, ["entity_id"], "activation_epoch", "exit_epoch", cal,
                         period="week", count="validator_count")
 
 
@@ -118,8 +117,7 @@ def _runs_of_consecutive(days: list[dt.date], step: int) -> list[tuple[dt.date,
 def active_validators_at(spark: SparkSession, tables_dir: str, day=HISTORY_END) -> DataFrame:
     """Active validators per entity at 00:00 UTC of one date."""
     epoch = epoch_of_python_date(as_date(day))
-    rows = validators(spark, tables_dir).where(F.col("entity_id").isNotNull())
-    return count_active_at(rows, ["entity_id"], "activation_epoch", "exit_epoch", epoch)
+    return count_active_at(validators(spark, tables_dir), ["entity_id"], "activation_epoch", "exit_epoch", epoch)
 
 
 # ------------------------------------------------------------ concentration

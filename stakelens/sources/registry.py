@@ -17,16 +17,8 @@ from stakelens.functions.time import NEVER_EPOCH, is_unsigned_text, parse_epoch
 UNKNOWN_ENTITY = "unknown"
 
 
-def _validator_object(record: Column) -> tuple[Column, Column]:
-    parsed = F.try_parse_json(record)
-    inner = field(parsed, "validator")
-    return parsed, F.coalesce(inner, parsed)
-
-
-def _epoch_parts(obj: Column, name: str) -> tuple[Column, Column]:
+def _epoch_parts(raw: Column, kind: Column) -> tuple[Column, Column]:
     """(value, is_bad) of an epoch field; a missing key means never."""
-    raw = field(obj, name)
-    kind = json_kind(raw)
     text = as_text(raw)
     ok = kind.isin("string", "number") & is_unsigned_text(text)
     value = F.when(kind == "missing", F.lit(NEVER_EPOCH)).otherwise(parse_epoch(text))
@@ -34,34 +26,41 @@ def _epoch_parts(obj: Column, name: str) -> tuple[Column, Column]:
     return value, bad
 
 
-def _entity(obj: Column) -> Column:
-    wc = field(obj, "withdrawal_credentials")
-    kind = json_kind(wc)
-    return (F.when(kind == "missing", F.lit(UNKNOWN_ENTITY))
-            .when(kind == "null", F.lit(None).cast("string"))
-            .otherwise(as_text(wc)))
-
-
 def parse_elements(records: DataFrame) -> DataFrame:
     """Typed view of each element with its problems flagged (never fails).
 
     Columns: ``pos, record, is_object, entity_id, entity_is_null,
     activation_epoch, exit_epoch, bad_epoch, pubkey``.
+
+    Parsing is staged through intermediate columns (parsed element, chosen
+    validator object, raw fields, their JSON kinds) so that each is computed
+    once per row.  The parsed value comes out of a one-element ``explode``:
+    the optimizer pushes no filter below a generator and merges no
+    projection across it, so a later filter on any derived column never
+    repeats the parse.
     """
-    parsed, obj = _validator_object(F.col("record"))
-    act, act_bad = _epoch_parts(obj, "activation_epoch")
-    ext, ext_bad = _epoch_parts(obj, "exit_epoch")
-    wc_kind = json_kind(field(obj, "withdrawal_credentials"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    return records.select(
+    parsed = records.select("pos", "record", F.explode(F.array(F.try_parse_json("record"))).alias("_v"))
+    chosen = parsed.select("pos", "record", "_v", F.coalesce(field(F.col("_v"), "validator"), F.col("_v")).alias("_o"))
+    names = {"_wc": "withdrawal_credentials", "_act": "activation_epoch", "_ext": "exit_epoch"}
+    raw = chosen.select("pos", "record", "_v", "_o", *[field(F.col("_o"), k).alias(a) for a, k in names.items()])
+    kinds = raw.select("*", *[json_kind(F.col(a)).alias(f"{a}_kind") for a in names])
+    act, act_bad = _epoch_parts(F.col("_act"), F.col("_act_kind"))
+    ext, ext_bad = _epoch_parts(F.col("_ext"), F.col("_ext_kind"))
+    wc_kind = F.col("_wc_kind")
+    entity = (F.when(wc_kind == "missing", F.lit(UNKNOWN_ENTITY))
+              .when(wc_kind == "null", F.lit(None).cast("string"))
+              .otherwise(as_text(F.col("_wc"))))
+    # A parsed element is an object exactly when its text opens with a brace.
+    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("record")).startswith("{")
+    return kinds.select(
         "pos", "record",
         is_object.alias("is_object"),
-        _entity(obj).alias("entity_id"),
+        entity.alias("entity_id"),
         (wc_kind == "null").alias("entity_is_null"),
         act.alias("activation_epoch"),
         ext.alias("exit_epoch"),
         (act_bad | ext_bad).alias("bad_epoch"),
-        F.try_variant_get(obj, "$.pubkey", "string").alias("pubkey"))
+        F.try_variant_get(F.col("_o"), "$.pubkey", "string").alias("pubkey"))
 
 
 def validators(records: DataFrame) -> DataFrame:
