@@ -142,3 +142,19 @@ def test_merge_at_any_cutoff_equals_full_run(spark, tmp_path):
         old_panel.write.parquet(table)
         merged = incremental.merge_miner_pages(spark, pages, pages.where(pages.fetched_at > cut), table, PARAMS)
         assert normalized(merged.collect()) == full
+
+
+def test_panel_flow_matches_reference_sql(spark, small_dir, odd_dir):
+    from compare import assert_same, duck
+    from stakelens.plans import miners, miners_sql, panel_metrics as PM
+
+    for tables in (small_dir, odd_dir):
+        con = duck(tables)
+        for name, job in [("page_chain_audit", miners.page_chain_audit), ("miner_snapshots", miners.miner_snapshots),
+                          ("price_panel", miners.price_panel), ("normalized_emission", PM.normalized_emission),
+                          ("daily_incentive_gini", PM.daily_incentive_gini),
+                          ("emission_reconciliation", PM.emission_reconciliation),
+                          ("daily_panel_totals", PM.daily_panel_totals)]:
+            assert_same(job(spark, tables), con, getattr(miners_sql, name.upper() + "_SQL"))
+        rejects = miners.miner_rejects(spark, tables).drop("item")
+        assert_same(rejects, con, miners_sql.MINER_REJECT_REASONS)
