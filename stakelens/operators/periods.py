@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.time import (
@@ -130,3 +130,58 @@ def count_active_at(rows: DataFrame, groups: Sequence[str], start: str, end: str
     return (rows.groupBy(*groups)
             .agg(F.count(F.when(active, 1)).alias(count), F.max(known).alias("_known"))
             .where(F.col("_known") & (F.col(count) > 0)).drop("_known"))
+
+
+def count_histogram(spark: SparkSession, rows: DataFrame, group: str, start: str, end: str,
+                    cal: SnapshotCalendar, period: str = "period", value: str = "x",
+                    entities: str = "entities") -> DataFrame:
+    """How many groups hold each active-row count at each snapshot.
+
+    Returns ``period, x, entities``: at snapshot ``period``, ``entities``
+    groups have exactly ``x`` active rows (``x > 0``).  This is the input of
+    a concentration measure over groups without materializing one row per
+    (group, snapshot):
+
+    1. rows become per-group deltas (+n at the first active snapshot, -n
+       after the last), combined by (group, snapshot index);
+    2. a running sum per group (its rows are its change points, at most two
+       per snapshot) gives constant segments ``[k1, k2)`` holding ``x`` rows;
+    3. segments become deltas of the histogram, (+1 at k1, -1 at k2) keyed
+       by (x, snapshot), and a running sum per count value gives the
+       histogram, expanded between its own change points.
+
+    Work grows with rows and change points; the output has one row per
+    (snapshot, distinct count).
+    """
+    if cal.epochs_per_step is None or cal.periods == 0:
+        per = count_active(spark, rows, [group], start, end, cal, period="_date", count="_n")
+        return (per.groupBy("_date", F.col("_n").alias(value)).agg(F.count(F.lit(1)).alias(entities))
+                .select(F.col("_date").alias(period), value, entities))
+    first, last = active_index_range(F.col(start), F.col(end), cal)
+    usable = (F.col("_first") <= F.col("_last")) & F.col(group).isNotNull()
+    spans = (rows.select(group, first.alias("_first"), last.alias("_last"))
+             .groupBy(group, "_first", "_last")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.max(usable).alias("_usable"))
+             .where(F.col("_usable")))
+    edges = F.array(F.struct(F.col("_first").alias("k"), F.col("_rows").alias("d")),
+                    F.struct((F.col("_last") + 1).alias("k"), (-F.col("_rows")).alias("d")))
+    deltas = (spans.select(group, F.explode(edges).alias("e"))
+              .groupBy(group, F.col("e.k").alias("k")).agg(F.sum("e.d").alias("d")))
+    by_group = Window.partitionBy(group).orderBy("k")
+    levels = deltas.select(group, "k",
+                           F.sum("d").over(by_group.rowsBetween(Window.unboundedPreceding, 0)).alias("level"),
+                           F.lead("k").over(by_group).alias("next_k"))
+    segments = levels.where(F.col("level") > 0).select(
+        F.col("level").alias("x"), F.col("k").alias("k1"), F.coalesce("next_k", F.lit(cal.periods)).alias("k2"))
+    hist_edges = F.array(F.struct(F.col("k1").alias("k"), F.lit(1).alias("d")),
+                         F.struct(F.col("k2").alias("k"), F.lit(-1).alias("d")))
+    hdeltas = (segments.select("x", F.explode(hist_edges).alias("e"))
+               .groupBy("x", F.col("e.k").alias("k")).agg(F.sum("e.d").alias("d")))
+    by_value = Window.partitionBy("x").orderBy("k")
+    hist = hdeltas.select("x", "k", F.sum("d").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+                          F.lead("k").over(by_value).alias("next_k"))
+    spread = hist.where((F.col("n") > 0) & (F.col("k") < cal.periods)).select(
+        "x", "n", F.explode(F.sequence(F.col("k"), F.least(F.coalesce("next_k", F.lit(cal.periods)),
+                                                            F.lit(cal.periods)) - 1)).alias("_k"))
+    return spread.select(cal.date_of(F.col("_k")).alias(period), F.col("x").alias(value),
+                         F.col("n").alias(entities))

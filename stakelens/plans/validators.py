@@ -24,7 +24,7 @@ from stakelens.operators.concentration import (
     lorenz_points,
     value_runs,
 )
-from stakelens.operators.periods import SnapshotCalendar, count_active, count_active_at
+from stakelens.operators.periods import SnapshotCalendar, count_active, count_active_at, count_histogram
 from stakelens.operators.temporal import forward_fill_daily, sample_calendar
 from stakelens.sources import registry
 from stakelens.sources.tables import read_table
@@ -152,11 +152,25 @@ def head_daily_concentration(spark: SparkSession, tables_dir: str, n: int = 5) -
             .select("date", "gini", "entity_count", "nakamoto_33"))
 
 
+def concentration_of_histogram(hist: DataFrame, period: str = "period") -> DataFrame:
+    """Concentration per period from ``period, x, entities`` count histograms."""
+    runs = value_runs(hist, [period], "x", buckets=_COUNT_BUCKETS, weight="entities")
+    c = concentration_from_runs(runs, [period], epsilon=GINI_EPSILON, nakamoto={"nakamoto_33": NAKAMOTO_33},
+                                exact=True)
+    return c.select(F.col(period).alias("date"), "gini", F.col("n").alias("entity_count"),
+                    F.col("total").alias("total_validators"), "nakamoto_33")
+
+
 def validator_daily_concentration(spark: SparkSession, tables_dir: str, start=HISTORY_START,
                                   end=HISTORY_END) -> DataFrame:
-    """Exact daily snapshots (one per day) instead of forward-filled weeks."""
-    daily = entity_history(spark, tables_dir, start, end, step_days=1)
-    return concentration_of_history(daily)
+    """Exact daily snapshots (one per day) instead of forward-filled weeks.
+
+    Computed from per-day histograms of entity counts built from change
+    points, never from one row per (entity, day).
+    """
+    cal = SnapshotCalendar.of(start, end, 1)
+    hist = count_histogram(spark, validators(spark, tables_dir), "entity_id", "activation_epoch", "exit_epoch", cal)
+    return concentration_of_histogram(hist)
 
 
 def nakamoto_51(spark: SparkSession, tables_dir: str) -> DataFrame:

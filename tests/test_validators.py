@@ -143,3 +143,15 @@ def test_append_history_equals_full_run(spark, small_dir, tmp_path):
     full = V.build_entity_history(spark, rows)
     assert normalized(final.collect()) == normalized(full.select(*final.columns).collect())
     assert final.where(F.col("week") == V.HISTORY_START).count() > 0
+
+
+@pytest.mark.parametrize("step", [1, 7])
+def test_histogram_equals_expanded_counts(spark, small_dir, step):
+    from stakelens.operators.periods import SnapshotCalendar, count_active, count_histogram
+
+    rows = V.validators(spark, small_dir)
+    cal = SnapshotCalendar.of(V.HISTORY_START, V.HISTORY_END, step)
+    hist = count_histogram(spark, rows, "entity_id", "activation_epoch", "exit_epoch", cal)
+    per = count_active(spark, rows, ["entity_id"], "activation_epoch", "exit_epoch", cal, period="p", count="n")
+    want = per.groupBy("p", "n").count().collect()
+    assert normalized(hist.collect()) == normalized(want)
