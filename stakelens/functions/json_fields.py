@@ -73,10 +73,3 @@ def json_truthy(value: Column, kind: Column | None = None) -> Column:
             .when(kind == "array", F.size(F.try_variant_get(value, "$", "array<variant>")) > 0)
             .when(kind == "object", F.size(F.try_variant_get(value, "$", "map<string,variant>")) > 0)
             .otherwise(F.coalesce(as_double(value) != 0, F.lit(True))))
-
-
-def falsy_or_measure(value: Column, kind: Column | None = None) -> Column:
-    """A falsy value gives 0.0; a truthy one must be numeric (else null)."""
-    kind = json_kind(value) if kind is None else kind
-    return (F.when(~json_truthy(value, kind), F.lit(0.0))
-            .when(kind.isin("number", "string"), as_double(value)))

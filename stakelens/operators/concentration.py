@@ -93,11 +93,11 @@ def value_runs(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int =
         "n", "total", "vmin")
 
 
-def _gini_terms() -> tuple[Column, Column]:
+def _gini_numerator() -> Column:
+    """Sum over runs of ``x * c * (2 * below + c - n)``, in double."""
     x = F.col("x").cast("double")
-    numerator = F.sum(x * F.col("c").cast("double")
-                      * (F.lit(2) * F.col("below") + F.col("c") - F.col("n")).cast("double"))
-    return numerator, x
+    return F.sum(x * F.col("c").cast("double")
+                 * (F.lit(2) * F.col("below") + F.col("c") - F.col("n")).cast("double"))
 
 
 def _fraction(threshold: float) -> Fraction:
@@ -139,7 +139,7 @@ def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: fl
     keys = list(keys)
     if exact is None:
         exact = isinstance(runs.schema["x"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-    numerator, _ = _gini_terms()
+    numerator = _gini_numerator()
     n = F.max("n")
     total = F.max("total").cast("double")
     shift = F.least(F.max("vmin").cast("double"), F.lit(0.0))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,11 +92,3 @@ def forward_fill_daily(df: DataFrame, date: str = "date") -> DataFrame:
     days = F.sequence(F.col(date), F.coalesce(F.date_sub(F.col("_next"), 1), F.col(date)))
     others = [c for c in df.columns if c != date]
     return spans.select(F.explode(days).alias(date), *others)
-
-
-def periods_between(first, last, step_days: int) -> list[dt.date]:
-    return calendar_dates(as_date(first), as_date(last), step_days, True)
-
-
-def ensure_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

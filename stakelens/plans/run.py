@@ -27,12 +27,12 @@ OUTPUTS = ("miner_snapshots", "normalized_emission", "daily_incentive_gini", "va
 
 def run_all(spark: SparkSession, tables_dir: str, output_dir: str, *, panel: PanelParams | None = None,
             history_start: dt.date = validators.HISTORY_START, history_end: dt.date = validators.HISTORY_END,
-            history_step_days: int = validators.WEEK_DAYS, budget: float = panel_metrics.EMISSION_BUDGET
-            ) -> list[tuple[str, bool, int]]:
+            history_step_days: int = validators.WEEK_DAYS, budget: float = panel_metrics.EMISSION_BUDGET,
+            check_budget: bool = True) -> list[tuple[str, bool, int]]:
     """Run both flows; return ``(output, written, row_count)`` per output.
 
-    Fails (before writing the validator outputs) when a registry element
-    has a null or non-numeric epoch.
+    Fails when a registry element has a null or non-numeric epoch, and, with
+    ``check_budget``, when a date's normalized emission misses the budget.
     """
     panel = panel or PanelParams()
     out = output_dir.rstrip("/")
@@ -50,6 +50,9 @@ def run_all(spark: SparkSession, tables_dir: str, output_dir: str, *, panel: Pan
                      ("daily_incentive_gini", panel_metrics.incentive_gini(stored))):
         write_parquet(df, f"{out}/{name}")
         report.append((name, True, spark.read.parquet(f"{out}/{name}").count()))
+    if check_budget:
+        panel_metrics.assert_budget(panel_metrics.budget_check(spark.read.parquet(f"{out}/normalized_emission"),
+                                                               budget))
 
     write_parquet(validators.validators(spark, tables_dir), f"{out}/validators")
     vrows = spark.read.parquet(f"{out}/validators")

@@ -27,11 +27,6 @@ MINER_ENDPOINT = "metagraph_history"
 _ORDER = ["fetched_at", "response_id"]
 
 
-def distinct_responses(pages: DataFrame) -> DataFrame:
-    """One row per ``response_id`` (copies of a response are identical)."""
-    return pages.dropDuplicates(["response_id"])
-
-
 def chain_steps(pages: DataFrame) -> DataFrame:
     """Every distinct response with its chain role and kept position.
 
