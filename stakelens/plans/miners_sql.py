@@ -89,7 +89,7 @@ _HOTKEY_REASON = """CASE WHEN json_type(item, '$.hotkey') = 'NULL' THEN 'null'
       WHEN json_type(item, '$.hotkey') IS NULL OR json_type(item, '$.hotkey') = 'OBJECT' THEN NULL
       ELSE 'not_object' END"""
 
-_PANEL_CTE = _AUDIT_CTE + f""",
+PANEL_CTE = _AUDIT_CTE + f""",
 miner_items AS (
   SELECT i.* FROM items i JOIN chosen c USING (request_id)
   WHERE i.date IN {_DATES} AND i.netuid = 64
@@ -154,7 +154,7 @@ normalized AS (
 )"""
 
 
-def _gini(source: str, keys: str, value: str) -> str:
+def gini_cte(source: str, keys: str, value: str) -> str:
     return f"""
 ranked AS (
   SELECT {keys}, {value} AS x, row_number() OVER (PARTITION BY {keys} ORDER BY {value}) AS i,
@@ -178,15 +178,15 @@ SELECT s.request_id, any_value(s.endpoint) AS endpoint, any_value(s.date) AS dat
 FROM steps s LEFT JOIN chosen c ON c.request_id = s.request_id
 GROUP BY s.request_id"""
 
-MINER_SNAPSHOTS_SQL = "WITH " + _PANEL_CTE + "\nSELECT * FROM panel"
+MINER_SNAPSHOTS_SQL = "WITH " + PANEL_CTE + "\nSELECT * FROM panel"
 
 # The rejected winners' keys, failing field and reason (the item text is
 # re-serialized differently by the two engines, so it is left out here).
-MINER_REJECT_REASONS = "WITH " + _PANEL_CTE + """
+MINER_REJECT_REASONS = "WITH " + PANEL_CTE + """
 SELECT date, netuid, uid, failed_field AS field, failed_reason AS reason
 FROM winners WHERE failed_field IS NOT NULL"""
 
-PRICE_PANEL_SQL = "WITH " + _PANEL_CTE + f""",
+PRICE_PANEL_SQL = "WITH " + PANEL_CTE + f""",
 keys AS (
   SELECT DISTINCT date, netuid FROM typed
   WHERE endpoint = 'metagraph_history' AND netuid IS NOT NULL AND date IN {_DATES}
@@ -198,29 +198,29 @@ SELECT k.date, k.netuid, coalesce(p.alpha_price, 1.0) AS alpha_price,
   CAST(coalesce(p.item_count, 0) AS BIGINT) AS item_count
 FROM keys k LEFT JOIN prices p ON p.date = k.date AND p.netuid = k.netuid"""
 
-NORMALIZED_EMISSION_SQL = "WITH " + _PANEL_CTE + """
+NORMALIZED_EMISSION_SQL = "WITH " + PANEL_CTE + """
 SELECT date, block, netuid, uid, hotkey, stake_tao_value, emission_daily_tao, incentive, consensus, trust,
   alpha_price, active, total_daily_incentive, share AS network_share, normalized_emission FROM normalized"""
 
-INCENTIVE_SHARE_SQL = "WITH " + _PANEL_CTE + "\nSELECT date, netuid, uid, incentive, share FROM paying"
+INCENTIVE_SHARE_SQL = "WITH " + PANEL_CTE + "\nSELECT date, netuid, uid, incentive, share FROM paying"
 
-EMISSION_RECONCILIATION_SQL = "WITH " + _PANEL_CTE + """
+EMISSION_RECONCILIATION_SQL = "WITH " + PANEL_CTE + """
 SELECT (SELECT avg(t) FROM (SELECT coalesce(sum(emission_daily_tao) FILTER (WHERE NOT isnan(emission_daily_tao)), 0.0)
           AS t FROM panel GROUP BY date)) AS raw_daily_mean,
        (SELECT avg(t) FROM (SELECT sum(normalized_emission) AS t FROM normalized GROUP BY date))
           AS normalized_daily_mean"""
 
-EMISSION_VS_CAP_SQL = "WITH " + _PANEL_CTE + """
+EMISSION_VS_CAP_SQL = "WITH " + PANEL_CTE + """
 SELECT date, sum(normalized_emission) AS normalized_total, 7200.0 AS network_max,
   sum(normalized_emission) <= 7200.0 AS under_cap
 FROM normalized GROUP BY date"""
 
-EMISSION_BUDGET_CHECK_SQL = "WITH " + _PANEL_CTE + """
+EMISSION_BUDGET_CHECK_SQL = "WITH " + PANEL_CTE + """
 SELECT date, sum(normalized_emission) AS normalized_total, sum(normalized_emission) - 1296.0 AS deviation,
   abs(sum(normalized_emission) - 1296.0) <= 1e-6 * 1296.0 AS ok
 FROM normalized GROUP BY date"""
 
-DAILY_PANEL_TOTALS_SQL = "WITH " + _PANEL_CTE + """
+DAILY_PANEL_TOTALS_SQL = "WITH " + PANEL_CTE + """
 SELECT date, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE incentive > 0 AND NOT isnan(incentive)) AS BIGINT) AS paying_miners,
   coalesce(sum(incentive) FILTER (WHERE incentive > 0 AND NOT isnan(incentive)), 0.0) AS total_incentive,
@@ -228,21 +228,21 @@ SELECT date, CAST(count(*) AS BIGINT) AS rows,
   coalesce(sum(stake_tao_value) FILTER (WHERE NOT isnan(stake_tao_value)), 0.0) AS total_stake
 FROM panel GROUP BY date"""
 
-DAILY_INCENTIVE_GINI_SQL = "WITH " + _PANEL_CTE + "," + _gini("paying", "date", "share") + \
+DAILY_INCENTIVE_GINI_SQL = "WITH " + PANEL_CTE + "," + gini_cte("paying", "date", "share") + \
     "\nSELECT date, gini, miner_count FROM gini"
 
-SUBNET_DAILY_GINI_SQL = "WITH " + _PANEL_CTE + """,
+SUBNET_DAILY_GINI_SQL = "WITH " + PANEL_CTE + """,
 subnet_paying AS (
   SELECT date, netuid, incentive / sum(incentive) OVER (PARTITION BY date, netuid) AS share
   FROM panel WHERE incentive > 0 AND NOT isnan(incentive)
-),""" + _gini("subnet_paying", "date, netuid", "share") + "\nSELECT date, netuid, gini, miner_count FROM gini"
+),""" + gini_cte("subnet_paying", "date, netuid", "share") + "\nSELECT date, netuid, gini, miner_count FROM gini"
 
-LOW_TRUST_MINER_GINI_SQL = "WITH " + _PANEL_CTE + """,
+LOW_TRUST_MINER_GINI_SQL = "WITH " + PANEL_CTE + """,
 low AS (
   SELECT date, incentive / sum(incentive) OVER (PARTITION BY date) AS share
   FROM panel WHERE incentive > 0 AND NOT isnan(incentive) AND trust < 0.05
-),""" + _gini("low", "date", "share") + "\nSELECT date, gini, miner_count FROM gini"
+),""" + gini_cte("low", "date", "share") + "\nSELECT date, gini, miner_count FROM gini"
 
-EMISSION_GINI_DAILY_SQL = "WITH " + _PANEL_CTE + """,
+EMISSION_GINI_DAILY_SQL = "WITH " + PANEL_CTE + """,
 emitting AS (SELECT date, emission_daily_tao FROM panel WHERE emission_daily_tao > 0 AND NOT isnan(emission_daily_tao)),
-""" + _gini("emitting", "date", "emission_daily_tao") + "\nSELECT date, gini, miner_count FROM gini"
+""" + gini_cte("emitting", "date", "emission_daily_tao") + "\nSELECT date, gini, miner_count FROM gini"

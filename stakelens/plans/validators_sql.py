@@ -52,7 +52,7 @@ history AS (
 # Gini on ascending raw counts with epsilon 1e-7, and the 33% Nakamoto
 # coefficient as the first position whose descending running share is at
 # least 0.33.
-_WEEKLY_CTE = _history_cte() + """,
+WEEKLY_CTE = _history_cte() + """,
 ranked AS (
   SELECT week, validator_count AS x,
     row_number() OVER (PARTITION BY week ORDER BY validator_count) AS i,
@@ -77,9 +77,9 @@ VALIDATORS_SQL = "WITH " + _VALIDATORS_CTE + "\nSELECT pos, entity_id, activatio
 
 ENTITY_HISTORY_SQL = "WITH " + _history_cte() + "\nSELECT entity_id, validator_count, week FROM history"
 
-WEEKLY_CONCENTRATION_SQL = "WITH " + _WEEKLY_CTE + "\nSELECT * FROM weekly"
+WEEKLY_CONCENTRATION_SQL = "WITH " + WEEKLY_CTE + "\nSELECT * FROM weekly"
 
-DAILY_CONCENTRATION_SQL = "WITH " + _WEEKLY_CTE + """,
+DAILY_CONCENTRATION_SQL = "WITH " + WEEKLY_CTE + """,
 days AS (
   SELECT CAST(t AS DATE) AS date FROM generate_series(
     (SELECT CAST(min(date) AS TIMESTAMP) FROM weekly), (SELECT CAST(max(date) AS TIMESTAMP) FROM weekly),
@@ -167,7 +167,7 @@ WHERE entity_id IS NOT NULL
   AND exit_epoch > CAST(floor((epoch(TIMESTAMP '2025-02-22') - 1606824023) / 384) AS BIGINT)
 GROUP BY entity_id"""
 
-VALIDATOR_DAILY_CONCENTRATION_SQL = "WITH " + _WEEKLY_CTE.replace(
+VALIDATOR_DAILY_CONCENTRATION_SQL = "WITH " + WEEKLY_CTE.replace(
     "INTERVAL 7 DAY) g(t)", "INTERVAL 1 DAY) g(t)") + "\nSELECT * FROM weekly"
 
 REGISTRY_DUPLICATES_SQL = r"""
