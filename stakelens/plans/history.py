@@ -25,7 +25,7 @@ from stakelens.operators.dedup import duplicate_keys, join_on_keys, latest_by
 from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans.miners import PanelParams
 from stakelens.session import checkpointed
-from stakelens.sources.tables import METAGRAPH_HISTORY, PANEL_COLUMNS, read_table
+from stakelens.sources.tables import METAGRAPH_HISTORY, MINER_PANEL, PANEL_COLUMNS, read_table
 
 FALLBACK_PRICE = 1.0
 NAKAMOTO_33 = 0.33
@@ -118,9 +118,17 @@ def build_daily_panel(mh: DataFrame, pool: DataFrame) -> DataFrame:
     return priced_panel(slot_day_winners(mh), daily_prices(pool))
 
 
-def daily_miner_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Priced, deduplicated panel for every UTC day and every subnet."""
-    return build_daily_panel(read_metagraph(spark, tables_dir), read_pool(spark, tables_dir))
+def daily_miner_panel(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Priced, deduplicated panel for every UTC day and every subnet.
+
+    With ``output``, the panel is written there partitioned by date
+    (overwriting) and the written table is returned.
+    """
+    panel = build_daily_panel(read_metagraph(spark, tables_dir), read_pool(spark, tables_dir))
+    if output is None:
+        return panel
+    write_daily_panel(panel, output)
+    return spark.read.schema(MINER_PANEL).parquet(output).select(*PANEL_COLUMNS)
 
 
 def write_daily_panel(panel: DataFrame, path: str) -> None:
@@ -173,9 +181,22 @@ def clean_metagraph(mh: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.select(*METAGRAPH_HISTORY.fieldNames()), quarantined
 
 
-def metagraph_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The miner history deduplicated to one row per slot and block."""
-    return clean_metagraph(read_metagraph(spark, tables_dir))[0]
+def metagraph_clean(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The miner history deduplicated to one row per slot and block.
+
+    With ``output``, the clean table is written to ``output/metagraph_clean``
+    and the rows without a block to ``output/metagraph_quarantine``
+    (both overwriting); the written clean table is returned.
+    """
+    clean, quarantined = clean_metagraph(read_metagraph(spark, tables_dir))
+    if output is None:
+        return clean
+    from stakelens.sources.sinks import write_parquet
+
+    base = output.rstrip("/")
+    write_parquet(quarantined, f"{base}/metagraph_quarantine")
+    write_parquet(clean, f"{base}/metagraph_clean")
+    return spark.read.schema(METAGRAPH_HISTORY).parquet(f"{base}/metagraph_clean")
 
 
 def metagraph_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,9 +201,26 @@ def build_miner_panel(pages: DataFrame, params: PanelParams | None = None) -> tu
     return panel, rejects
 
 
-def miner_snapshots(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
-    """The priced, deduplicated weekly miner panel."""
-    return build_miner_panel(read_pages(spark, tables_dir), params)[0]
+def miner_snapshots(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                    output: str | None = None) -> DataFrame:
+    """The priced, deduplicated weekly miner panel.
+
+    With ``output``, the panel is written to ``output/miner_snapshots``
+    (overwriting; nothing is written when it is empty) and the rejected
+    winners beside it in ``output/miner_rejects``; the written panel is
+    returned.
+    """
+    panel, rejects = build_miner_panel(read_pages(spark, tables_dir), params)
+    if output is None:
+        return panel
+    from stakelens.sources.sinks import write_parquet
+    from stakelens.sources.tables import MINER_PANEL, read_parquet
+
+    path = f"{output.rstrip('/')}/miner_snapshots"
+    write_parquet(rejects, f"{output.rstrip('/')}/miner_rejects")
+    if not write_parquet(panel, path, skip_empty=True):
+        return spark.createDataFrame([], MINER_PANEL)
+    return read_parquet(spark, path, MINER_PANEL)
 
 
 def miner_rejects(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:

@@ -61,9 +61,19 @@ def _panel(spark: SparkSession, tables_dir: str, params: PanelParams | None) ->
 
 
 def normalized_emission(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
-                        budget: float = EMISSION_BUDGET) -> DataFrame:
-    """Panel rows of paying miners with their share of the daily budget."""
-    return normalize_emission(_panel(spark, tables_dir, params), budget)
+                        budget: float = EMISSION_BUDGET, output: str | None = None) -> DataFrame:
+    """Panel rows of paying miners with their share of the daily budget.
+
+    With ``output``, the rows are written there as Parquet (overwriting) and
+    the written table is returned.
+    """
+    out = normalize_emission(_panel(spark, tables_dir, params), budget)
+    if output is None:
+        return out
+    from stakelens.sources.sinks import write_parquet
+
+    write_parquet(out, output)
+    return spark.read.parquet(output)
 
 
 def reconcile(panel: DataFrame, normalized: DataFrame) -> DataFrame:

@@ -47,9 +47,24 @@ def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "registry_records")
 
 
-def validators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per registry element with its entity and activation/exit epochs."""
-    return registry.validators(read_records(spark, tables_dir))
+def validators(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """One row per registry element with its entity and activation/exit epochs.
+
+    With ``output``, the rejected elements are written to
+    ``output/registry_rejects`` and the validators beside them in
+    ``output/validators`` (the job fails first on a bad epoch); the written
+    validators are returned.
+    """
+    records = read_records(spark, tables_dir)
+    rows = registry.validators(records)
+    if output is None:
+        return rows
+    from stakelens.sources.sinks import write_parquet
+
+    base = output.rstrip("/")
+    write_parquet(registry.rejects(records), f"{base}/registry_rejects")
+    write_parquet(rows, f"{base}/validators")
+    return spark.read.parquet(f"{base}/validators")
 
 
 def registry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +91,20 @@ def build_entity_history(spark: SparkSession, validator_rows: DataFrame, start=H
 
 
 def entity_history(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=HISTORY_END,
-                   step_days: int = WEEK_DAYS) -> DataFrame:
-    """Weekly number of active validators per entity over the snapshot calendar."""
-    return build_entity_history(spark, validators(spark, tables_dir), start, end, step_days)
+                   step_days: int = WEEK_DAYS, output: str | None = None) -> DataFrame:
+    """Weekly number of active validators per entity over the snapshot calendar.
+
+    With ``output``, the history is written there as Parquet (overwriting)
+    and the written table is returned.
+    """
+    history = build_entity_history(spark, validators(spark, tables_dir), start, end, step_days)
+    if output is None:
+        return history
+    from stakelens.sources.sinks import write_parquet
+    from stakelens.sources.tables import ENTITY_HISTORY, read_parquet
+
+    write_parquet(history, output)
+    return read_parquet(spark, output, ENTITY_HISTORY)
 
 
 def append_entity_history(spark: SparkSession, validator_rows: DataFrame, existing: DataFrame,
@@ -141,9 +167,18 @@ def daily_from_weekly(weekly: DataFrame) -> DataFrame:
         "date", "gini", "entity_count", "total_validators", "nakamoto_33")
 
 
-def daily_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly validator concentration carried forward to every day."""
-    return daily_from_weekly(weekly_concentration(spark, tables_dir))
+def daily_concentration(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Weekly validator concentration carried forward to every day.
+
+    With ``output``, the series is also written there as CSV with a header
+    row and no index column.
+    """
+    daily = daily_from_weekly(weekly_concentration(spark, tables_dir))
+    if output is not None:
+        from stakelens.sources.sinks import write_csv
+
+        write_csv(daily, output, date_columns=["date"])
+    return daily
 
 
 def head_daily_concentration(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -35,3 +35,24 @@ def test_run_fails_on_a_bad_epoch(spark, small_dir, tmp_path):
         str(tables / "registry_records.parquet"))
     with pytest.raises(Exception, match="non-numeric epoch"):
         run_all(spark, str(tables), str(tmp_path / "out"))
+
+
+def test_jobs_write_their_outputs(spark, small_dir, tmp_path):
+    from stakelens.plans import history, miners, panel_metrics, validators
+
+    out = str(tmp_path)
+    panel = miners.miner_snapshots(spark, small_dir, output=out)
+    assert panel.count() == miners.miner_snapshots(spark, small_dir).count()
+    assert os.path.isdir(f"{out}/miner_rejects")
+    assert panel_metrics.normalized_emission(spark, small_dir, output=f"{out}/normalized").count() > 0
+    clean = history.metagraph_clean(spark, small_dir, output=out)
+    assert clean.count() == history.metagraph_clean(spark, small_dir).count()
+    assert os.path.isdir(f"{out}/metagraph_quarantine")
+    daily = history.daily_miner_panel(spark, small_dir, output=f"{out}/daily_panel")
+    assert any(name.startswith("date=") for name in os.listdir(f"{out}/daily_panel"))
+    assert daily.count() == history.daily_miner_panel(spark, small_dir).count()
+    assert validators.validators(spark, small_dir, output=out).count() == 120
+    assert os.path.isdir(f"{out}/registry_rejects")
+    assert validators.entity_history(spark, small_dir, output=f"{out}/history").count() > 0
+    validators.daily_concentration(spark, small_dir, output=f"{out}/daily_csv")
+    assert spark.read.option("header", True).csv(f"{out}/daily_csv").count() == 183
