@@ -335,3 +335,23 @@ def land_registry(spark: SparkSession, tables_dir: str, output: str | None = Non
     path = output or f"{shared_dir(spark)}/landed-registry-{uuid.uuid4().hex}"
     count = registry.land_registry(read_records(spark, tables_dir), path)
     return spark.createDataFrame([(count,)], "record_count bigint")
+
+
+def herfindahl_of_history(history: DataFrame, period: str = "week") -> DataFrame:
+    """Herfindahl-Hirschman index of entity shares per period.
+
+    ``hhi = sum((count / total)^2)`` over the period's entities, computed as
+    ``sum(count^2) / total^2`` in one aggregation; ``effective_entities`` is
+    ``1 / hhi``, the number of equal entities with the same concentration.
+    """
+    x = F.col("validator_count").cast("double")
+    agg = history.groupBy(period).agg(F.sum(x * x).alias("_sq"), F.sum(x).alias("_total"),
+                                      F.count(F.lit(1)).alias("entity_count"))
+    hhi = F.col("_sq") / (F.col("_total") * F.col("_total"))
+    return agg.select(F.col(period).alias("date"), hhi.alias("hhi"), (F.lit(1.0) / hhi).alias("effective_entities"),
+                      "entity_count")
+
+
+def herfindahl_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly Herfindahl-Hirschman index of validator ownership by entity."""
+    return herfindahl_of_history(entity_history(spark, tables_dir))

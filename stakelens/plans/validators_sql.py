@@ -182,3 +182,12 @@ SELECT json_extract_string(v, '$.pubkey') AS pubkey, CAST(count(*) AS BIGINT) AS
   count(DISTINCT record) = 1 AS identical, min(pos) AS first_pos
 FROM obj WHERE json_extract_string(v, '$.pubkey') IS NOT NULL
 GROUP BY 1 HAVING count(*) > 1"""
+
+HERFINDAHL_WEEKLY_SQL = "WITH " + _history_cte() + """
+SELECT week AS date,
+  sum(CAST(validator_count AS DOUBLE) * validator_count) / (CAST(sum(validator_count) AS DOUBLE) * sum(validator_count))
+    AS hhi,
+  (CAST(sum(validator_count) AS DOUBLE) * sum(validator_count)) / sum(CAST(validator_count AS DOUBLE) * validator_count)
+    AS effective_entities,
+  CAST(count(*) AS BIGINT) AS entity_count
+FROM history GROUP BY week"""

@@ -84,7 +84,8 @@ def test_matches_reference_sql(spark, scale):
     for name in ["validators", "entity_history", "weekly_concentration", "daily_concentration",
                  "nakamoto_51", "lorenz_curve_weekly", "top_entities_weekly", "entity_weekly_change",
                  "validator_daily_concentration", "registry_duplicates", "estimated_rewards",
-                 "active_validators_at", "history_summary", "first_periods", "head_daily_concentration"]:
+                 "active_validators_at", "history_summary", "first_periods", "head_daily_concentration",
+                 "herfindahl_weekly"]:
         assert_same(getattr(V, name)(spark, tables), con, getattr(validators_sql, name.upper() + "_SQL"))
 
 
@@ -155,3 +156,14 @@ def test_histogram_equals_expanded_counts(spark, small_dir, step):
     per = count_active(spark, rows, ["entity_id"], "activation_epoch", "exit_epoch", cal, period="p", count="n")
     want = per.groupBy("p", "n").count().collect()
     assert normalized(hist.collect()) == normalized(want)
+
+
+def test_herfindahl_of_equal_entities(spark):
+    import datetime as dt
+
+    rows = [("a", 3, dt.date(2024, 8, 24)), ("b", 3, dt.date(2024, 8, 24)), ("c", 3, dt.date(2024, 8, 24)),
+            ("a", 9, dt.date(2024, 8, 31)), ("b", 1, dt.date(2024, 8, 31))]
+    h = spark.createDataFrame(rows, "entity_id string, validator_count bigint, week date")
+    got = {r.date: r for r in V.herfindahl_of_history(h).collect()}
+    assert got[dt.date(2024, 8, 24)].effective_entities == pytest.approx(3.0)
+    assert got[dt.date(2024, 8, 31)].hhi == pytest.approx(0.82)
