@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with the same output stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -66,4 +66,4 @@ def assert_same(spark_df, con, sql: str, places: int = 6):
     want = normalized(duck_rows(con, sql), places)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: spark {g} != reference {w}"
+        assert g == w, f"row {i}: spark {g} != duckdb {w}"

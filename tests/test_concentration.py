@@ -32,7 +32,7 @@ def _frame(spark, groups):
     return spark.createDataFrame(rows, "g string, v double")
 
 
-def _reference_gini(values, eps=1e-7):
+def _gini_by_definition(values, eps=1e-7):
     x = sorted(float(v) for v in values)
     m = min(x[0], 0.0)
     y = [v - m + eps for v in x]
@@ -72,8 +72,8 @@ def test_gini_equals_definition_and_forms_agree(spark, values):
     df = _frame(spark, {"a": values, "b": values[::-1] + [7]})
     plain = {r.g: r.gini for r in concentration(df, ["g"], "v", buckets=1).collect()}
     bucketed = {r.g: r.gini for r in concentration(df.repartition(3), ["g"], "v", buckets=5).collect()}
-    assert plain["a"] == pytest.approx(_reference_gini(values), abs=1e-12)
-    assert plain["b"] == pytest.approx(_reference_gini(values[::-1] + [7]), abs=1e-12)
+    assert plain["a"] == pytest.approx(_gini_by_definition(values), abs=1e-12)
+    assert plain["b"] == pytest.approx(_gini_by_definition(values[::-1] + [7]), abs=1e-12)
     assert bucketed == pytest.approx(plain, abs=1e-12)
 
 
