@@ -197,8 +197,10 @@ def bootstrap_gini(panel: DataFrame, replicates: int = 200, seed: int = 0, level
     reps = reps.withColumn("_w", k)
     rkeys = keys + ["replicate"]
     drawn = reps.where(F.col("_w") > 0)
-    shares = share_of_total(drawn.withColumn("_wi", F.col("incentive") * F.col("_w")), rkeys, "_wi",
-                            share="_unused", total="_total").withColumn("share", F.col("incentive") / F.col("_total"))
+    # A replicate's total counts every drawn miner as often as it was drawn.
+    weighted = drawn.withColumn("_wi", F.col("incentive") * F.col("_w"))
+    shares = share_of_total(weighted, rkeys, "_wi", share="_wi_share", total="_total").withColumn(
+        "share", F.col("incentive") / F.col("_total"))
     runs = value_runs(shares, rkeys, "share", weight="_w")
     g = concentration_from_runs(runs, rkeys, epsilon=GINI_EPSILON)
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
