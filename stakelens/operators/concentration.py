@@ -128,15 +128,27 @@ def _nakamoto_run_count(threshold: float, exact: bool) -> Column:
 
 
 def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: float = GINI_EPSILON,
-                            nakamoto: dict[str, float] | None = None, exact: bool | None = None) -> DataFrame:
+                            nakamoto: dict[str, float] | None = None, exact: bool | None = None,
+                            as_shares: bool = False) -> DataFrame:
     """Per group: ``gini``, ``n``, ``total``, ``top`` and Nakamoto columns.
 
     Gini follows ``sum (2i - n - 1) y_i / (n * sum y)`` with
     ``y = x - min(x_1, 0) + epsilon``; since the weights sum to zero the shift
     only enters the denominator.  A group with zero total has null Nakamoto
     coefficients.
+
+    With ``as_shares`` the measures are those of ``x / total`` (each value's
+    share of its group): dividing by a positive total keeps the order and
+    the ties, so the runs of the raw values serve as they are and only the
+    sums are rescaled; ``top`` is then the largest share.
     """
     keys = list(keys)
+    if as_shares:
+        t = F.col("total").cast("double")
+        runs = runs.select(*keys, (F.col("x") / t).alias("x"), "c", "below",
+                           (F.col("mass_below") / t).alias("mass_below"), "n",
+                           (F.col("total") / t).alias("total"), (F.col("vmin") / t).alias("vmin"))
+        exact = False
     if exact is None:
         exact = isinstance(runs.schema["x"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
     numerator = _gini_numerator()
@@ -157,10 +169,15 @@ def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: fl
 
 
 def concentration(df: DataFrame, keys: Sequence[str], value: str, *, epsilon: float = GINI_EPSILON,
-                  nakamoto: dict[str, float] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Gini (and optional Nakamoto coefficients) of ``value`` per group."""
+                  nakamoto: dict[str, float] | None = None, buckets: int = DEFAULT_BUCKETS,
+                  as_shares: bool = False) -> DataFrame:
+    """Gini (and optional Nakamoto coefficients) of ``value`` per group.
+
+    With ``as_shares``, of each value's share of its group's total, without
+    a separate share computation (see ``concentration_from_runs``).
+    """
     runs = value_runs(df, keys, value, buckets=buckets)
-    return concentration_from_runs(runs, keys, epsilon=epsilon, nakamoto=nakamoto)
+    return concentration_from_runs(runs, keys, epsilon=epsilon, nakamoto=nakamoto, as_shares=as_shares)
 
 
 def lorenz_points(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -15,12 +15,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.numeric import daily_emission, decimal_or_null, stake_value
 from stakelens.functions.time import utc_date
-from stakelens.operators.concentration import (
-    GINI_EPSILON,
-    concentration,
-    positive,
-    share_of_total,
-)
+from stakelens.operators.concentration import GINI_EPSILON, concentration, positive
 from stakelens.operators.dedup import duplicate_keys, join_on_keys, latest_by
 from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans.miners import PanelParams
@@ -250,9 +245,8 @@ def _daily_panel_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def subnet_concentration(panel: DataFrame) -> DataFrame:
     paying = panel.where(positive("incentive"))
-    shares = share_of_total(paying, ["date", "netuid"], "incentive", share="share")
-    c = concentration(shares, ["date", "netuid"], "share", epsilon=GINI_EPSILON,
-                      nakamoto={"nakamoto_33": NAKAMOTO_33})
+    c = concentration(paying, ["date", "netuid"], "incentive", epsilon=GINI_EPSILON,
+                      nakamoto={"nakamoto_33": NAKAMOTO_33}, as_shares=True)
     return c.select("date", "netuid", "gini", "nakamoto_33", F.col("n").alias("miner_count"))
 
 
@@ -275,8 +269,7 @@ def owner_incentive_gini(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = checkpointed(latest_miner_per_day(spark, tables_dir))
     paying = latest.where(positive("incentive") & F.col("coldkey").isNotNull())
     owners = paying.groupBy("day", "coldkey").agg(F.sum("incentive").alias("owner_incentive"))
-    shares = share_of_total(owners, ["day"], "owner_incentive", share="share")
-    c = concentration(shares, ["day"], "share", epsilon=GINI_EPSILON)
+    c = concentration(owners, ["day"], "owner_incentive", epsilon=GINI_EPSILON, as_shares=True)
     return c.select("day", "gini", F.col("n").alias("owner_count"), F.col("top").alias("top_owner_share"))
 
 

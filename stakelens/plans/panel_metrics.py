@@ -50,8 +50,7 @@ def incentive_gini(panel: DataFrame, keys: Sequence[str] = ("date",), extra_filt
     paying = panel.where(positive("incentive"))
     if extra_filter is not None:
         paying = paying.where(extra_filter)
-    shares = share_of_total(paying, keys, "incentive", share="share")
-    g = concentration(shares, keys, "share", epsilon=GINI_EPSILON)
+    g = concentration(paying, keys, "incentive", epsilon=GINI_EPSILON, as_shares=True)
     return g.select(*keys, "gini", F.col("n").alias("miner_count"))
 
 
@@ -197,12 +196,10 @@ def bootstrap_gini(panel: DataFrame, replicates: int = 200, seed: int = 0, level
     reps = reps.withColumn("_w", k)
     rkeys = keys + ["replicate"]
     drawn = reps.where(F.col("_w") > 0)
-    # A replicate's total counts every drawn miner as often as it was drawn.
-    weighted = drawn.withColumn("_wi", F.col("incentive") * F.col("_w"))
-    shares = share_of_total(weighted, rkeys, "_wi", share="_wi_share", total="_total").withColumn(
-        "share", F.col("incentive") / F.col("_total"))
-    runs = value_runs(shares, rkeys, "share", weight="_w")
-    g = concentration_from_runs(runs, rkeys, epsilon=GINI_EPSILON)
+    # Weighted runs count each drawn miner as often as it was drawn, so the
+    # replicate's total, ranks and shares all follow from them.
+    runs = value_runs(drawn, rkeys, "incentive", weight="_w")
+    g = concentration_from_runs(runs, rkeys, epsilon=GINI_EPSILON, as_shares=True)
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     ci = g.groupBy(*keys).agg(F.percentile(F.col("gini"), lo).alias("gini_lower"),
                               F.percentile(F.col("gini"), hi).alias("gini_upper"),

@@ -100,3 +100,21 @@ def test_lorenz_ends_at_one_and_never_falls(spark):
     assert pts[-1].value_share == pytest.approx(1.0)
     shares = [p.value_share for p in pts]
     assert shares == sorted(shares)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(min_value=0.001, max_value=50.0, allow_nan=False), min_size=1, max_size=10))
+def test_shares_from_raw_runs_equal_explicit_shares(spark, values):
+    from pyspark.sql import functions as F
+
+    from stakelens.operators.concentration import share_of_total
+
+    df = _frame(spark, {"a": values, "b": [v * 3 for v in values] + [1.0]})
+    direct = {r.g: (r.gini, r.k, r.top) for r in concentration(
+        df, ["g"], "v", nakamoto={"k": 0.33}, as_shares=True).collect()}
+    shares = share_of_total(df, ["g"], "v", share="s").select("g", F.col("s").alias("v"))
+    explicit = {r.g: (r.gini, r.k, r.top) for r in concentration(shares, ["g"], "v", nakamoto={"k": 0.33}).collect()}
+    for g in direct:
+        assert direct[g][0] == pytest.approx(explicit[g][0], abs=1e-12)
+        assert direct[g][1] == explicit[g][1]
+        assert direct[g][2] == pytest.approx(explicit[g][2])
