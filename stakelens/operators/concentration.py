@@ -135,7 +135,7 @@ def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: fl
     Gini follows ``sum (2i - n - 1) y_i / (n * sum y)`` with
     ``y = x - min(x_1, 0) + epsilon``; since the weights sum to zero the shift
     only enters the denominator.  A group with zero total has null Nakamoto
-    coefficients.
+    coefficients (and, with ``epsilon = 0``, a null Gini).
 
     With ``as_shares`` the measures are those of ``x / total`` (each value's
     share of its group): dividing by a positive total keeps the order and
@@ -145,9 +145,10 @@ def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: fl
     keys = list(keys)
     if as_shares:
         t = F.col("total").cast("double")
-        runs = runs.select(*keys, (F.col("x") / t).alias("x"), "c", "below",
-                           (F.col("mass_below") / t).alias("mass_below"), "n",
-                           (F.col("total") / t).alias("total"), (F.col("vmin") / t).alias("vmin"))
+        runs = runs.select(*keys, F.try_divide(F.col("x"), t).alias("x"), "c", "below",
+                           F.try_divide(F.col("mass_below"), t).alias("mass_below"), "n",
+                           F.try_divide(F.col("total"), t).alias("total"),
+                           F.try_divide(F.col("vmin"), t).alias("vmin"))
         exact = False
     if exact is None:
         exact = isinstance(runs.schema["x"].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
@@ -157,7 +158,7 @@ def concentration_from_runs(runs: DataFrame, keys: Sequence[str], *, epsilon: fl
     shift = F.least(F.max("vmin").cast("double"), F.lit(0.0))
     denominator = n.cast("double") * (total - n.cast("double") * shift + n.cast("double") * F.lit(epsilon))
     aggs = [
-        (numerator / denominator).alias("gini"),
+        F.try_divide(numerator, denominator).alias("gini"),
         n.alias("n"),
         F.max("total").alias("total"),
         F.max("x").alias("top"),
@@ -201,7 +202,7 @@ def share_of_total(df: DataFrame, keys: Sequence[str], value: str, share: str =
     keys = list(keys)
     total_name = total or "_group_total"
     totals = df.groupBy(*keys).agg(F.sum(value).alias(total_name))
-    out = join_on_keys(df, totals, keys).withColumn(share, F.col(value) / F.col(total_name))
+    out = join_on_keys(df, totals, keys).withColumn(share, F.try_divide(F.col(value), F.col(total_name)))
     return out if total else out.drop(total_name)
 
 
