@@ -222,21 +222,25 @@ def lorenz_curve_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "population_share", F.col("value_share").alias("validator_share"))
 
 
-def approx_weekly_gini(spark: SparkSession, tables_dir: str, class_ratio: float = 1.01) -> DataFrame:
-    """Weekly Gini from log-spaced count classes instead of exact ranks.
-
-    Counts of a week are grouped into classes ``[r^j, r^(j+1))`` with exact
-    sizes and sums per class; within a class the values are placed at the
-    class mean.  Counts below ``1 / (r - 1)`` get a class each, so small
+def approx_weekly_gini(spark: SparkSession, tables_dir: str, class_ratio: float = 1.01, start=HISTORY_START,
+                       end=HISTORY_END, step_days: int = WEEK_DAYS) -> DataFrame:
+    """Weekly Gini from log-spaced count classes, for very large registries.
+
+    Starts from the per-week histogram of entity counts built from change
+    points (``count_histogram``), so no (entity, week) rows are formed.
+    Count values of a week are grouped into classes ``[r^j, r^(j+1))`` with
+    exact sizes and sums per class; within a class the values are placed at
+    the class mean.  Counts below ``1 / (r - 1)`` get a class each, so small
     counts stay exact, and the error elsewhere is bounded by the class width.
-    Work per week depends on the number of classes, not on entities.  Entity
-    count and validator total are exact.
+    Entity count and validator total are exact.
     """
-    h = entity_history(spark, tables_dir)
-    x = F.col("validator_count").cast("double")
+    cal = SnapshotCalendar.of(start, end, step_days)
+    hist = count_histogram(spark, validators(spark, tables_dir), "entity_id", "activation_epoch", "exit_epoch",
+                           cal, period="week")
+    x = F.col("x").cast("double")
     cls = F.floor(F.log(float(class_ratio), x)).cast("long")
-    classes = (h.groupBy("week", cls.alias("_class"))
-               .agg(F.count(F.lit(1)).alias("c"), F.sum(x).alias("s"), F.min(x).alias("lo")))
+    classes = (hist.groupBy("week", cls.alias("_class"))
+               .agg(F.sum("entities").alias("c"), F.sum(x * F.col("entities")).alias("s"), F.min(x).alias("lo")))
     w = Window.partitionBy("week").orderBy("_class")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -251,9 +255,9 @@ def approx_weekly_gini(spark: SparkSession, tables_dir: str, class_ratio: float
     n = F.max("n").cast("double")
     total = F.max("total")
     shift = F.least(F.max("vmin"), F.lit(0.0))
-    gini = num / (n * (total - n * shift + n * F.lit(GINI_EPSILON)))
+    gini = F.try_divide(num, n * (total - n * shift + n * F.lit(GINI_EPSILON)))
     return (cl.groupBy("week")
-            .agg(gini.alias("gini"), F.max("n").alias("entity_count"),
+            .agg(gini.alias("gini"), F.max("n").cast("long").alias("entity_count"),
                  F.max("total").cast("long").alias("total_validators"))
             .select(F.col("week").alias("date"), "gini", "entity_count", "total_validators"))
 
