@@ -13,6 +13,7 @@ from stakelens.functions.json_fields import (
 from stakelens.functions.numeric import (
     RAO_PER_TAO,
     BLOCKS_PER_DAY,
+    allocate_budget,
     daily_emission,
     decimal_or_null,
     stake_value,
@@ -28,6 +29,6 @@ from stakelens.functions.time import (
 
 __all__ = [
     "BLOCKS_PER_DAY", "GENESIS_TIME", "NEVER_EPOCH", "RAO_PER_TAO", "SECONDS_PER_EPOCH",
-    "daily_emission", "decimal_or_null", "epoch_at", "json_kind", "json_truthy",
+    "allocate_budget", "daily_emission", "decimal_or_null", "epoch_at", "json_kind", "json_truthy",
     "measure_reason", "measure_value", "parse_epoch", "stake_value", "utc_date",
 ]

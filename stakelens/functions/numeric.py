@@ -32,3 +32,8 @@ def daily_emission(raw_per_block: Column, price: Column) -> Column:
 def stake_value(raw_stake: Column, price: Column) -> Column:
     """Raw stake in coins, priced: ``(raw / 1e9) * price``."""
     return (raw_stake / F.lit(RAO_PER_TAO)) * price
+
+
+def allocate_budget(share: Column, budget: float) -> Column:
+    """A participant's part of a fixed budget: ``share * budget``."""
+    return share * F.lit(float(budget))

@@ -92,3 +92,8 @@ def forward_fill_daily(df: DataFrame, date: str = "date") -> DataFrame:
     days = F.sequence(F.col(date), F.coalesce(F.date_sub(F.col("_next"), 1), F.col(date)))
     others = [c for c in df.columns if c != date]
     return spans.select(F.explode(days).alias(date), *others)
+
+
+def slice_period(df: DataFrame, value, column: str = "date") -> DataFrame:
+    """Rows of one period (a pushed-down equality filter)."""
+    return df.where(F.col(column) == F.lit(as_date(value)))

@@ -20,6 +20,7 @@ from stakelens.operators.concentration import (
     share_of_total,
     value_runs,
 )
+from stakelens.functions.numeric import allocate_budget
 from stakelens.plans.miners import PanelParams, miner_snapshots
 from stakelens.session import checkpointed
 from stakelens.sources.tables import PANEL_COLUMNS
@@ -41,7 +42,7 @@ def normalize_emission(panel: DataFrame, budget: float = EMISSION_BUDGET,
     paying = panel.where(positive("incentive"))
     out = share_of_total(paying, list(keys), "incentive", share="network_share", total="total_daily_incentive")
     return out.select(*PANEL_COLUMNS, "total_daily_incentive", "network_share",
-                      (F.col("network_share") * F.lit(budget)).alias("normalized_emission"))
+                      allocate_budget(F.col("network_share"), budget).alias("normalized_emission"))
 
 
 def incentive_gini(panel: DataFrame, keys: Sequence[str] = ("date",), extra_filter=None) -> DataFrame:

@@ -118,3 +118,16 @@ def test_shares_from_raw_runs_equal_explicit_shares(spark, values):
         assert direct[g][0] == pytest.approx(explicit[g][0], abs=1e-12)
         assert direct[g][1] == explicit[g][1]
         assert direct[g][2] == pytest.approx(explicit[g][2])
+
+
+def test_slice_period_and_budget(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from stakelens.functions import allocate_budget
+    from stakelens.operators.temporal import slice_period
+
+    df = spark.createDataFrame([(dt.date(2025, 2, 13), 0.25), (dt.date(2025, 2, 20), 0.75)], "date date, s double")
+    rows = slice_period(df, "2025-02-20").select(allocate_budget(F.col("s"), 1296.0).alias("x")).collect()
+    assert [r.x for r in rows] == [972.0]
