@@ -191,3 +191,29 @@ SELECT week AS date,
     AS effective_entities,
   CAST(count(*) AS BIGINT) AS entity_count
 FROM history GROUP BY week"""
+
+REGISTRY_REJECTS_SQL = r"""
+WITH el AS (
+  SELECT pos, record, json_valid(record) AND json_type(CASE WHEN json_valid(record) THEN record END) = 'OBJECT'
+    AS is_object FROM registry_records
+), obj AS (
+  SELECT pos, is_object,
+    CASE WHEN NOT is_object THEN NULL
+         WHEN json_exists(record, '$.validator') THEN json_extract(record, '$.validator')
+         ELSE CAST(record AS JSON) END AS v
+  FROM el
+), checked AS (
+  SELECT pos, is_object,
+    list_bool_or([
+      json_type(v, '$.' || f) IS NOT NULL AND NOT coalesce(
+        (json_type(v, '$.' || f) = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$.' || f), '[0-9]+'))
+        OR json_type(v, '$.' || f) = 'UBIGINT'
+        OR (json_type(v, '$.' || f) = 'BIGINT' AND TRY_CAST(json_extract_string(v, '$.' || f) AS BIGINT) >= 0), false)
+      FOR f IN ['activation_epoch', 'exit_epoch']]) AS bad_epoch,
+    json_type(v, '$.withdrawal_credentials') = 'NULL' AS null_entity
+  FROM obj
+)
+SELECT pos, CASE WHEN NOT is_object THEN 'unparsable' WHEN bad_epoch THEN 'bad_epoch'
+  WHEN null_entity THEN 'null_entity' END AS reason
+FROM checked
+WHERE NOT is_object OR bad_epoch OR coalesce(null_entity, false)"""

@@ -85,7 +85,7 @@ def test_matches_reference_sql(spark, scale):
                  "nakamoto_51", "lorenz_curve_weekly", "top_entities_weekly", "entity_weekly_change",
                  "validator_daily_concentration", "registry_duplicates", "estimated_rewards",
                  "active_validators_at", "history_summary", "first_periods", "head_daily_concentration",
-                 "herfindahl_weekly"]:
+                 "herfindahl_weekly", "registry_rejects"]:
         assert_same(getattr(V, name)(spark, tables), con, getattr(validators_sql, name.upper() + "_SQL"))
 
 
@@ -167,3 +167,23 @@ def test_herfindahl_of_equal_entities(spark):
     got = {r.date: r for r in V.herfindahl_of_history(h).collect()}
     assert got[dt.date(2024, 8, 24)].effective_entities == pytest.approx(3.0)
     assert got[dt.date(2024, 8, 31)].hhi == pytest.approx(0.82)
+
+
+def test_rejects_match_sql_on_edge_elements(spark):
+    import duckdb
+
+    # Made-up elements: null, text, fractional and negative epochs, non-JSON,
+    # a bare array, null credentials, and a valid bare object.
+    elements = [json.dumps({"validator": {"withdrawal_credentials": "a", "activation_epoch": None, "exit_epoch": NEVER}}),
+                json.dumps({"validator": {"withdrawal_credentials": "a", "activation_epoch": "soon"}}),
+                json.dumps({"validator": {"withdrawal_credentials": "a", "activation_epoch": 1.5}}),
+                json.dumps({"validator": {"withdrawal_credentials": "a", "activation_epoch": -3}}),
+                "not json", "[1, 2]",
+                json.dumps({"validator": {"withdrawal_credentials": None, "activation_epoch": "1"}}),
+                json.dumps({"withdrawal_credentials": "b", "activation_epoch": 5, "exit_epoch": 18446744073709551615})]
+    df = spark.createDataFrame(list(enumerate(elements)), "pos bigint, record string")
+    con = duckdb.connect()
+    con.register("registry_records", df.toPandas())
+    assert_same(registry.rejects(df), con, validators_sql.REGISTRY_REJECTS_SQL)
+    assert [r.reason for r in registry.rejects(df).orderBy("pos").collect()] == \
+        ["bad_epoch"] * 4 + ["unparsable"] * 2 + ["null_entity"]
