@@ -197,3 +197,8 @@ per AS (
 )
 SELECT p.netuid, s.name, s.symbol, p.days, p.mean_gini, p.max_nakamoto_33, p.last_miner_count
 FROM per p LEFT JOIN subnets s USING (netuid)"""
+
+# The streaming jobs end, once every row has arrived, with the batch results.
+STREAM_LATEST_MINER_STATE_SQL = LATEST_MINER_PER_DAY_SQL
+STREAM_LAST_PRICE_SQL = LAST_PRICE_PER_DAY_SQL
+STREAM_SUBNET_CONCENTRATION_SQL = SUBNET_CONCENTRATION_DAILY_SQL

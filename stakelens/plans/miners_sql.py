@@ -246,3 +246,10 @@ low AS (
 EMISSION_GINI_DAILY_SQL = "WITH " + PANEL_CTE + """,
 emitting AS (SELECT date, emission_daily_tao FROM panel WHERE emission_daily_tao > 0 AND NOT isnan(emission_daily_tao)),
 """ + gini_cte("emitting", "date", "emission_daily_tao") + "\nSELECT date, gini, miner_count FROM gini"
+
+# Resuming, merging newer responses, combining runs over disjoint slices and
+# ingesting the responses as a stream all end with the one-shot panel.
+MINER_SNAPSHOTS_RESUME_SQL = MINER_SNAPSHOTS_SQL
+MINER_SNAPSHOTS_MERGE_SQL = MINER_SNAPSHOTS_SQL
+PANEL_UNION_SQL = MINER_SNAPSHOTS_SQL
+STREAM_PAGE_INGEST_SQL = MINER_SNAPSHOTS_SQL

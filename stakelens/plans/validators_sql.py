@@ -217,3 +217,13 @@ SELECT pos, CASE WHEN NOT is_object THEN 'unparsable' WHEN bad_epoch THEN 'bad_e
   WHEN null_entity THEN 'null_entity' END AS reason
 FROM checked
 WHERE NOT is_object OR bad_epoch OR coalesce(null_entity, false)"""
+
+LAND_REGISTRY_SQL = "SELECT CAST(count(*) AS BIGINT) AS record_count FROM registry_records"
+
+# Loading the document joined in position order gives every element at its
+# 0-based index in that order.
+REGISTRY_DOCUMENT_LOAD_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pos) - 1 AS BIGINT) AS pos, record FROM registry_records"""
+
+# Extending a correct partial history gives the full history.
+ENTITY_HISTORY_APPEND_SQL = ENTITY_HISTORY_SQL
