@@ -182,7 +182,8 @@ def confirmed(links: DataFrame, texts: DataFrame, size: int, similarity: int) ->
         return {"id": batch.column(0), "members": pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
 
     linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    members = stored(map_texts(texts.join(linked, "id", "left_semi"), sets, "id long, members binary"))
+    # Both sides grow with the corpus, so they are shuffled at any size.
+    members = stored(map_texts(texts.join(linked.hint("merge"), "id", "left_semi"), sets, "id long, members binary"))
     pairs = (links.join(members.withColumnsRenamed({"id": "b", "members": "of_b"}), "b")
              .join(members.withColumnsRenamed({"id": "a", "members": "of_a"}), "a").select("a", "b", "of_a", "of_b"))
 
