@@ -93,7 +93,8 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
     notes = stored(seeds.join(repeated, "seed", "left_semi").select("id", "place")
                    .union(copies.select("id", F.lit(FIRST_COPY)))
                    .groupBy("id").agg(F.collect_list("place").alias("places")))
-    noted = texts.join(notes, "id", "left")
+    # Both sides grow with the corpus, so they are shuffled at any size; the second use takes the same shuffle.
+    noted = texts.join(notes.hint("merge"), "id", "left")
 
     def find_windows(batch):
         places = [found if found and FIRST_COPY in found else None for found in batch.column(2).to_pylist()]
@@ -127,7 +128,7 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
                 gone[words.first[i]:words.first[i + 1]] |= words.first[i + 1] - words.first[i] >= window
         return {"id": batch.column(0), **_kept(words, raw, gone)}
 
-    out = map_texts(noted.join(owned, "id", "left"), cut, "id long, n_words long, n_removed long, kept_words string, kept_text string")
+    out = map_texts(noted.join(owned.hint("merge"), "id", "left"), cut, "id long, n_words long, n_removed long, kept_words string, kept_text string")
     return out.withColumn("id", F.nullif("id", F.lit(NO_KEY)).cast(kind)).withColumnRenamed("id", key)
 
 
