@@ -33,6 +33,8 @@ NODE = 400
 SURE, POSSIBLE = 0.92, 0.66
 #: Spanning forests of unsure pairs that a node hands on: of pairs between two parts of it, so many at least.
 FORESTS = 3
+#: Keys over which the copies of one set are spread.
+SPREAD = 32
 
 _rng = np.random.default_rng(23)
 _FACTORS = _rng.integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -226,12 +228,15 @@ def group_similar(rows: DataFrame, key: str = "doc_id", text: str = "text", shin
                 "other": pa.array(other.view(np.int64)), "tokens": pa.array(tokens, pa.binary())}
 
     sketches = stored(map_texts(texts, sketch, "id long, n_shingles long, one long, other long, tokens binary"))
-    equal = sketches.where("n_shingles > 0").groupBy("one", "other").agg(F.min("id").alias("twin"))
+    equal = sketches.where("n_shingles > 0").groupBy("one", "other").agg(F.min("id").alias("twin"), F.count("*").alias("copies"))
     distinct = sketches.join(equal.select(F.col("twin").alias("id")), "id", "left_semi").where("tokens is not null").dropDuplicates(["id"])
     distinct = stored(distinct.select("id", "tokens"))
     links = stored(candidate_links(distinct))
     groups = components(confirmed(links, texts, shingle, similarity))
-    out = (sketches.select("id", "n_shingles", "one", "other").join(equal, ["one", "other"], "left")
+    # Any number of copies may share one set, so they are spread over several keys.
+    spread = equal.where("copies > 1").select("one", "other", "twin", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    out = (sketches.select("id", "n_shingles", "one", "other", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int").alias("part"))
+           .join(spread, ["one", "other", "part"], "left").withColumn("twin", F.coalesce("twin", "id"))
            .join(groups.withColumnRenamed("node", "twin"), "twin", "left"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "twin", "id")).otherwise(F.col("id"))
     return out.select(F.col("id").cast(kind).alias(key), "n_shingles", component.cast(kind).alias("component_id"),
