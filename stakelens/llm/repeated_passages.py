@@ -88,7 +88,8 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
                 "place": pa.array((at - windows.words.first[owner]).astype(np.int32))}
 
     seeds = map_texts(texts, find_seeds, "seed long, id long, place int")
-    repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    # Stored, so that Spark can split the join where one seed is in very many texts.
+    repeated = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"))
     copies = texts.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("id").alias("id"))
     notes = stored(seeds.join(repeated, "seed", "left_semi").select("id", "place")
                    .union(copies.select("id", F.lit(FIRST_COPY)))
