@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.arrow_batches import stored
 
+# The smallest neighbours are stored, so that Spark can split the join where one node has very many links.
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.union(links.select("b", "a"))
-    lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")))
     return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    lowest = down.groupBy("a").agg(F.min("b").alias("low"))
+    lowest = stored(down.groupBy("a").agg(F.min("b").alias("low")))
     return down.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest)
 
 
