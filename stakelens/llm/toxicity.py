@@ -28,8 +28,8 @@ STEMS = (4, 6, 1 << 30)
 PRIOR, LEAST_TEXTS = 5.0, 5
 #: Taken from every word's log-odds, so that segments of common words fall off.
 DRIFT = 0.7
-#: A passage is significant if clean texts of this length have fewer such passages than this.
-SIGNIFICANCE = 0.05
+#: A passage is significant if clean texts of this length have less than one such passage in 20.
+SIGNIFICANT = float(np.log(20))
 
 
 def stem_hashes(words: Words) -> np.ndarray:
@@ -83,14 +83,15 @@ class Model(NamedTuple):
     rate: float
     cut: float
 
-    def expected(self, score: float, length: int) -> float:
-        """How many segments of at least this score a clean text of so many words has."""
-        return self.rate * length * float(np.exp(-self.decay * score))
+    def surprise(self, score: float, length: int) -> float:
+        """Minus the logarithm of how many segments of at least this score a clean text of so many words has."""
+        return self.decay * score - float(np.log(self.rate * length))
 
     def judge(self, scores: np.ndarray) -> tuple[float, list[tuple[int, int, float]]]:
         """Surprise of the significant passages of one text (0 without any), and the passages."""
-        passages = [part for part in segments(scores) if self.expected(part[2], len(scores)) < SIGNIFICANCE]
-        return sum(-np.log(self.expected(part[2], len(scores))) for part in passages), passages
+        found = [(self.surprise(part[2], len(scores)), part) for part in segments(scores)]
+        found = [(value, part) for value, part in found if value > SIGNIFICANT]
+        return sum(value for value, _ in found), [part for _, part in found]
 
 
 def _evidence(texts: DataFrame) -> Evidence:
@@ -164,7 +165,7 @@ def train(documents: DataFrame, labels: DataFrame, learns: Column, key: str = "d
     highest = np.array([max(scores, default=0.0) for scores in clean.scores])
     rate = 1 / max(float(np.mean(clean.length * np.exp(-decay * highest))), 1e-9) if len(clean) else 1.0
     model = Model(evidence, decay, rate, 0.0)
-    surprise = np.array([sum(-np.log(e) for total in scores if (e := model.expected(total, length)) < SIGNIFICANCE)
+    surprise = np.array([sum(value for total in scores if (value := model.surprise(total, length)) > SIGNIFICANT)
                          for scores, length in zip(rows.scores, rows.length)])
     return model._replace(cut=max(best_cut(surprise[rows.kind == 1], surprise[rows.kind == 0]), 0.1))
 
