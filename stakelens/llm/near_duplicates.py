@@ -31,7 +31,7 @@ TREES, DEPTH, SECOND = 12, 3, 0.25
 NODE = 400
 #: Estimates from which a pair is taken as sure, and below which it is out (4 standard errors around the threshold).
 SURE, POSSIBLE = 0.92, 0.66
-#: Spanning forests of unsure pairs that a node hands on: of pairs between two parts of it, so many at least.
+#: Spanning forests of unsure pairs that a node hands on, in each of two orders.
 FORESTS = 3
 #: Keys over which the copies of one set are spread.
 SPREAD = 32
@@ -80,14 +80,17 @@ def node_links(tokens: np.ndarray) -> list[tuple[int, int]]:
     """Pairs within one node that are worth confirming, as (earlier, later) rows.
 
     Sure pairs form stars around the earliest document.  Between the groups so
-    found, spanning forests of the likeliest pairs follow.  This keeps every
-    connection and is linear in the number of documents.
+    found, spanning forests follow: of the likeliest pairs, and of pairs with the
+    documents most like all others, since edited copies are nearest to their
+    original.  The number of pairs is linear in that of documents.
     """
     count = len(tokens)
-    group = np.arange(count)
+    group, central = np.arange(count), np.zeros(count)
     links, open_pairs = [], []
     for later in range(1, count):
         alike = np.count_nonzero(tokens[:later] == tokens[later], axis=1) / TOKENS
+        central[:later] += alike
+        central[later] += alike.sum()
         sure = np.flatnonzero(alike >= SURE)
         if len(sure):
             links.append((int(sure[0]), later))
@@ -99,17 +102,19 @@ def node_links(tokens: np.ndarray) -> list[tuple[int, int]]:
             group[:later][np.isin(group[:later], merged)] = merged[0]
         for earlier in np.flatnonzero((alike >= POSSIBLE) & (alike < SURE)).tolist():
             open_pairs.append((-alike[earlier], earlier, later))
-    open_pairs = [pair for pair in sorted(open_pairs) if group[pair[1]] != group[pair[2]]]
-    for _ in range(FORESTS):
-        of, rest = group.copy(), []
-        for pair in open_pairs:
-            one, other = of[pair[1]], of[pair[2]]
-            if one == other:
-                rest.append(pair)
-            else:
-                of[of == other] = one
-                links.append(pair[1:])
-        open_pairs = rest
+    open_pairs = [pair for pair in open_pairs if group[pair[1]] != group[pair[2]]]
+    for order in (None, lambda pair: -central[pair[1]] - central[pair[2]]):
+        waiting = sorted(open_pairs, key=order)
+        for _ in range(FORESTS):
+            of, rest = group.copy(), []
+            for pair in waiting:
+                one, other = of[pair[1]], of[pair[2]]
+                if one == other:
+                    rest.append(pair)
+                else:
+                    of[of == other] = one
+                    links.append(pair[1:])
+            waiting = rest
     return links
 
 
