@@ -98,7 +98,7 @@ def pair_with_next(rows: DataFrame, parts: int) -> DataFrame:
     """
     number = F.col("id").cast("double").alias("number")
     limits = rows.select(number).agg(F.percentile_approx("number", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()[0]
-    splits = [-float("inf"), *sorted(set(limits or [])), float("inf")]
+    splits = [-float("inf"), *sorted(set(limits or [0.0])), float("inf")]
     ranges = Bucketizer(splits=splits, inputCol="number", outputCol="part")
     dealt = ranges.transform(rows.withColumn("number", number)).drop("number")
     heads = ranges.transform(rows.select("id", number)).groupBy("part").agg(F.max("id").alias("head")).orderBy(F.desc("part")).collect()

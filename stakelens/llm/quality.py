@@ -117,7 +117,8 @@ def train(documents: DataFrame, labels: DataFrame, learns: Column, key: str = "d
 
     ``learns`` is a condition on the column ``key``; other rows are neither
     read for labels nor sampled.  The prior is the share of label 1 among all
-    labels that may be learnt from.
+    labels that may be learnt from.  Without trusted or unlabelled texts, the
+    model gives every text one half, so that all are kept.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where(learns & F.col("label").isNotNull())
     prior = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
@@ -130,10 +131,8 @@ def train(documents: DataFrame, labels: DataFrame, learns: Column, key: str = "d
     rows = map_texts(chosen.select("text", "kind"), work, "kind int, row binary").toPandas()
     matrix = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(-1, FEATURES)
     kinds = rows["kind"].to_numpy()
-    if prior is None or not (kinds == 1).any():
-        raise ValueError("no trusted texts to learn from")
-    if not (kinds == 0).any():
-        raise ValueError("no unlabelled texts to learn from")
+    if not (kinds == 1).any() or not (kinds == 0).any():
+        return Model(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0, 1.0)
     return fit(matrix[kinds == 1], matrix[kinds == 0], matrix[kinds == 2], min(max(prior, 0.01), 0.99))
 
 

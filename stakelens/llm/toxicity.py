@@ -111,7 +111,7 @@ def _evidence(texts: DataFrame) -> Evidence:
 
     sizes = {row.kind: row["count"] for row in texts.groupBy("kind").count().collect()}
     if not sizes.get(1) or not sizes.get(0):
-        raise ValueError("toxic and clean texts are both needed to learn from")
+        return Evidence(np.zeros(1, np.uint64), np.zeros(1))
     counts = (map_texts(texts.select("text", "kind"), work, "stem long, above long, level int, toxic long, clean long")
               .groupBy("stem", "level").agg(F.min("above").alias("above"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS).toPandas().sort_values("level"))
@@ -144,6 +144,7 @@ def train(documents: DataFrame, labels: DataFrame, learns: Column, key: str = "d
     """Fit a model on up to ``size`` toxic (label 1) and as many clean texts (label 0).
 
     ``learns`` is a condition on the column ``key``; other rows aren't read.
+    Without texts of both kinds, no word counts as toxic.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).alias("kind")).where(learns & F.col("kind").isin(0, 1))
     chosen = sample_keys(known.where("kind = 1"), size).union(sample_keys(known.where("kind = 0"), size))

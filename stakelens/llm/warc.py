@@ -103,7 +103,7 @@ class Archive:
         files.create_dir(path)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.uri, self.records, self.size = f"{folder}/{name}", 0, 0
-        self.file = files.open_output_stream(f"{path}/{name}")
+        self.file = files.open_output_stream(f"{path}/{name}", compression=None)
         words = b"".join(first)[:DICTIONARY_BYTES] or b"<!DOCTYPE html>"
         self.file.write(struct.pack("<II", DICTIONARY_FRAME, len(words)) + words)
         known = zstandard.ZstdCompressionDict(words, zstandard.DICT_TYPE_RAWCONTENT)
@@ -161,7 +161,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for uri, expected in zip(*(column.to_pylist() for column in batch.columns)):
                 files, path = pa.fs.FileSystem.from_uri(uri)
-                with files.open_input_stream(path) as stream:
+                with files.open_input_stream(path, compression=None) as stream:
                     found, size, seen = [], 0, 0
                     for record in read_records(stream):
                         found.append(record)
