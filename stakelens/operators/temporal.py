@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,10 @@ def epoch_calendar(spark: SparkSession, start, end, step_days: int = 7, *, end_i
     return cal.withColumn("epoch", epoch_at(F.col(column)))
 
 
+#: Sample windows that a scan filter names one by one.
+MOST_RANGES = 60
+
+
 def _ts_literal(day: dt.date):
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
@@ -45,8 +51,9 @@ def assign_sample_window(df: DataFrame, ts: str, start, end, step_days: int = 7,
 
     Windows repeat every ``step_days`` and are no longer than the step, so a
     row belongs to at most one window and the window follows from
-    arithmetic on the timestamp: no join.  A literal range on ``ts`` is
-    added first so Parquet row groups outside the whole range are skipped.
+    arithmetic on the timestamp: no join.  Literal ranges on ``ts``, one for
+    each of up to ``MOST_RANGES`` windows, are added first so that Parquet row
+    groups outside the windows are skipped.
     """
     start_d, end_d = as_date(start), as_date(end)
     step_micros = step_days * _MICROS_PER_DAY
@@ -55,6 +62,7 @@ def assign_sample_window(df: DataFrame, ts: str, start, end, step_days: int = 7,
         raise ValueError("sample windows must not overlap (window longer than step)")
     start_micros = int(dt.datetime(start_d.year, start_d.month, start_d.day,
                                    tzinfo=dt.timezone.utc).timestamp()) * _MICROS_PER_SECOND
+    days = [start_d + dt.timedelta(days=at) for at in range(0, (end_d - start_d).days, step_days)]
     lo = _ts_literal(start_d)
     hi = F.lit(dt.datetime(end_d.year, end_d.month, end_d.day, tzinfo=dt.timezone.utc)
                + dt.timedelta(seconds=window_seconds))
@@ -62,7 +70,11 @@ def assign_sample_window(df: DataFrame, ts: str, start, end, step_days: int = 7,
     k = F.floor(offset / F.lit(step_micros))
     inside = offset - k * F.lit(step_micros)
     sample = F.date_add(F.lit(start_d), (k * F.lit(step_days)).cast("int"))
-    return (df.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+    near = (F.col(ts) >= lo) & (F.col(ts) < hi)
+    if 0 < len(days) <= MOST_RANGES:
+        near = reduce(or_, [(F.col(ts) >= _ts_literal(day)) & (F.col(ts) < _ts_literal(day) + F.make_dt_interval(
+            secs=F.lit(window_seconds))) for day in days])
+    return (df.where(near)
             .withColumn(column, sample)
             .where((inside < F.lit(window_micros)) & (F.col(column) < F.lit(end_d))))
 

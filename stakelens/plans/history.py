@@ -56,8 +56,7 @@ def slot_day_winners(mh: DataFrame) -> DataFrame:
 
 def latest_miner_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest observation of each miner slot on each UTC day."""
-    mh = read_metagraph(spark, tables_dir).select(*[c for c in METAGRAPH_HISTORY.fieldNames()
-                                                    if c not in ("axon",)])
+    mh = read_metagraph(spark, tables_dir).select("timestamp", *[c for c in LATEST_COLUMNS if c not in ("day", "timestamp")])
     return slot_day_winners(mh).select(*LATEST_COLUMNS)
 
 
@@ -109,8 +108,13 @@ def priced_panel(winners: DataFrame, prices: DataFrame, day: str = "day") -> Dat
         price.alias("alpha_price"), "active").select(*PANEL_COLUMNS)
 
 
+#: What the panel needs of an observation; the scan reads and the shuffle carries nothing else.
+PANEL_INPUTS = ["timestamp", "netuid", "uid", "block_number", "ingested_at", "hotkey", "stake", "emission",
+                "incentive", "consensus", "trust", "active"]
+
+
 def build_daily_panel(mh: DataFrame, pool: DataFrame) -> DataFrame:
-    return priced_panel(slot_day_winners(mh), daily_prices(pool))
+    return priced_panel(slot_day_winners(mh.select(*PANEL_INPUTS)), daily_prices(pool))
 
 
 def daily_miner_panel(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -141,7 +145,7 @@ def sample_window_rows(spark: SparkSession, tables_dir: str, params: PanelParams
 
 def build_panel_from_history(mh: DataFrame, pool: DataFrame, params: PanelParams) -> DataFrame:
     """Weekly sample panel from the typed histories by 24-hour sample windows."""
-    mh = mh.where(params.subnet_filter())
+    mh = mh.where(params.subnet_filter()).select(*PANEL_INPUTS)
     obs = assign_sample_window(mh, "timestamp", params.start, params.end, params.step_days, 86_400, "day")
     pts = assign_sample_window(pool.where(params.subnet_filter()), "timestamp", params.start, params.end,
                                params.step_days, 86_400, "_window")
@@ -154,11 +158,19 @@ def build_panel_from_history(mh: DataFrame, pool: DataFrame, params: PanelParams
     return priced_panel(winners, prices)
 
 
-def miner_snapshots_from_history(spark: SparkSession, tables_dir: str,
-                                 params: PanelParams | None = None) -> DataFrame:
-    """The weekly priced miner panel built from the typed histories."""
-    return build_panel_from_history(read_metagraph(spark, tables_dir), read_pool(spark, tables_dir),
-                                    params or PanelParams())
+def miner_snapshots_from_history(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                                 output: str | None = None) -> DataFrame:
+    """The weekly priced miner panel built from the typed histories.
+
+    With ``output``, the panel is written there (overwriting) and the written
+    table is returned.
+    """
+    panel = build_panel_from_history(read_metagraph(spark, tables_dir), read_pool(spark, tables_dir),
+                                     params or PanelParams())
+    if output is None:
+        return panel
+    panel.write.mode("overwrite").parquet(output)
+    return spark.read.schema(MINER_PANEL).parquet(output)
 
 
 # ------------------------------------------------------------- clean table

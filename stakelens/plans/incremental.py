@@ -27,31 +27,27 @@ from stakelens.sources.sinks import table_exists, write_parquet
 from stakelens.sources.tables import ENTITY_HISTORY, MINER_PANEL, PANEL_COLUMNS, read_parquet
 
 
-def _written_slices(spark: SparkSession, table: str) -> set[tuple]:
-    """Distinct (date, netuid) slices of a panel table: calendar-by-subnet sized."""
-    if not table_exists(spark, table):
-        return set()
-    df = read_parquet(spark, table, MINER_PANEL)
-    return {(r[0], r[1]) for r in df.select("date", "netuid").distinct().collect()}
-
-
 def resume_miner_panel(spark: SparkSession, pages: DataFrame, table: str,
                        params: PanelParams | None = None) -> DataFrame:
     """Append the sample (date, netuid) slices missing from ``table``; return the table.
 
-    Written slices are neither recomputed nor rewritten.  The pages are cut
-    to the missing dates before any body is parsed.
+    Written slices are not rewritten.  Dates for which every chosen subnet is
+    written are cut from the pages before any body is parsed.
     """
     params = params or PanelParams()
-    written = _written_slices(spark, table)
-    wanted = [(d, s) for d in params.dates for s in (params.subnets or ())]
-    missing = [(d, s) for d, s in wanted if (d, s) not in written]
-    if missing:
-        dates = sorted({d for d, _ in missing})
-        keys = spark.createDataFrame(missing, "date date, netuid bigint")
-        todo = PanelParams(params.start, params.end, params.step_days, params.subnets, params.fallback_price)
-        panel, _ = build_miner_panel(pages.where(F.col("date").isin(dates)), todo)
-        panel = panel.join(F.broadcast(keys), ["date", "netuid"], "left_semi")
+    dates = list(params.dates)
+    written = None
+    if table_exists(spark, table):
+        written = read_parquet(spark, table, MINER_PANEL).select("date", "netuid").distinct()
+        if params.subnets:
+            counts = written.where(F.col("netuid").isin(list(params.subnets))).groupBy("date").count()
+            full = {row[0] for row in counts.where(F.col("count") == len(set(params.subnets))).collect()}
+            dates = [date for date in dates if date not in full]
+    if dates:
+        panel, _ = build_miner_panel(pages.where(F.col("date").isin(dates)), params)
+        if written is not None:
+            # Checkpointed, as the append changes the table that it is read from.
+            panel = join_on_keys(panel, checkpointed(written), ["date", "netuid"], "left_anti")
         write_parquet(panel.select(*PANEL_COLUMNS), table, skip_empty=True, mode="append")
     if not table_exists(spark, table):
         return spark.createDataFrame([], MINER_PANEL)

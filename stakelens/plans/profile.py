@@ -18,7 +18,7 @@ VIEW_COLUMNS = ("netuid", "uid", "block_number", "timestamp", "hotkey", "coldkey
 
 def column_types(spark: SparkSession, tables_dir: str, table: str = "metagraph_history") -> DataFrame:
     """Column positions, names, SQL types and nullability of a landed table."""
-    return prof.column_types(spark, read_table(spark, tables_dir, table))
+    return prof.column_types(spark, spark.read.parquet(f"{tables_dir}/{table}.parquet"))
 
 
 def column_max(spark: SparkSession, tables_dir: str) -> DataFrame:

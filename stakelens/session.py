@@ -43,9 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and intermediate tables.
 
     Uses the session's ``spark.checkpoint.dir`` (registering it with the
-    context if that has not happened yet).  Only when it is unset, as in a
-    local session or a test, a fresh private folder is created and
-    registered as the checkpoint directory.
+    context if that has not happened yet).  Where it is unset, a local
+    session gets a fresh private folder, and a cluster an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -56,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="stakelens-")
     sc.setCheckpointDir(local)
     return local
