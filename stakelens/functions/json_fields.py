@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stakelens.functions.numeric import decimal_or_null
+
 
 def field(v: Column, name: str) -> Column:
     """The VARIANT value of key ``name`` (SQL NULL when the key is missing)."""
@@ -38,20 +40,21 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def as_double(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "double")
+def as_number(value: Column, kind: Column) -> Column:
+    """A number, a decimal number as text, or a boolean (1 or 0) as double; else null."""
+    return (F.when(kind == "number", F.try_variant_get(value, "$", "double"))
+            .when(kind == "string", decimal_or_null(as_text(value)))
+            .when(kind == "boolean", F.try_variant_get(value, "$", "boolean").cast("double")))
 
 
 def measure_value(value: Column, missing_default: float = 0.0, kind: Column | None = None) -> Column:
-    """Number or numeric string to double.
+    """A measure as double.
 
     A missing key gives ``missing_default``; JSON null, an empty string, a
     non-numeric string or a non-scalar gives null (see ``measure_reason``).
     """
     kind = json_kind(value) if kind is None else kind
-    return (F.when(kind == "missing", F.lit(missing_default))
-            .when(kind == "number", as_double(value))
-            .when((kind == "string") & (as_text(value) != ""), as_double(value)))
+    return F.when(kind == "missing", F.lit(missing_default)).otherwise(as_number(value, kind))
 
 
 def measure_reason(value: Column, kind: Column | None = None) -> Column:
@@ -59,9 +62,7 @@ def measure_reason(value: Column, kind: Column | None = None) -> Column:
     kind = json_kind(value) if kind is None else kind
     return (F.when(kind == "null", F.lit("null"))
             .when((kind == "string") & (as_text(value) == ""), F.lit("empty"))
-            .when(kind.isin("missing", "number") , F.lit(None).cast("string"))
-            .when((kind == "string") & as_double(value).isNotNull(), F.lit(None).cast("string"))
-            .otherwise(F.lit("not_numeric")))
+            .when((kind != "missing") & as_number(value, kind).isNull(), F.lit("not_numeric")))
 
 
 def json_truthy(value: Column, kind: Column | None = None) -> Column:
@@ -72,4 +73,4 @@ def json_truthy(value: Column, kind: Column | None = None) -> Column:
             .when(kind == "string", F.length(as_text(value)) > 0)
             .when(kind == "array", F.size(F.try_variant_get(value, "$", "array<variant>")) > 0)
             .when(kind == "object", F.size(F.try_variant_get(value, "$", "map<string,variant>")) > 0)
-            .otherwise(F.coalesce(as_double(value) != 0, F.lit(True))))
+            .otherwise(F.coalesce(F.try_variant_get(value, "$", "double") != 0, F.lit(True))))

@@ -181,6 +181,18 @@ def concentration(df: DataFrame, keys: Sequence[str], value: str, *, epsilon: fl
     return concentration_from_runs(runs, keys, epsilon=epsilon, nakamoto=nakamoto, as_shares=as_shares)
 
 
+def herfindahl(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Herfindahl-Hirschman index per group: the sum of squared shares of ``value``.
+
+    Computed as ``sum(x^2) / sum(x)^2`` in one aggregation.  ``effective`` is
+    ``1 / hhi``, the number of equal members with the same index; ``n`` counts rows.
+    """
+    x = F.col(value).cast("double")
+    sums = df.groupBy(*keys).agg(F.sum(x * x).alias("_squares"), F.sum(x).alias("_total"), F.count(F.lit(1)).alias("n"))
+    hhi = F.try_divide(F.col("_squares"), F.col("_total") * F.col("_total"))
+    return sums.select(*keys, hhi.alias("hhi"), F.try_divide(F.lit(1.0), hhi).alias("effective"), "n")
+
+
 def lorenz_points(df: DataFrame, keys: Sequence[str], value: str, *, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Lorenz curve per group: one point per distinct value."""
     runs = value_runs(df, keys, value, buckets=buckets)

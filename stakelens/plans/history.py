@@ -10,12 +10,14 @@ concentration series on top.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakelens.functions.numeric import daily_emission, decimal_or_null, stake_value
+from stakelens.functions.numeric import BLOCKS_PER_DAY, daily_emission, decimal_or_null, stake_value
 from stakelens.functions.time import utc_date
-from stakelens.operators.concentration import GINI_EPSILON, concentration, positive
+from stakelens.operators.concentration import GINI_EPSILON, concentration, herfindahl, positive
 from stakelens.operators.dedup import duplicate_keys, join_on_keys, latest_by
 from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans.miners import PanelParams
@@ -24,6 +26,8 @@ from stakelens.sources.tables import METAGRAPH_HISTORY, MINER_PANEL, PANEL_COLUM
 
 FALLBACK_PRICE = 1.0
 NAKAMOTO_33 = 0.33
+#: From this day on, panels count as collected after the event.
+EVENT = dt.date(2025, 5, 15)
 
 LATEST_COLUMNS = ["day", "netuid", "uid", "block_number", "hotkey", "coldkey", "stake", "emission",
                   "incentive", "trust", "active", "ingested_at"]
@@ -50,8 +54,12 @@ def slot_day_winners(mh: DataFrame) -> DataFrame:
     Null blocks lose to any non-null block (nulls rank lowest).  Exact
     repeats are interchangeable, so they need no separate distinct.
     """
-    with_day = mh.withColumn("day", utc_date(F.col("timestamp")))
-    return latest_by(with_day, ["day", "netuid", "uid"], _observation_rank())
+    return best_observation(mh.withColumn("day", utc_date(F.col("timestamp"))))
+
+
+def best_observation(observed: DataFrame) -> DataFrame:
+    """The winner per (day, netuid, uid) of rows that already have their ``day``."""
+    return latest_by(observed, ["day", "netuid", "uid"], _observation_rank())
 
 
 def latest_miner_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,15 +75,18 @@ def usable_prices(pool: DataFrame) -> DataFrame:
             .withColumn("day", utc_date(F.col("timestamp"))))
 
 
-def daily_prices(pool: DataFrame, day: str = "day") -> DataFrame:
-    """Per (day, netuid): price of the latest usable point and the usable row count.
+def last_points(pool: DataFrame) -> DataFrame:
+    """Per (day, netuid): the latest usable point (``_last``) and the usable row count.
 
     Ties on the timestamp go to the latest landing, then the larger price.
     """
     last = F.max(F.struct("timestamp", "ingested_at", "price_value"))
-    return (usable_prices(pool).groupBy(F.col("day").alias(day), "netuid")
-            .agg(last.alias("_last"), F.count(F.lit(1)).alias("observations"))
-            .select(day, "netuid", F.col("_last.price_value").alias("price"), "observations"))
+    return usable_prices(pool).groupBy("day", "netuid").agg(last.alias("_last"), F.count(F.lit(1)).alias("observations"))
+
+
+def daily_prices(pool: DataFrame) -> DataFrame:
+    """Price of each subnet's latest usable point per day, with the usable row count."""
+    return last_points(pool).select("day", "netuid", F.col("_last.price_value").alias("price"), "observations")
 
 
 def last_price_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +96,15 @@ def last_price_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- panel
 
+def complete_winners(winners: DataFrame) -> DataFrame:
+    """Slot winners without a missing or malformed part, with ``_stake`` and ``_emission`` as numbers."""
+    w = winners.withColumns({"_stake": decimal_or_null(F.col("stake")),
+                             "_emission": decimal_or_null(F.col("emission"))})
+    return w.where(F.col("_stake").isNotNull() & F.col("_emission").isNotNull()
+                   & F.col("incentive").isNotNull() & F.col("consensus").isNotNull()
+                   & F.col("hotkey").isNotNull())
+
+
 def priced_panel(winners: DataFrame, prices: DataFrame, day: str = "day") -> DataFrame:
     """Coerce and price slot winners into the miner panel schema.
 
@@ -92,12 +112,7 @@ def priced_panel(winners: DataFrame, prices: DataFrame, day: str = "day") -> Dat
     or not a decimal number, or its hotkey is null; null trust becomes 0.
     Subnet-days without a price use 1.0.
     """
-    w = winners.withColumns({"_stake": decimal_or_null(F.col("stake")),
-                             "_emission": decimal_or_null(F.col("emission"))})
-    ok = w.where(F.col("_stake").isNotNull() & F.col("_emission").isNotNull()
-                 & F.col("incentive").isNotNull() & F.col("consensus").isNotNull()
-                 & F.col("hotkey").isNotNull())
-    priced = join_on_keys(ok, prices.select(day, "netuid", F.col("price").alias("_price")), [day, "netuid"],
+    priced = join_on_keys(complete_winners(winners), prices.select(day, "netuid", F.col("price").alias("_price")), [day, "netuid"],
                           "left")
     price = F.coalesce(F.col("_price"), F.lit(FALLBACK_PRICE))
     return priced.select(
@@ -217,11 +232,11 @@ def metagraph_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_hotkey_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct hotkeys, hand-overs and first/last sighting per miner slot.
 
-    Changes are counted in two levels so no slot's whole history is ordered
-    on one task: within each (slot, day) a window compares each hotkey with
-    the previous one and keeps the day's first and last hotkey; across days
-    (at most one row per slot-day) the last hotkey of a day is compared
-    with the first of the next.
+    Rows follow each other by block, then time.  Changes are counted in two
+    levels so no slot's whole history is ordered on one task: within a range of
+    blocks (about a day) a window compares each hotkey with the previous one and
+    keeps the range's first and last hotkey; across ranges the last hotkey of
+    one is compared with the first of the next.
     """
     mh = read_metagraph(spark, tables_dir)
     seen = mh.groupBy("netuid", "uid").agg(F.count_distinct("hotkey").alias("hotkeys"),
@@ -229,19 +244,17 @@ def slot_hotkey_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            F.max("timestamp").alias("last_seen"))
     keyed = (mh.where(F.col("hotkey").isNotNull() & F.col("block_number").isNotNull())
              .select("netuid", "uid", "block_number", "timestamp", "hotkey",
-                     utc_date(F.col("timestamp")).alias("_day")))
-    slot_day = Window.partitionBy("netuid", "uid", "_day").orderBy("block_number", "timestamp", "hotkey")
-    whole = slot_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+                     F.floor(F.col("block_number") / BLOCKS_PER_DAY).alias("_range")))
+    in_range = Window.partitionBy("netuid", "uid", "_range").orderBy("block_number", "timestamp", "hotkey")
+    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     per_row = keyed.select(
-        "netuid", "uid", "_day", "block_number", "timestamp",
-        F.when(F.lag("hotkey").over(slot_day) != F.col("hotkey"), 1).otherwise(0).alias("_chg"),
+        "netuid", "uid", "_range",
+        F.when(F.lag("hotkey").over(in_range) != F.col("hotkey"), 1).otherwise(0).alias("_chg"),
         F.first("hotkey").over(whole).alias("_first"), F.last("hotkey").over(whole).alias("_last"))
-    days = per_row.groupBy("netuid", "uid", "_day").agg(
-        F.sum("_chg").alias("_inside"), F.first("_first").alias("_first"), F.first("_last").alias("_last"),
-        F.min(F.struct("block_number", "timestamp")).alias("_lo"),
-        F.max(F.struct("block_number", "timestamp")).alias("_hi"))
-    slot = Window.partitionBy("netuid", "uid").orderBy("_lo")
-    across = days.select("netuid", "uid", "_inside",
+    ranges = per_row.groupBy("netuid", "uid", "_range").agg(
+        F.sum("_chg").alias("_inside"), F.first("_first").alias("_first"), F.first("_last").alias("_last"))
+    slot = Window.partitionBy("netuid", "uid").orderBy("_range")
+    across = ranges.select("netuid", "uid", "_inside",
                          F.when(F.lag("_last").over(slot) != F.col("_first"), 1).otherwise(0).alias("_edge"))
     changes = across.groupBy("netuid", "uid").agg((F.sum("_inside") + F.sum("_edge")).alias("changes"))
     out = seen.join(changes, ["netuid", "uid"], "left")
@@ -267,6 +280,41 @@ def subnet_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFram
     return subnet_concentration(_daily_panel_checkpointed(spark, tables_dir))
 
 
+def herfindahl_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and subnet: Herfindahl-Hirschman index of incentive shares over paying miners.
+
+    ``effective_miners`` is the number of equal miners with the same index.
+    """
+    winners = slot_day_winners(read_metagraph(spark, tables_dir).select(*PANEL_INPUTS))
+    paying = complete_winners(winners).where(positive("incentive")).withColumnRenamed("day", "date")
+    return herfindahl(paying, ["date", "netuid"], "incentive").select(
+        "date", "netuid", "hhi", F.col("effective").alias("effective_miners"), F.col("n").alias("miner_count"))
+
+
+def compare_around(concentration_rows: DataFrame, event: dt.date) -> DataFrame:
+    """Mean Gini and miner count of each subnet before ``event`` and from it on, with Welch's t of the Gini.
+
+    The means of a side without days are null; ``t_value`` needs two days on each
+    side and some variation.
+    """
+    after = F.col("date") >= F.lit(event)
+    sides = {"before": ~after, "after": after}
+    sums = [measure.alias(f"{name}_{side}") for side, here in sides.items() for name, measure in {
+        "days": F.count_if(here), "gini": F.avg(F.when(here, F.col("gini"))),
+        "_variance": F.var_samp(F.when(here, F.col("gini"))), "miners": F.avg(F.when(here, F.col("miner_count")))}.items()]
+    change = F.col("gini_after") - F.col("gini_before")
+    error = F.sqrt(F.col("_variance_before") / F.col("days_before") + F.col("_variance_after") / F.col("days_after"))
+    enough = (F.col("days_before") > 1) & (F.col("days_after") > 1)
+    return concentration_rows.groupBy("netuid").agg(*sums).select(
+        "netuid", "days_before", "days_after", "gini_before", "gini_after", change.alias("gini_change"),
+        F.when(enough, F.try_divide(change, error)).alias("t_value"), "miners_before", "miners_after")
+
+
+def event_comparison(spark: SparkSession, tables_dir: str, event: dt.date = EVENT) -> DataFrame:
+    """How each subnet's incentive concentration and participation changed around an event date."""
+    return compare_around(subnet_concentration_daily(spark, tables_dir), event)
+
+
 def stake_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, subnets pooled: Gini and 33% Nakamoto of priced stake, holders, total."""
     panel = _daily_panel_checkpointed(spark, tables_dir).where(positive("stake_tao_value"))

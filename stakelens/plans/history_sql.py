@@ -120,6 +120,26 @@ paying AS (
 ),""" + _gini_nakamoto("paying", "date, netuid", "share") + """
 SELECT date, netuid, gini, nakamoto_33, n AS miner_count FROM conc"""
 
+HERFINDAHL_DAILY_SQL = "WITH " + _PANEL_CTE + """,
+shares AS (
+  SELECT date, netuid, incentive / sum(incentive) OVER (PARTITION BY date, netuid) AS share
+  FROM panel WHERE incentive > 0 AND NOT isnan(incentive)
+)
+SELECT date, netuid, sum(share * share) AS hhi, 1 / sum(share * share) AS effective_miners, count(*) AS miner_count
+FROM shares GROUP BY date, netuid"""
+
+EVENT_COMPARISON_SQL = "WITH days AS (" + SUBNET_CONCENTRATION_DAILY_SQL + """),
+sides AS (
+  SELECT netuid, date >= DATE '2025-05-15' AS after, count(*) AS days, avg(gini) AS gini, var_samp(gini) AS v,
+    avg(miner_count) AS miners
+  FROM days GROUP BY ALL
+)
+SELECT netuid, coalesce(b.days, 0) AS days_before, coalesce(a.days, 0) AS days_after, b.gini AS gini_before,
+  a.gini AS gini_after, a.gini - b.gini AS gini_change,
+  CASE WHEN a.days > 1 AND b.days > 1 THEN (a.gini - b.gini) / nullif(sqrt(b.v / b.days + a.v / a.days), 0) END AS t_value,
+  b.miners AS miners_before, a.miners AS miners_after
+FROM (FROM sides WHERE NOT after) b FULL JOIN (FROM sides WHERE after) a USING (netuid)"""
+
 STAKE_CONCENTRATION_DAILY_SQL = "WITH " + _PANEL_CTE + """,
 holders AS (SELECT date, stake_tao_value FROM panel WHERE stake_tao_value > 0 AND NOT isnan(stake_tao_value)),
 """ + _gini_nakamoto("holders", "date", "stake_tao_value") + """

@@ -15,7 +15,7 @@ Rules worth knowing:
   item on ties, null blocks last.  Coercion happens after that choice: a
   malformed winner is dropped (and reported in the rejects) rather than
   replaced by an older item.
-* Missing measures are 0; JSON null, empty or non-numeric measures drop the
+* Missing measures are 0, JSON true is 1 and false 0; JSON null, empty or non-numeric measures drop the
   winner; trust that is falsy is 0; a hotkey that is present must be an
   object and its ``ss58`` is used.
 """
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.functions.json_fields import (
+    as_number,
     field,
     json_kind,
     json_truthy,
@@ -150,9 +151,7 @@ def _typed_miner_items(items: DataFrame) -> DataFrame:
         cols[m] = measure_value(v, kind=k)
         cols[f"_{m}_reason"] = measure_reason(v, kind=k)
     trust, trust_kind = F.col("_trust_v"), F.col("_trust_k")
-    trust_num = (F.when(~json_truthy(trust, trust_kind), F.lit(0.0))
-                 .when(trust_kind.isin("number", "string"), F.try_variant_get(trust, "$", "double")))
-    cols["trust"] = trust_num
+    cols["trust"] = F.when(~json_truthy(trust, trust_kind), F.lit(0.0)).otherwise(as_number(trust, trust_kind))
     hk, hk_kind = F.col("_hotkey_v"), F.col("_hotkey_k")
     cols["hotkey"] = F.when(hk_kind == "object", F.try_variant_get(hk, "$.ss58", "string"))
     cols["_hotkey_reason"] = (F.when(hk_kind == "null", F.lit("null"))

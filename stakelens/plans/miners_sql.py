@@ -64,26 +64,29 @@ chosen AS (
 )"""
 
 
+def _number(f: str) -> str:
+    """A JSON number, a decimal number as text, or a boolean as 1 or 0."""
+    t, text = f"json_type(item, '$.{f}')", f"trim(json_extract_string(item, '$.{f}'))"
+    return f"""CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({text} AS DOUBLE)
+      WHEN {t} = 'BOOLEAN' THEN CAST(CAST({text} AS BOOLEAN) AS DOUBLE)
+      WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+        THEN TRY_CAST({text} AS DOUBLE) END"""
+
+
 def _measure(f: str) -> str:
-    t = f"json_type(item, '$.{f}')"
-    return f"""CASE WHEN {t} IS NULL THEN 0.0
-      WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract_string(item, '$.{f}') AS DOUBLE)
-      WHEN {t} = 'VARCHAR' AND json_extract_string(item, '$.{f}') <> ''
-        THEN TRY_CAST(json_extract_string(item, '$.{f}') AS DOUBLE) END"""
+    return f"CASE WHEN json_type(item, '$.{f}') IS NULL THEN 0.0 ELSE {_number(f)} END"
 
 
 def _reason(f: str) -> str:
     t = f"json_type(item, '$.{f}')"
     return f"""CASE WHEN {t} = 'NULL' THEN 'null'
       WHEN {t} = 'VARCHAR' AND json_extract_string(item, '$.{f}') = '' THEN 'empty'
-      WHEN {t} IS NULL OR {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN NULL
-      WHEN {t} = 'VARCHAR' AND TRY_CAST(json_extract_string(item, '$.{f}') AS DOUBLE) IS NOT NULL THEN NULL
+      WHEN {t} IS NULL OR ({_number(f)}) IS NOT NULL THEN NULL
       ELSE 'not_numeric' END"""
 
 
 _TRUST = f"""CASE WHEN NOT {_truthy('item', '$.trust')} THEN 0.0
-      WHEN json_type(item, '$.trust') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'VARCHAR')
-        THEN TRY_CAST(json_extract_string(item, '$.trust') AS DOUBLE) END"""
+      ELSE {_number('trust')} END"""
 
 _HOTKEY_REASON = """CASE WHEN json_type(item, '$.hotkey') = 'NULL' THEN 'null'
       WHEN json_type(item, '$.hotkey') IS NULL OR json_type(item, '$.hotkey') = 'OBJECT' THEN NULL
@@ -121,11 +124,7 @@ winners AS (
 price_items AS (
   SELECT date, TRY_CAST(json_extract_string(item, '$.netuid') AS BIGINT) AS item_netuid,
     first_fetched_at, seq, pos,
-    CASE WHEN json_type(item, '$.price') IS NULL THEN 0.0
-         WHEN json_type(item, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
-           THEN CAST(json_extract_string(item, '$.price') AS DOUBLE)
-         WHEN json_type(item, '$.price') = 'VARCHAR' AND json_extract_string(item, '$.price') <> ''
-           THEN TRY_CAST(json_extract_string(item, '$.price') AS DOUBLE) END AS price,
+    {_measure('price')} AS price,
     CASE WHEN json_type(item, '$.price') IS NULL THEN 'missing_key' ELSE 'item' END AS source
   FROM items WHERE endpoint = 'pool_history' AND date IN {_DATES}
 ),
@@ -174,8 +173,11 @@ SELECT s.request_id, any_value(s.endpoint) AS endpoint, any_value(s.date) AS dat
   CAST(coalesce(sum(json_array_length(s.doc, '$.data')) FILTER (WHERE s.kept), 0) AS BIGINT) AS items_kept,
   coalesce(any_value(CASE WHEN s.ord = s.stop_ord THEN CASE WHEN s.final THEN 'last_page'
              WHEN s.status <> 200 THEN 'status' ELSE 'empty' END END), 'exhausted') AS stop_reason,
-  any_value(s.endpoint) = 'metagraph_history' AND bool_and(c.request_id IS NULL) AS superseded
-FROM steps s LEFT JOIN chosen c ON c.request_id = s.request_id
+  any_value(s.endpoint) = 'metagraph_history' AND coalesce(min(s.first_fetched_at) < any_value(l.arrival), false)
+    AS superseded
+FROM steps s LEFT JOIN (
+  SELECT date, netuid, max(first_fetched_at) AS arrival FROM typed WHERE endpoint = 'metagraph_history' GROUP BY ALL
+) l ON l.date IS NOT DISTINCT FROM s.date AND l.netuid IS NOT DISTINCT FROM s.netuid
 GROUP BY s.request_id"""
 
 MINER_SNAPSHOTS_SQL = "WITH " + PANEL_CTE + "\nSELECT * FROM panel"

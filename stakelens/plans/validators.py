@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.time import as_date, epoch_of_python_date
@@ -21,6 +21,7 @@ from stakelens.operators.concentration import (
     GINI_EPSILON,
     concentration,
     concentration_from_runs,
+    herfindahl,
     lorenz_points,
     value_runs,
 )
@@ -32,6 +33,8 @@ from stakelens.sources.tables import read_table
 HISTORY_START = dt.date(2024, 8, 24)
 HISTORY_END = dt.date(2025, 2, 22)
 WEEK_DAYS = 7
+MONTHS_START = dt.date(2021, 1, 1)
+MONTHS_END = dt.date(2025, 2, 1)
 NAKAMOTO_33 = 0.33
 NAKAMOTO_51 = 0.51
 
@@ -107,6 +110,32 @@ def entity_history(spark: SparkSession, tables_dir: str, start=HISTORY_START, en
     return read_parquet(spark, output, ENTITY_HISTORY)
 
 
+def entity_history_monthly(spark: SparkSession, tables_dir: str, first: dt.date = MONTHS_START, last: dt.date = MONTHS_END,
+                           output: str | None = None) -> DataFrame:
+    """Active validators per entity on the first of every month, ``first`` to ``last`` inclusive.
+
+    Validators are collapsed by the range of months in which they are active
+    before those ranges are expanded.  With ``output``, the history is written
+    there as Parquet (overwriting) and the written table is returned.
+    """
+    months = [dt.date(n // 12, n % 12 + 1, 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
+    epochs = F.array(*[F.lit(epoch_of_python_date(month)).cast("long") for month in months])
+
+    def months_before(epoch: str) -> Column:
+        return F.size(F.filter(epochs, lambda month: month < F.col(epoch)))
+
+    ranges = (validators(spark, tables_dir)
+              .groupBy("entity_id", months_before("activation_epoch").alias("_from"), months_before("exit_epoch").alias("_to"))
+              .agg(F.count(F.lit(1)).alias("_rows")).where("_from < _to and entity_id is not null"))
+    active = ranges.select("entity_id", "_rows", F.explode(F.sequence("_from", F.col("_to") - 1)).alias("_month"))
+    history = active.groupBy("entity_id", "_month").agg(F.sum("_rows").alias("validator_count")).select(
+        F.add_months(F.lit(months[0]), F.col("_month")).alias("month"), "entity_id", "validator_count")
+    if output is None:
+        return history
+    history.write.mode("overwrite").parquet(output)
+    return spark.read.schema(history.schema).parquet(output)
+
+
 def append_entity_history(spark: SparkSession, validator_rows: DataFrame, existing: DataFrame,
                           start=HISTORY_START, end=HISTORY_END, step_days: int = WEEK_DAYS) -> DataFrame:
     """Rows for the calendar weeks missing from ``existing`` only.
@@ -341,21 +370,8 @@ def land_registry(spark: SparkSession, tables_dir: str, output: str | None = Non
     return spark.createDataFrame([(count,)], "record_count bigint")
 
 
-def herfindahl_of_history(history: DataFrame, period: str = "week") -> DataFrame:
-    """Herfindahl-Hirschman index of entity shares per period.
-
-    ``hhi = sum((count / total)^2)`` over the period's entities, computed as
-    ``sum(count^2) / total^2`` in one aggregation; ``effective_entities`` is
-    ``1 / hhi``, the number of equal entities with the same concentration.
-    """
-    x = F.col("validator_count").cast("double")
-    agg = history.groupBy(period).agg(F.sum(x * x).alias("_sq"), F.sum(x).alias("_total"),
-                                      F.count(F.lit(1)).alias("entity_count"))
-    hhi = F.col("_sq") / (F.col("_total") * F.col("_total"))
-    return agg.select(F.col(period).alias("date"), hhi.alias("hhi"), (F.lit(1.0) / hhi).alias("effective_entities"),
-                      "entity_count")
-
-
 def herfindahl_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly Herfindahl-Hirschman index of validator ownership by entity."""
-    return herfindahl_of_history(entity_history(spark, tables_dir))
+    found = herfindahl(entity_history(spark, tables_dir), ["week"], "validator_count")
+    return found.select(F.col("week").alias("date"), "hhi", F.col("effective").alias("effective_entities"),
+                        F.col("n").alias("entity_count"))

@@ -227,3 +227,6 @@ SELECT CAST(row_number() OVER (ORDER BY pos) - 1 AS BIGINT) AS pos, record FROM
 
 # Extending a correct partial history gives the full history.
 ENTITY_HISTORY_APPEND_SQL = ENTITY_HISTORY_SQL
+
+ENTITY_HISTORY_MONTHLY_SQL = "WITH " + _history_cte("2021-01-01", "2025-02-01", "1 MONTH") + """
+SELECT week AS month, entity_id, validator_count FROM history"""

@@ -15,21 +15,31 @@ from pyspark.sql import functions as F
 
 # Leading part of the document up to the first element: an optional object
 # prefix ending in the "data" key, then the opening bracket.
-_HEAD = r'^\s*(\{.*?"data"\s*:\s*)?\[\s*'
+_HEAD = r'(?s)^\s*(\{.*?"data"\s*:\s*)?\[\s*'
 # Trailing part after the last element: the closing bracket, optional other
 # keys of the enclosing object, and its closing brace.
-_TAIL = r'\s*\]\s*(,.*)?\}?\s*$'
+_TAIL = r'(?s)\s*\]\s*(,.*)?\}?\s*$'
 
 
-def split_document(spark: SparkSession, path: str, separator: str = "},{") -> DataFrame:
+def find_separator(spark: SparkSession, path: str) -> str:
+    """The text between two elements of the document, from one's closing brace to the next one's opening one.
+
+    A comma followed by a brace occurs only between the elements of an array,
+    and a document is formatted alike throughout, so the first such place tells.
+    """
+    pieces = spark.read.option("lineSep", "}").text(path)
+    between = pieces.select(F.regexp_extract("value", r"^\s*,\s*\{", 0).alias("text")).where("text != ''").first()
+    return "}" + (between.text if between else ",{")
+
+
+def split_document(spark: SparkSession, path: str) -> DataFrame:
     """``pos, record`` rows of a ``{"data": [...]}`` or bare-array document.
 
-    ``separator`` is the exact text between two elements (``},{`` when the
-    document is compact).  Elements must not contain the separator inside
-    strings, which holds for registry elements (hex strings and numbers).
+    Elements must not contain the separator inside strings, which holds for
+    registry elements (hex strings and numbers).  A piece that is not exactly
+    one JSON object fails the job.
     """
-    if not (separator.startswith("}") and separator.endswith("{")):
-        raise ValueError("separator must run from one element's closing brace to the next one's opening brace")
+    separator = find_separator(spark, path)
     raw = (spark.read.option("lineSep", separator).text(path)
            .select(F.spark_partition_id().alias("_part"),
                    F.monotonically_increasing_id().alias("_mid"), "value"))
@@ -51,5 +61,7 @@ def split_document(spark: SparkSession, path: str, separator: str = "},{") -> Da
     head_ok = F.when(first, F.col("value").rlike(_HEAD))
     pieces = pieces.select("g", text.alias("record"), head_ok.alias("_head_ok"))
     shape_ok = pieces.where(F.col("g") == 0).select(F.col("_head_ok")).scalar()
-    return (pieces.where(shape_ok & (F.length(F.trim("record")) > 0))
-            .select(F.col("g").alias("pos"), "record"))
+    found = pieces.where(shape_ok & (F.length(F.trim("record")) > 0))
+    one_object = F.try_parse_json("record").isNotNull() & ~F.col("record").rlike(r"\}\s*,\s*\{")
+    failure = F.raise_error(F.concat(F.lit("element "), F.col("g").cast("string"), F.lit(" of the document is not one JSON object")))
+    return found.select(F.col("g").alias("pos"), F.when(one_object, F.col("record")).otherwise(failure.cast("string")).alias("record"))

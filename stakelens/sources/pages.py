@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.json_fields import json_truthy
+from stakelens.operators.dedup import join_on_keys
 
 PRICE_ENDPOINT = "pool_history"
 MINER_ENDPOINT = "metagraph_history"
@@ -30,50 +31,34 @@ _ORDER = ["fetched_at", "response_id"]
 def chain_steps(pages: DataFrame) -> DataFrame:
     """Every distinct response with its chain role and kept position.
 
-    Adds ``v`` (parsed body), ``items`` (its data list), ``skipped``,
+    Adds ``items`` (the body's data list) and their number ``item_count``,
     ``kept``, ``seq`` (1-based among kept responses of the request),
-    ``halt_reason`` of the response that stopped the chain and
-    ``stop_reason`` of the request.  The window is over one request's
-    responses, a chain of pages.
+    ``first_fetched_at`` and the request's ``stop_reason``.  Bodies are parsed
+    before responses are ordered, so a job that needs no items shuffles only a
+    few flags per response.  The windows are over one request's responses, a
+    chain of pages.
     """
-    w = Window.partitionBy("request_id").orderBy(*_ORDER)
-    # Copies of a response share request, time and id, so they sit next to
-    # each other in the request's order: drop all but the first there
-    # instead of shuffling whole bodies for a separate distinct.
-    r = (pages.withColumn("_prev_id", F.lag("response_id").over(w))
-         .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("response_id")))
-         .drop("_prev_id"))
-    v = F.try_parse_json("body")
-    r = r.withColumn("v", v)
-    items = F.try_variant_get("v", "$.data", "array<variant>")
-    r = r.withColumn("items", items)
+    parsed = pages.withColumn("_v", F.try_parse_json("body")).drop("body")
+    parsed = parsed.withColumn("items", F.try_variant_get("_v", "$.data", "array<variant>"))
+    ok = (F.col("status") == 200) & F.col("items").isNotNull() & (F.size("items") > 0)
     skipped = (F.col("endpoint") == MINER_ENDPOINT) & (F.col("status") == 429)
-    ok_page = (F.col("status") == 200) & F.col("items").isNotNull() & (F.size("items") > 0)
-    halt = (~skipped) & ~ok_page
-    halt_reason = F.when(halt, F.when(F.col("status") != 200, F.lit("status")).otherwise(F.lit("empty")))
-    has_next = json_truthy(F.variant_get("v", "$.pagination.next_page", "variant"))
-    final = ok_page & ~F.coalesce(has_next, F.lit(False))
-    r = r.withColumns({"skipped": skipped, "_ok": ok_page, "_halt": halt, "_halt_reason": halt_reason,
-                       "_final": final})
+    has_next = json_truthy(F.variant_get("_v", "$.pagination.next_page", "variant"))
+    stop = (F.when(skipped, F.lit(None)).when(F.col("status") != 200, F.lit("status")).when(~ok, F.lit("empty"))
+            .when(~F.coalesce(has_next, F.lit(False)), F.lit("last_page")))
+    flagged = parsed.withColumns({"_ok": F.coalesce(ok, F.lit(False)), "_stop": stop, "item_count": F.size("items")}).drop("_v")
+
+    w = Window.partitionBy("request_id").orderBy(*_ORDER)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    ordinal = F.row_number().over(w)
-    r = r.withColumns({"_ord": ordinal, "first_fetched_at": F.min("fetched_at").over(whole)})
-    stop_ord = F.min(F.when(F.col("_halt") | F.col("_final"), F.col("_ord"))).over(whole)
-    stop_struct = F.min(F.when(F.col("_halt") | F.col("_final"),
-                               F.struct(F.col("_ord"), F.col("_halt_reason")))).over(whole)
-    stopped_before = F.coalesce(F.max(F.when(F.col("_halt") | F.col("_final"), F.lit(True))).over(before),
-                                F.lit(False))
-    r = r.withColumns({"_stop_ord": stop_ord, "_stop": stop_struct, "_stopped_before": stopped_before})
-    kept = F.col("_ok") & ~F.col("_stopped_before")
-    r = r.withColumn("kept", kept)
-    seq = F.sum(F.col("kept").cast("int")).over(upto)
-    stop_reason = (F.when(F.col("_stop").isNull(), F.lit("exhausted"))
-                   .when(F.col("_stop._halt_reason").isNotNull(), F.col("_stop._halt_reason"))
-                   .otherwise(F.lit("last_page")))
-    return r.withColumns({"seq": F.when(F.col("kept"), seq).cast("int"), "stop_reason": stop_reason}).drop(
-        "_ok", "_halt", "_halt_reason", "_final", "_ord", "_stop_ord", "_stop", "_stopped_before")
+    # Copies of a response share request, time and id, so they sit next to
+    # each other in the request's order: drop all but the first there.
+    r = (flagged.withColumn("_prev_id", F.lag("response_id").over(w))
+         .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("response_id"))))
+    r = r.withColumns({"first_fetched_at": F.min("fetched_at").over(whole),
+                       "stop_reason": F.coalesce(F.first("_stop", ignorenulls=True).over(whole), F.lit("exhausted")),
+                       "kept": F.col("_ok") & (F.count("_stop").over(before) == 0)})
+    seq = F.sum(F.col("kept").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return r.withColumn("seq", F.when(F.col("kept"), seq).cast("int")).drop("_ok", "_stop", "_prev_id")
 
 
 def request_summary(steps: DataFrame) -> DataFrame:
@@ -84,7 +69,7 @@ def request_summary(steps: DataFrame) -> DataFrame:
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.count(F.lit(1)).alias("responses"),
                  F.sum(F.col("kept").cast("long")).alias("pages_kept"),
-                 F.sum(F.when(F.col("kept"), F.size("items")).otherwise(0)).cast("long").alias("items_kept"),
+                 F.sum(F.when(F.col("kept"), F.col("item_count")).otherwise(0)).cast("long").alias("items_kept"),
                  F.first("stop_reason").alias("stop_reason")))
 
 
@@ -115,13 +100,17 @@ def chosen_miner_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_chain_audit(pages: DataFrame) -> DataFrame:
-    """Per request: responses, kept pages and items, why the chain stopped, superseded."""
-    s = request_summary(chain_steps(pages))
-    chosen = chosen_miner_requests(request_arrivals(pages)).select("request_id", F.lit(True).alias("_chosen"))
-    out = s.join(chosen, "request_id", "left")
-    superseded = (F.col("endpoint") == MINER_ENDPOINT) & F.col("_chosen").isNull()
+    """Per request: responses, kept pages and items, why the chain stopped, superseded.
+
+    A miner request is superseded when another one for the same (date, netuid)
+    began to arrive later; requests that began at the same time are not.
+    """
+    latest = (request_arrivals(pages).where(F.col("endpoint") == MINER_ENDPOINT)
+              .groupBy("date", "netuid").agg(F.max("first_fetched_at").alias("_latest")))
+    out = join_on_keys(request_summary(chain_steps(pages)), latest, ["date", "netuid"], "left")
+    superseded = (F.col("endpoint") == MINER_ENDPOINT) & (F.col("first_fetched_at") < F.col("_latest"))
     return out.select("request_id", "endpoint", "date", "netuid", "responses", "pages_kept", "items_kept",
-                      "stop_reason", superseded.alias("superseded"))
+                      "stop_reason", F.coalesce(superseded, F.lit(False)).alias("superseded"))
 
 
 def kept_items(steps: DataFrame) -> DataFrame:

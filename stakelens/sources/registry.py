@@ -68,17 +68,16 @@ def validators(records: DataFrame) -> DataFrame:
 
     The entity is ``withdrawal_credentials`` verbatim; a missing key pools
     into ``'unknown'`` and an explicit JSON null stays null.  A missing epoch
-    means never.  A null or non-numeric epoch fails the job, as the history
-    cannot be rebuilt from it.
+    means never.  A null or non-numeric epoch fails the job, whatever is read
+    of the rows, as the history cannot be rebuilt from it.
     """
     e = parse_elements(records)
     failure = F.raise_error(F.concat(F.lit("registry element at pos "), F.col("pos").cast("string"),
                                      F.lit(" has a null or non-numeric epoch")))
-    return e.select(
-        "pos", "entity_id",
-        F.when(F.col("bad_epoch"), failure.cast("long")).otherwise(F.col("activation_epoch"))
-        .alias("activation_epoch"),
-        F.col("exit_epoch"))
+    row = F.struct("pos", "entity_id", "activation_epoch", "exit_epoch")
+    # Rows come out of a generator, which no projection prunes and no filter passes.
+    checked = F.when(F.col("bad_epoch"), failure.cast("array<struct<pos:bigint,entity_id:string,activation_epoch:bigint,exit_epoch:bigint>>"))
+    return e.select(F.inline(checked.otherwise(F.array(row))))
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -126,15 +125,13 @@ def read_landed_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("record"))
 
 
-def load_document(spark: SparkSession, path: str, *, split_elements: bool = True,
-                  separator: str = "},{") -> DataFrame:
+def load_document(spark: SparkSession, path: str, *, split_elements: bool = True) -> DataFrame:
     """Read one saved registry document into ``pos, record`` rows.
 
-    Accepts ``{"data": [...]}`` and a bare array.  With ``split_elements``
-    (the default) the file is read as text split at the element separator
-    (``},{`` for compact documents, ``}, {`` for ones written with spaces) so
-    a document of hundreds of megabytes on one line is spread across tasks.
-    Without it the whole document is parsed as one value on one task.
+    Accepts ``{"data": [...]}`` and a bare array, compact, with spaces or
+    indented.  By default the file is split between elements, so a document of
+    hundreds of megabytes on one line is spread across tasks.  Without
+    ``split_elements`` the whole document is parsed as one value on one task.
     """
     if not split_elements:
         doc = spark.read.text(path, wholetext=True).select(F.try_parse_json("value").alias("v"))
@@ -143,4 +140,4 @@ def load_document(spark: SparkSession, path: str, *, split_elements: bool = True
         return (doc.select(F.posexplode(items).alias("pos", "item"))
                 .select(F.col("pos").cast("long"), F.to_json("item").alias("record")))
     from stakelens.sources.document import split_document
-    return split_document(spark, path, separator)
+    return split_document(spark, path)

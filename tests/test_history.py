@@ -14,7 +14,7 @@ WITH_SQL = {
     H: ["latest_miner_per_day", "last_price_per_day", "daily_miner_panel", "metagraph_clean",
         "metagraph_duplicates", "sample_window_rows", "miner_snapshots_from_history",
         "subnet_concentration_daily", "stake_concentration_daily", "owner_incentive_gini",
-        "slot_hotkey_changes", "subnet_overview"],
+        "slot_hotkey_changes", "subnet_overview", "herfindahl_daily", "event_comparison"],
     PR: ["late_arrival_profile", "unknown_subnets", "table_row_counts", "column_max"],
 }
 
@@ -87,3 +87,17 @@ def test_column_types_sql_names(spark, small_dir):
     types = {r.column_name: r.data_type for r in PR.column_types(spark, small_dir).collect()}
     assert types["netuid"] == "BIGINT" and types["hotkey"] == "STRING" and types["timestamp"] == "TIMESTAMP"
     assert types["axon"] == "STRUCT<ip: STRING, port: INT, protocol: INT>"
+
+
+def test_hotkey_changes_follow_blocks_not_times(spark, tmp_path):
+    import datetime as dt
+
+    from stakelens.sources.tables import METAGRAPH_HISTORY
+
+    # Made-up observations of one slot: blocks A, B, A, the middle one stamped a day later.
+    seen = [(100, 0, "A"), (101, 1, "B"), (102, 0, "A")]
+    rows = [{"netuid": 1, "uid": 1, "block_number": block, "hotkey": hotkey, "timestamp": dt.datetime(2025, 3, 1 + day)}
+            for block, day, hotkey in seen]
+    rows = [tuple(row.get(name) for name in METAGRAPH_HISTORY.fieldNames()) for row in rows]
+    spark.createDataFrame(rows, METAGRAPH_HISTORY).write.parquet(str(tmp_path / "metagraph_history.parquet"))
+    assert [row.changes for row in H.slot_hotkey_changes(spark, str(tmp_path)).collect()] == [2]

@@ -68,3 +68,16 @@ def test_late_price_changes_an_earlier_day(spark, tmp_path):
     jobs.stream_last_price(spark, landing, table, ckpt).awaitTermination()
     got = {(r.day, r.price, r.observations) for r in spark.read.parquet(table).collect()}
     assert got == {(dt.date(2025, 3, 1), 0.9, 2), (dt.date(2025, 3, 4), 0.7, 1)}
+
+
+def test_very_late_rows_count(spark, tmp_path):
+    t = dt.datetime(2025, 3, 1, 12)
+    # Made-up pool rows: the last one lands 60 days after its time.
+    rows = [(64, 1, t, "0.5", "1", "1", t), (64, 2, t + dt.timedelta(days=60), "0.7", "1", "1", t + dt.timedelta(days=60)),
+            (64, 3, t + dt.timedelta(hours=1), "0.9", "1", "1", t + dt.timedelta(days=60))]
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "prices")
+    for row in rows:
+        spark.createDataFrame([row], POOL_HISTORY).write.mode("append").parquet(landing)
+        jobs.stream_last_price(spark, landing, table, str(tmp_path / "checkpoint")).awaitTermination()
+    got = {(r.day, r.price, r.observations) for r in spark.read.parquet(table).collect()}
+    assert got == {(dt.date(2025, 3, 1), 0.9, 2), (dt.date(2025, 4, 30), 0.7, 1)}

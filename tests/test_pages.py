@@ -9,7 +9,7 @@ from compare import normalized
 from stakelens.plans import incremental, panel_metrics
 from stakelens.plans.miners import PanelParams, build_miner_panel, last_prices
 from stakelens.sources import pages as P
-from stakelens.sources.tables import API_PAGES
+from stakelens.sources.tables import API_PAGES, MINER_PANEL
 
 DAY = dt.date(2025, 2, 13)
 T0 = dt.datetime(2025, 8, 14, 9, 0, 0)
@@ -158,3 +158,48 @@ def test_panel_flow_matches_reference_sql(spark, small_dir, odd_dir):
             assert_same(job(spark, tables), con, getattr(miners_sql, name.upper() + "_SQL"))
         rejects = miners.miner_rejects(spark, tables).drop("item")
         assert_same(rejects, con, miners_sql.MINER_REJECT_REASONS)
+
+
+def test_requests_that_begin_together_are_not_superseded(spark):
+    pages = Pages()
+    pages.add(1, P.MINER_ENDPOINT, 1, 200, _body(ITEM, None), 64)
+    pages.add(2, P.MINER_ENDPOINT, 1, 200, _body(ITEM, None), 64)
+    pages.rows[1] = (*pages.rows[1][:7], pages.rows[0][7], pages.rows[1][8])
+    assert {r.superseded for r in P.page_chain_audit(pages.frame(spark)).collect()} == {False}
+
+
+def test_audit_shuffles_no_bodies(spark):
+    audit = P.page_chain_audit(golden_pages(spark))
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    windows = plan[:plan.rindex("Window [")]
+    assert "_stop" in windows and "body#" not in windows and "items#" not in windows
+
+
+def test_booleans_are_numbers_and_odd_texts_are_not(spark):
+    pages = Pages()
+    items = [{"uid": 1, "incentive": True, "trust": True}, {"uid": 2, "incentive": "1d"}, {"uid": 3, "incentive": "NaN"},
+             {"uid": 4, "incentive": " 2.5e-1 "}]
+    pages.add(1, P.MINER_ENDPOINT, 1, 200, _body(items, None), 64)
+    panel, rejects = build_miner_panel(pages.frame(spark), PARAMS)
+    assert {r.uid: (r.incentive, r.trust) for r in panel.collect()} == {1: (1.0, 1.0), 4: (0.25, 0.0)}
+    assert {(r.uid, r.field, r.reason) for r in rejects.collect()} == {(2, "incentive", "not_numeric"), (3, "incentive", "not_numeric")}
+
+
+def test_stream_lands_everything_and_replaces_recollected_slices(spark, tmp_path):
+    from stakelens.streaming import jobs
+
+    landing, state, table = (str(tmp_path / name) for name in ("landing", "state", "panel"))
+    first, second = Pages(), Pages()
+    first.add(1, P.MINER_ENDPOINT, 1, 200, _body([{"uid": 1, "block_number": 5}], None), 64)
+    first.add(2, P.MINER_ENDPOINT, 1, 200, _body([{"uid": 9, "block_number": 5}], None), 64, DAY + dt.timedelta(days=3))
+    second.rid = 2
+    second.add(3, P.MINER_ENDPOINT, 1, 200, _body([], None), 64)
+
+    def step(pages):
+        pages.frame(spark).write.mode("append").parquet(landing)
+        jobs.stream_page_ingest(spark, landing, table, state, str(tmp_path / "checkpoint"), params=PARAMS).awaitTermination()
+        return [row.uid for row in spark.read.schema(MINER_PANEL).parquet(table).collect()]
+
+    assert step(first) == [1]
+    assert spark.read.parquet(f"{state}/landed_responses").count() == 2
+    assert step(second) == []

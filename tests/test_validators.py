@@ -161,11 +161,13 @@ def test_histogram_equals_expanded_counts(spark, small_dir, step):
 def test_herfindahl_of_equal_entities(spark):
     import datetime as dt
 
+    from stakelens.operators.concentration import herfindahl
+
     rows = [("a", 3, dt.date(2024, 8, 24)), ("b", 3, dt.date(2024, 8, 24)), ("c", 3, dt.date(2024, 8, 24)),
             ("a", 9, dt.date(2024, 8, 31)), ("b", 1, dt.date(2024, 8, 31))]
     h = spark.createDataFrame(rows, "entity_id string, validator_count bigint, week date")
-    got = {r.date: r for r in V.herfindahl_of_history(h).collect()}
-    assert got[dt.date(2024, 8, 24)].effective_entities == pytest.approx(3.0)
+    got = {r.week: r for r in herfindahl(h, ["week"], "validator_count").collect()}
+    assert got[dt.date(2024, 8, 24)].effective == pytest.approx(3.0)
     assert got[dt.date(2024, 8, 31)].hhi == pytest.approx(0.82)
 
 
