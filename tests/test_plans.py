@@ -25,8 +25,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 
 
 def test_sample_window_filter_reaches_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 100_000)
     plan = _plan(H.sample_window_rows(spark, small_dir))
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters: ["):plan.index("ReadSchema")]
+    assert pushed.count("GreaterThanOrEqual(timestamp") == len(M.PanelParams().dates)
 
 
 def test_entity_history_needs_no_join(spark, small_dir):
