@@ -16,29 +16,34 @@ from stakelens.llm.arrow_batches import read_table, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scores = quality.score_table(docs, read_table(spark, sf_dir, "labels", "doc_id", "quality"))
-    return docs.join(scores.where("predicted = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    labels = read_table(spark, sf_dir, "labels", "doc_id", "quality")
+    return quality.good_rows(docs, quality.train(docs, labels, ~quality.held_out("key")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    Documents without a key stay, and so do all rows of a key if one of them is first in its group.
+    """
     groups = near_duplicates.group_similar(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    later = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus out of the texts."""
-    kept = repeated_passages.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return docs.join(kept, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(
-        F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text"))}).select(docs.columns)
+    row = F.struct(*[F.col(name) for name in docs.columns if name != "text"])
+    found = repeated_passages.remove_repeats(docs, carried=F.struct(row.alias("row"), F.isnull("text").alias("no_text")))
+    length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("carried.row.n_chars"))
+    new = {"text": F.when(~F.col("carried.no_text"), F.col("kept_text")), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return found.select(*[new.get(name, F.col(f"carried.row.`{name}`")).alias(name) for name in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold too much of the benchmark."""
+    """Drop documents that hold too much of the benchmark, found again by the digests of their texts."""
     found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
-    bad = found.where(decontamination.is_contaminated()).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    bad = found.where(decontamination.is_contaminated()).select(F.sha2("text", 256).alias("digest")).distinct()
+    return docs.join(bad, F.sha2(docs["text"], 256) == bad["digest"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import stakelens
 from stakelens.session import shared_dir
@@ -51,7 +52,7 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int = SLICE_BYTES) -> I
         start = stop
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str,
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict[str, pa.Array]], schema: str | StructType,
               text: str = "text", most_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to slices of ``rows``; it returns the output columns of a slice by name."""
     ship_package(rows.sparkSession)

@@ -145,6 +145,17 @@ def score_texts(rows: DataFrame, model: Model, key: str = "doc_id", text: str =
                      f"key {kind}, score double").withColumnRenamed("key", key)
 
 
+def good_rows(rows: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """Rows whose text scores one half or more, with all their columns; each row is judged by its own text."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def work(batch):
+        good = batch.filter(pa.array(shared.value.scores(features(texts_of(batch, text))) >= 0.5))
+        return dict(zip(good.schema.names, good.columns))
+
+    return map_texts(rows, work, rows.schema, text=text)
+
+
 def held_out(key: str, folds: int = 3, fold: int = 1) -> Column:
     """Whether a row's label is kept for measuring only."""
     return F.crc32(F.col(key).cast("string")) % folds == fold

@@ -12,8 +12,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stakelens.llm.arrow_batches import map_texts, read_table, stored, texts_of
 from stakelens.llm.word_hashes import UNSPACED, Words, find_words, range_hashes
@@ -67,18 +68,22 @@ def _first_in_text(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return new
 
 
-def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
+                   carried: Column | None = None) -> DataFrame:
     """Drop every word covered by a window that also starts earlier: at a smaller key, or before in the same text.
 
     Returns one row per input row: the key, ``n_words``, ``n_removed``,
     ``kept_words`` (joined by a space) and ``kept_text``, the text without the
-    removed words and the white space behind each removed passage.  Words end at
+    removed words and the white space behind each removed passage.  A column
+    ``carried`` is taken from the input row and returned as it is.  Words end at
     ASCII white space.  Null and empty texts have no words.  Rows with one key
     count as one document at the same place, so that exact repeats of a row stay
     alike; null keys come first.  Windows are compared by 64-bit hashes.
     """
     kind = rows.schema[key].dataType.simpleString()
-    texts = rows.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.col(text).alias("text"))
+    texts = rows.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.col(text).alias("text"),
+                        *([] if carried is None else [carried.alias("carried")]))
+    texts_schema = texts.schema
 
     def find_seeds(batch):
         windows = Windows(find_words(texts_of(batch), UNSPACED), window)
@@ -87,7 +92,7 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
         return {"seed": pa.array(windows.seeds[at].view(np.int64)), "id": batch.column(0).take(pa.array(owner)),
                 "place": pa.array((at - windows.words.first[owner]).astype(np.int32))}
 
-    seeds = map_texts(texts, find_seeds, "seed long, id long, place int")
+    seeds = map_texts(texts.select("id", "text"), find_seeds, "seed long, id long, place int")
     # Stored, so that Spark can split the join where one seed is in very many texts.
     repeated = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"))
     copies = texts.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("id").alias("id"))
@@ -98,7 +103,7 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
     noted = texts.join(notes.hint("merge"), "id", "left")
 
     def find_windows(batch):
-        places = [found if found and FIRST_COPY in found else None for found in batch.column(2).to_pylist()]
+        places = [found if found and FIRST_COPY in found else None for found in batch.column("places").to_pylist()]
         windows = Windows(find_words(texts_of(batch), UNSPACED), window)
         chosen = windows.around(places)
         hashes, owner = windows.window_hashes(chosen), windows.owner[chosen]
@@ -109,12 +114,12 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
     owned = owners.groupBy("id").agg(F.collect_list("window").alias("owned"))
 
     def cut(batch):
-        raw, places = texts_of(batch), batch.column(2).to_pylist()
+        raw, places = texts_of(batch), batch.column("places").to_pylist()
         words = find_words(raw, UNSPACED)
         windows = Windows(words, window)
         chosen = windows.around(places)
         hashes, owner = windows.window_hashes(chosen), windows.owner[chosen]
-        own = batch.column(3)
+        own = batch.column("owned")
         own_of = np.repeat(np.arange(len(raw)), pc.fill_null(pc.list_value_length(own), 0).to_numpy(zero_copy_only=False))
         own = pc.list_flatten(own).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         order = np.lexsort((own, own_of))
@@ -127,9 +132,11 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
         for i, found in enumerate(places):
             if not found or FIRST_COPY not in found:  # an exact copy of an earlier text
                 gone[words.first[i]:words.first[i + 1]] |= words.first[i + 1] - words.first[i] >= window
-        return {"id": batch.column(0), **_kept(words, raw, gone)}
+        more = {name: batch.column(name) for name in texts_schema.names[2:]}
+        return {"id": batch.column(0), **_kept(words, raw, gone), **more}
 
-    out = map_texts(noted.join(owned.hint("merge"), "id", "left"), cut, "id long, n_words long, n_removed long, kept_words string, kept_text string")
+    schema = StructType([*StructType.fromDDL("id long, n_words long, n_removed long, kept_words string, kept_text string"), *texts_schema[2:]])
+    out = map_texts(noted.join(owned.hint("merge"), "id", "left"), cut, schema)
     return out.withColumn("id", F.nullif("id", F.lit(NO_KEY)).cast(kind)).withColumnRenamed("id", key)
 
 

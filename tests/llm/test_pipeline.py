@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from prose import prose
 
 
 def test_stages_keep_the_columns_and_drop_what_they_should(spark, small_dir, tmp_path):
@@ -23,3 +24,24 @@ def test_no_documents_pass_through(spark, small_dir):
     nothing = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, small_dir).count() == 0
+
+
+def test_rows_without_a_key_and_with_repeated_keys(spark, small_dir):
+    """Every text is made up but for the benchmark's own."""
+    item = max((row.text for row in spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).collect() if row.text), key=len)
+    columns = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).limit(0)
+    passage = prose(20, 40)
+    texts = [(None, None), (None, prose(21, 90)), (None, item), (1, passage + " " + prose(22, 80)), (2, prose(23, 80) + " " + passage),
+             (2, prose(23, 80) + " " + passage), (2, item), (3, prose(24, 90)), (4, prose(24, 90)), (5, None)]
+    docs = columns.unionByName(spark.createDataFrame(texts, "doc_id long, text string"), allowMissingColumns=True)
+
+    def after(stage):
+        rows = stage(spark, docs, small_dir).select("doc_id", "text").collect()
+        return sorted(map(tuple, rows), key=str)
+
+    expected = lambda rows: sorted(rows, key=str)
+    assert after(corpus_pipeline.drop_contaminated) == expected([row for row in texts if row[1] != item])
+    assert after(corpus_pipeline.keep_one_of_each_group) == expected([row for row in texts if row[0] != 4])
+    cut = after(corpus_pipeline.remove_repeated_passages)
+    assert len(cut) == len(texts) and (None, None) in cut and (5, None) in cut
+    assert cut.count((2, prose(23, 80) + " ")) == 2 and (4, "") in cut and (2, "") in cut
