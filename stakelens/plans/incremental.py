@@ -23,8 +23,9 @@ from stakelens.plans import validators as V
 from stakelens.plans.miners import PanelParams, build_miner_panel
 from stakelens.session import checkpointed
 from stakelens.sources import pages as P
-from stakelens.sources.sinks import table_exists, write_parquet
+from stakelens.sources.sinks import is_partitioned, table_exists, write_parquet
 from stakelens.sources.tables import ENTITY_HISTORY, MINER_PANEL, PANEL_COLUMNS, read_parquet
+from stakelens.streaming.upsert import replace_partitions
 
 
 def resume_miner_panel(spark: SparkSession, pages: DataFrame, table: str,
@@ -75,24 +76,18 @@ def merge_miner_pages(spark: SparkSession, all_pages: DataFrame, new_pages: Data
 
     ``all_pages`` holds every response (old and new).  Slices are recomputed
     from all responses so a cut inside a page chain still gives the
-    complete chain.  The merged table is checkpointed before it overwrites
-    ``table``, so the overwrite never reads the files it replaces.
+    complete chain.  The table has a folder for each date, and only those of
+    touched dates are rewritten; a table without such folders gets them first.
     """
     params = params or PanelParams()
-    touched = touched_slices(new_pages.where(params.date_filter()))
-    touched = checkpointed(touched)
+    touched = checkpointed(touched_slices(new_pages.where(params.date_filter())))
     dates = [r[0] for r in touched.select("date").distinct().collect()]
     panel, _ = build_miner_panel(all_pages.where(F.col("date").isin(dates)), params)
     fresh = join_on_keys(panel, touched, ["date", "netuid"], "left_semi")
-    if table_exists(spark, table):
-        old = read_parquet(spark, table, MINER_PANEL)
-        kept = join_on_keys(old, touched, ["date", "netuid"], "left_anti")
-        merged = kept.unionByName(fresh.select(*PANEL_COLUMNS))
-    else:
-        merged = fresh.select(*PANEL_COLUMNS)
-    merged = checkpointed(merged)
-    write_parquet(merged, table, mode="overwrite")
-    return read_parquet(spark, table, MINER_PANEL)
+    if table_exists(spark, table) and not is_partitioned(spark, table, "date"):
+        write_parquet(checkpointed(read_parquet(spark, table, MINER_PANEL)), table, partition_by=["date"])
+    replace_partitions(spark, fresh, touched, table, "date", ["date", "netuid"], MINER_PANEL)
+    return read_parquet(spark, table, MINER_PANEL).select(*PANEL_COLUMNS)
 
 
 def append_entity_history(spark: SparkSession, validator_rows: DataFrame, table: str, start=V.HISTORY_START,

@@ -3,6 +3,9 @@
 All inputs are miner panels (``stakelens.sources.tables.MINER_PANEL``).
 Paying miners are rows with ``incentive > 0``; null and NaN incentives are
 not paying.  Unless stated otherwise, subnets on one date are pooled.
+
+The jobs build the panel from saved API pages; given ``panel_table``, they
+measure the panel saved there instead.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from stakelens.operators.concentration import (
 from stakelens.functions.numeric import allocate_budget
 from stakelens.plans.miners import PanelParams, miner_snapshots
 from stakelens.session import checkpointed
-from stakelens.sources.tables import PANEL_COLUMNS
+from stakelens.sources.tables import MINER_PANEL, PANEL_COLUMNS, read_saved
 
 # Daily emission budget reallocated by incentive share (about 18% of the
 # network's 7200 coins a day) and the network-wide daily maximum.
@@ -55,19 +58,22 @@ def incentive_gini(panel: DataFrame, keys: Sequence[str] = ("date",), extra_filt
     return g.select(*keys, "gini", F.col("n").alias("miner_count"))
 
 
-def _panel(spark: SparkSession, tables_dir: str, params: PanelParams | None) -> DataFrame:
-    """The miner panel, checkpointed: every measure below reads it several times."""
+def _panel(spark: SparkSession, tables_dir: str, params: PanelParams | None, panel_table: str | None) -> DataFrame:
+    """The saved miner panel, or a new one, checkpointed: every measure below reads it several times."""
+    if panel_table is not None:
+        return read_saved(spark, panel_table, MINER_PANEL)
     return checkpointed(miner_snapshots(spark, tables_dir, params))
 
 
 def normalized_emission(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
-                        budget: float = EMISSION_BUDGET, output: str | None = None) -> DataFrame:
+                        budget: float = EMISSION_BUDGET, output: str | None = None,
+                        panel_table: str | None = None) -> DataFrame:
     """Panel rows of paying miners with their share of the daily budget.
 
     With ``output``, the rows are written there as Parquet (overwriting) and
     the written table is returned.
     """
-    out = normalize_emission(_panel(spark, tables_dir, params), budget)
+    out = normalize_emission(_panel(spark, tables_dir, params, panel_table), budget)
     if output is None:
         return out
     from stakelens.sources.sinks import write_parquet
@@ -84,38 +90,44 @@ def reconcile(panel: DataFrame, normalized: DataFrame) -> DataFrame:
     return panel.sparkSession.range(1).select(raw.alias("raw_daily_mean"), norm.alias("normalized_daily_mean"))
 
 
-def emission_reconciliation(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def emission_reconciliation(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                            panel_table: str | None = None) -> DataFrame:
     """Mean daily raw emission (all rows) against mean daily normalized emission."""
-    panel = _panel(spark, tables_dir, params)
+    panel = _panel(spark, tables_dir, params, panel_table)
     return reconcile(panel, normalize_emission(panel))
 
 
-def daily_incentive_gini(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def daily_incentive_gini(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                         panel_table: str | None = None) -> DataFrame:
     """Gini of incentive shares and paying miner count per sample date."""
-    return incentive_gini(_panel(spark, tables_dir, params))
+    return incentive_gini(_panel(spark, tables_dir, params, panel_table))
 
 
-def subnet_daily_gini(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def subnet_daily_gini(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                      panel_table: str | None = None) -> DataFrame:
     """Gini of incentive shares and paying miner count per sample date and subnet."""
-    return incentive_gini(_panel(spark, tables_dir, params), keys=("date", "netuid"))
+    return incentive_gini(_panel(spark, tables_dir, params, panel_table), keys=("date", "netuid"))
 
 
 def low_trust_miner_gini(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
-                         max_trust: float = LOW_TRUST) -> DataFrame:
+                         max_trust: float = LOW_TRUST,
+                         panel_table: str | None = None) -> DataFrame:
     """Daily incentive Gini over miners with trust below ``max_trust`` only."""
-    return incentive_gini(_panel(spark, tables_dir, params), extra_filter=F.col("trust") < F.lit(max_trust))
+    return incentive_gini(_panel(spark, tables_dir, params, panel_table), extra_filter=F.col("trust") < F.lit(max_trust))
 
 
-def emission_gini_daily(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def emission_gini_daily(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                        panel_table: str | None = None) -> DataFrame:
     """Gini of raw daily emission values (not shares) per sample date."""
-    panel = _panel(spark, tables_dir, params).where(positive("emission_daily_tao"))
+    panel = _panel(spark, tables_dir, params, panel_table).where(positive("emission_daily_tao"))
     g = concentration(panel, ["date"], "emission_daily_tao")
     return g.select("date", "gini", F.col("n").alias("miner_count"))
 
 
-def incentive_share(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def incentive_share(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                    panel_table: str | None = None) -> DataFrame:
     """Each paying miner's share of its date's total incentive."""
-    paying = _panel(spark, tables_dir, params).where(positive("incentive"))
+    paying = _panel(spark, tables_dir, params, panel_table).where(positive("incentive"))
     return share_of_total(paying, ["date"], "incentive").select("date", "netuid", "uid", "incentive", "share")
 
 
@@ -126,9 +138,10 @@ def cap_check(normalized: DataFrame, cap: float = NETWORK_MAX) -> DataFrame:
         (F.col("normalized_total") <= F.lit(cap)).alias("under_cap"))
 
 
-def emission_vs_cap(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def emission_vs_cap(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                    panel_table: str | None = None) -> DataFrame:
     """Daily normalized emission total beside the network's daily maximum."""
-    return cap_check(normalized_emission(spark, tables_dir, params))
+    return cap_check(normalized_emission(spark, tables_dir, params, panel_table=panel_table))
 
 
 def budget_check(normalized: DataFrame, budget: float = EMISSION_BUDGET, rel_tol: float = 1e-6) -> DataFrame:
@@ -139,9 +152,10 @@ def budget_check(normalized: DataFrame, budget: float = EMISSION_BUDGET, rel_tol
         (F.abs(dev) <= F.lit(rel_tol * budget)).alias("ok"))
 
 
-def emission_budget_check(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def emission_budget_check(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                          panel_table: str | None = None) -> DataFrame:
     """Per date: does the normalized emission sum to the budget?"""
-    return budget_check(normalized_emission(spark, tables_dir, params))
+    return budget_check(normalized_emission(spark, tables_dir, params, panel_table=panel_table))
 
 
 def assert_budget(check: DataFrame) -> None:
@@ -161,9 +175,10 @@ def panel_totals(panel: DataFrame) -> DataFrame:
         F.coalesce(F.sum(_skip_nan("stake_tao_value")), F.lit(0.0)).alias("total_stake"))
 
 
-def daily_panel_totals(spark: SparkSession, tables_dir: str, params: PanelParams | None = None) -> DataFrame:
+def daily_panel_totals(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
+                       panel_table: str | None = None) -> DataFrame:
     """Per sample date: rows, paying miners, incentive, raw emission and stake totals."""
-    return panel_totals(_panel(spark, tables_dir, params))
+    return panel_totals(_panel(spark, tables_dir, params, panel_table))
 
 
 # Poisson(1) cumulative probabilities P(K <= k), k = 0..9, used to turn a
@@ -210,6 +225,7 @@ def bootstrap_gini(panel: DataFrame, replicates: int = 200, seed: int = 0, level
 
 
 def gini_bootstrap_interval(spark: SparkSession, tables_dir: str, params: PanelParams | None = None,
-                            replicates: int = 200, seed: int = 0) -> DataFrame:
+                            replicates: int = 200, seed: int = 0,
+                            panel_table: str | None = None) -> DataFrame:
     """95% bootstrap interval of each sample date's incentive Gini."""
-    return bootstrap_gini(_panel(spark, tables_dir, params), replicates, seed)
+    return bootstrap_gini(_panel(spark, tables_dir, params, panel_table), replicates, seed)

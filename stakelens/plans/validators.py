@@ -28,7 +28,7 @@ from stakelens.operators.concentration import (
 from stakelens.operators.periods import SnapshotCalendar, count_active, count_active_at, count_histogram
 from stakelens.operators.temporal import forward_fill_daily, sample_calendar
 from stakelens.sources import registry
-from stakelens.sources.tables import read_table
+from stakelens.sources.tables import ENTITY_HISTORY, read_saved, read_table
 
 HISTORY_START = dt.date(2024, 8, 24)
 HISTORY_END = dt.date(2025, 2, 22)
@@ -104,7 +104,7 @@ def entity_history(spark: SparkSession, tables_dir: str, start=HISTORY_START, en
     if output is None:
         return history
     from stakelens.sources.sinks import write_parquet
-    from stakelens.sources.tables import ENTITY_HISTORY, read_parquet
+    from stakelens.sources.tables import read_parquet
 
     write_parquet(history, output)
     return read_parquet(spark, output, ENTITY_HISTORY)
@@ -185,8 +185,10 @@ def concentration_of_history(history: DataFrame, period: str = "week") -> DataFr
                     F.col("total").alias("total_validators"), "nakamoto_33")
 
 
-def weekly_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Concentration of validator ownership at each weekly snapshot."""
+def weekly_concentration(spark: SparkSession, tables_dir: str, history_table: str | None = None) -> DataFrame:
+    """Concentration of validator ownership at each weekly snapshot, of the saved history if one is given."""
+    if history_table is not None:
+        return concentration_of_history(read_saved(spark, history_table, ENTITY_HISTORY))
     return concentration_of_history(entity_history(spark, tables_dir))
 
 
@@ -196,13 +198,14 @@ def daily_from_weekly(weekly: DataFrame) -> DataFrame:
         "date", "gini", "entity_count", "total_validators", "nakamoto_33")
 
 
-def daily_concentration(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def daily_concentration(spark: SparkSession, tables_dir: str, output: str | None = None,
+                        history_table: str | None = None) -> DataFrame:
     """Weekly validator concentration carried forward to every day.
 
     With ``output``, the series is also written there as CSV with a header
     row and no index column.
     """
-    daily = daily_from_weekly(weekly_concentration(spark, tables_dir))
+    daily = daily_from_weekly(weekly_concentration(spark, tables_dir, history_table))
     if output is not None:
         from stakelens.sources.sinks import write_csv
 

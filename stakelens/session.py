@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around.  AQE re-plans joins from runtime
 # sizes (small aggregate sides become broadcasts only after their size is
 # measured), coalesces small shuffle partitions and splits skewed ones.
+# Checkpoint files go once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -24,6 +24,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
+def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` has a folder for each value of ``column``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return any(f.getPath().getName().startswith(f"{column}=") for f in files)
+
+
 def write_parquet(df: DataFrame, path: str, *, skip_empty: bool = False, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), compression: str = "snappy") -> bool:
     """Write ``df`` as Parquet; with ``skip_empty`` nothing is written for no rows.

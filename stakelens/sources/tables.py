@@ -120,3 +120,9 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a saved table whose columns may have other types, such as dates kept as text."""
+    rows = spark.read.parquet(path)
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema])

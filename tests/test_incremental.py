@@ -29,6 +29,19 @@ def test_resume_fills_missing_dates_only(spark, small_dir, tmp_path):
     assert normalized(final.collect()) == normalized(full.collect())
 
 
+def test_merge_rewrites_only_touched_dates(spark, small_dir, tmp_path):
+    pages, table = read_pages(spark, small_dir), str(tmp_path / "panel")
+    full = build_miner_panel(pages)[0]
+    last = full.agg(F.max("date")).first()[0]
+    full.where(F.col("date") < F.lit(last)).write.parquet(table)
+    files = lambda: {f for f in glob.glob(f"{table}/date=*/*.parquet") if f"date={last}" not in f}
+    incremental.merge_miner_pages(spark, pages, pages.where(F.col("date") == F.lit(last)), table)
+    before = files()
+    merged = incremental.merge_miner_pages(spark, pages, pages.where(F.col("date") == F.lit(last)), table)
+    assert before and files() == before
+    assert normalized(merged.collect()) == normalized(full.collect())
+
+
 def _land(spark, df, folder, name):
     stage = f"{folder}/_{name}"
     df.coalesce(1).write.parquet(stage)

@@ -49,6 +49,14 @@ def test_bootstrap_interval_is_reproducible_and_ordered(panel):
         assert r.gini_lower <= r.gini_upper and r.replicates == 30
 
 
+def test_measures_of_a_saved_panel_with_text_dates(spark, small_dir, panel, tmp_path):
+    path = str(tmp_path / "panel")
+    panel.withColumn("date", F.col("date").cast("string")).write.parquet(path)
+    saved = PM.daily_incentive_gini(spark, small_dir, panel_table=path)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, PM.incentive_gini(panel).collect()))
+    assert PM.emission_vs_cap(spark, small_dir, panel_table=path).count() == saved.count()
+
+
 def test_totals(panel):
     t = {r.date: r for r in PM.panel_totals(panel).collect()}
     rows = panel.groupBy("date").count().collect()

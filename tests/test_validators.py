@@ -189,3 +189,10 @@ def test_rejects_match_sql_on_edge_elements(spark):
     assert_same(registry.rejects(df), con, validators_sql.REGISTRY_REJECTS_SQL)
     assert [r.reason for r in registry.rejects(df).orderBy("pos").collect()] == \
         ["bad_epoch"] * 4 + ["unparsable"] * 2 + ["null_entity"]
+
+
+def test_concentration_of_a_saved_history_with_text_weeks(spark, small_dir, tmp_path):
+    path = str(tmp_path / "history")
+    V.entity_history(spark, small_dir).withColumn("week", F.col("week").cast("string")).write.parquet(path)
+    saved = V.weekly_concentration(spark, small_dir, history_table=path)
+    assert normalized(saved.collect()) == normalized(V.weekly_concentration(spark, small_dir).collect())
