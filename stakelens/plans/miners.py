@@ -38,7 +38,7 @@ from stakelens.functions.json_fields import (
 )
 from stakelens.functions.numeric import daily_emission, stake_value
 from stakelens.functions.time import as_date, calendar_dates
-from stakelens.operators.dedup import join_on_keys, latest_by
+from stakelens.operators.dedup import join_on_keys
 from stakelens.sources import pages as P
 from stakelens.sources.tables import PANEL_COLUMNS, read_table
 
@@ -169,10 +169,13 @@ def miner_winners(pages: DataFrame, params: PanelParams) -> DataFrame:
     """The winning item per (date, netuid, uid), typed, with its failure if any."""
     pages = pages.where(params.date_filter() & params.subnet_filter())
     items = P.kept_items(P.chain_steps(P.chosen_miner_pages(pages)))
-    typed = _typed_miner_items(items)
-    payload = ["block", "hotkey", *MEASURES, "trust", "active", "_failure", "item_text"]
-    rank = [F.col("block"), -F.col("seq"), -F.col("pos")]
-    return latest_by(typed, ["date", "netuid", "uid"], rank, payload)
+    number = lambda name: F.try_variant_get("item", f"$.{name}", "bigint")
+    rank = F.struct(number("block_number"), -F.col("seq"), -F.col("pos"))
+    chosen = (items.select("date", "netuid", "item", number("uid").alias("uid"), rank.alias("rank"))
+              .groupBy("date", "netuid", "uid").agg(F.max_by("item", "rank").alias("item")))
+    # Only winners are typed. Typed rows pass an explode, so that conditions on them aren't traced back to the item.
+    typed = _typed_miner_items(chosen.drop("uid"))
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
 def _panel_from(winners: DataFrame, prices: DataFrame, params: PanelParams) -> DataFrame:
