@@ -2,9 +2,11 @@
 
 Every document has a signature of minwise tokens.  Trees branch documents by
 tokens of the signature: each node chooses which ones, and documents that
-share a chosen token go on together.  Small nodes are compared exhaustively,
-large ones branch on.  Several independent trees bring the wanted recall, and
-the full shingle sets confirm every link.
+share a chosen token go on together.  Several independent trees bring the
+wanted recall.  In each node, the likeliest links are confirmed on the full
+shingle sets first.  Documents that these leave in different groups are then
+compared on the full sets, every one with every other of its node, whatever
+the node's size.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from stakelens.llm.word_hashes import UNSPACED, distinct_per_text, find_words, m
 SHINGLE, SIMILARITY = 5, 80
 #: Minwise tokens in a signature.
 TOKENS = 128
-#: Trees, their depth before nodes are counted, and the chance of a second branch at each node. A pair
-#: at the similarity threshold survives one tree with a chance of about 0.64, so 12 trees lose 5 in a million.
-TREES, DEPTH, SECOND = 12, 3, 0.25
-#: Documents in a node that are compared exhaustively; larger nodes branch on.
+#: Trees, their depth, and the chance of a second branch at each node. A pair at the similarity threshold survives
+#: one tree with a chance of about 0.64. As all trees share one signature, 14 of them lose about 5 in a million.
+TREES, DEPTH, SECOND = 14, 3, 0.25
+#: Documents in a block; larger nodes are compared block by block.
 NODE = 400
-#: Estimates from which a pair is taken as sure, and below which it is out (4 standard errors around the threshold).
-SURE, POSSIBLE = 0.92, 0.66
+#: Shingles in a block of full sets, and how many a document counts for at least.
+BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 18, 600
+#: Estimates from which a pair is taken as sure, and below which it is out (3.4 and 5.7 standard errors from the threshold).
+SURE, POSSIBLE = 0.92, 0.6
 #: Spanning forests of unsure pairs that a node hands on, in each of two orders.
 FORESTS = 3
 #: Keys over which the copies of one set are spread.
@@ -118,8 +122,8 @@ def node_links(tokens: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that may be similar enough, from ``id`` and ``tokens`` of documents that all differ."""
+def plant_trees(sketches: DataFrame) -> DataFrame:
+    """Nodes of two documents at least: ``node``, ``id`` and ``size``, from ``id`` and ``tokens`` of documents that all differ."""
     ship_package(sketches.sparkSession)
 
     def plant(batches):
@@ -128,49 +132,105 @@ def candidate_links(sketches: DataFrame) -> DataFrame:
             for piece in slices(batch, "tokens"):
                 count = piece.num_rows
                 rows, paths = branch(_tokens(piece.column(1)), np.tile(np.arange(count), TREES), np.repeat(roots, count), DEPTH)
-                yield pa.RecordBatch.from_pydict({"node": pa.array(paths.view(np.int64)), "id": piece.column(0).take(pa.array(rows))})
+                order = np.lexsort((rows, paths))
+                rows, paths = rows[order], paths[order]
+                new = np.ones(len(rows), bool)  # two branches may choose the same token
+                new[1:] = (rows[1:] != rows[:-1]) | (paths[1:] != paths[:-1])
+                yield pa.RecordBatch.from_pydict({"node": pa.array(paths[new].view(np.int64)), "id": piece.column(0).take(pa.array(rows[new]))})
+
+    nodes = stored(sketches.select("id", "tokens").mapInArrow(plant, "node long, id long"))
+    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
 
-    def grow(batches):
-        for batch in batches:
-            for piece in slices(batch, "tokens"):
-                node, size = (piece.column(i).to_numpy() for i in (1, 3))
-                tokens, levels = _tokens(piece.column(2)), np.ceil(np.log2(np.maximum(size / NODE, 1))).astype(int)
-                rows, paths = [], []
-                for level in np.unique(levels).tolist():
-                    mine = np.flatnonzero(levels == level)
-                    found = branch(tokens, mine, node[mine].view(np.uint64), level)
-                    rows.append(found[0])
-                    paths.append(found[1])
-                rows = np.concatenate(rows)
-                yield pa.RecordBatch.from_pydict({"node": pa.array(np.concatenate(paths).view(np.int64)), "id": piece.column(0).take(pa.array(rows))})
-
-    def sized(nodes: DataFrame) -> DataFrame:
-        """Nodes of two documents at least, with their size."""
-        return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
 
+def likely_links(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` to confirm first, and their ``node``; large nodes are dealt into random blocks."""
     def compare(batches):
         for batch in _whole_nodes(batches):
             links = []
-            for _, rows in batch:
-                ids = [row[2] for row in rows]
+            for (node, _), rows in batch:
                 tokens = np.frombuffer(b"".join(row[3] for row in rows), np.uint16).reshape(-1, TOKENS)
-                links += [(ids[one], ids[other]) for one, other in node_links(tokens)]
-            links = set(links)
-            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+                links += [(rows[one][2], rows[other][2], node) for one, other in node_links(tokens)]
+            yield pa.RecordBatch.from_pydict({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate(("a", "b", "node"))})
 
-    planted = sized(sketches.select("id", "tokens").mapInArrow(plant, "node long, id long"))
-    grown = sized(stored(planted.join(sketches, "id").select("id", "node", "tokens", "size").mapInArrow(grow, "node long, id long").distinct()))
-    # Nodes that stay large hold documents much alike; each tree deals them into other blocks.
-    dealt = grown.withColumn("block", F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / NODE)))
+    dealt = nodes.withColumn("block", F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / NODE)))
     together = dealt.join(sketches, "id").select("node", "block", "id", "tokens").repartition("node", "block")
-    return together.sortWithinPartitions("node", "block", "id").mapInArrow(compare, "a long, b long").where("a != b").distinct()
+    return together.sortWithinPartitions("node", "block", "id").mapInArrow(compare, "a long, b long, node long")
+
+
+def block_links(sets: list[np.ndarray], groups: list[int], right: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links by which similar sets of different groups become one group, as pairs of rows.
+
+    Sets on the left are compared with those on the right, or with each other if there are none.
+    """
+    lefts, rights = np.flatnonzero(~right), np.flatnonzero(right)
+    rights = rights if len(rights) else lefts
+    sizes = np.array([len(one) for one in sets])
+    begin = np.concatenate([[0], np.cumsum(sizes)])
+    known, members = np.unique(np.concatenate(sets), return_inverse=True)
+    others = np.concatenate([members[begin[i]:begin[i + 1]] for i in rights.tolist()])
+    first = np.cumsum(sizes[rights]) - sizes[rights]
+    group, links = np.unique(np.array(groups), return_inverse=True)[1], []
+    mine = np.zeros(len(known), np.int32)
+    for i in lefts.tolist():
+        if (group[rights] == group[i]).all():
+            continue
+        mine[members[begin[i]:begin[i + 1]]] = 1
+        common = np.add.reduceat(mine[others], first)
+        mine[members[begin[i]:begin[i + 1]]] = 0
+        alike = rights[100 * common >= similarity * (sizes[i] + sizes[rights] - common)]
+        for j in alike.tolist():
+            if group[i] != group[j]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
 
+def remaining_links(nodes: DataFrame, members: DataFrame, groups: DataFrame, similarity: int) -> DataFrame:
+    """Links between documents of one node that ``groups`` leaves apart, confirmed on the full sets.
 
-def _whole_nodes(batches):
+    Each node has a main group, whose documents are compared with all others but
+    not with each other.  Both sides are dealt into blocks, and every pair of
+    blocks is compared by itself, so that no task grows with a node.
+    """
+    load = F.greatest(F.length("members") / 4, F.lit(LEAST_SHINGLES)).alias("load")
+    known = (members.select("id", load).join(groups.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", "load", F.coalesce("component", "id").alias("component")))
+    placed = stored(nodes.select("node", "id").join(known, "id"))
+    shares = placed.groupBy("node", "component").agg(F.sum("load").alias("load"))
+    mixed_nodes = stored(shares.groupBy("node").agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("all"), F.count("*").alias("n"))
+                         .where("n > 1").select("node", F.col("main.component").alias("main"), F.col("main.load").alias("main_load"), "all"))
+    blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("long")
+    whole = F.col("all") <= BLOCK_SHINGLES
+    sides = placed.join(mixed_nodes, "node").select(
+        "node", "id", "component", (~whole & (F.col("component") == F.col("main"))).alias("in_main"),
+        F.when(whole, 0).otherwise(blocks(F.col("main_load"))).alias("mains"),
+        F.when(whole, 1).otherwise(blocks(F.col("all") - F.col("main_load"))).alias("others"))
+    # Blocks of the others come first, those of the main group follow.
+    deal = F.xxhash64("id", "node")
+    own = F.when(F.col("in_main"), F.col("others") + F.pmod(deal, "mains")).otherwise(F.pmod(deal, "others")).alias("own")
+    last = F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = sides.select("node", "id", "component", own, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("met"))
+    tiles = met.select("node", F.struct(F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other")).alias("tile"),
+                       "id", "component", (F.col("own") > F.col("met")).alias("right"))
+
+    def compare(batches):
+        for batch in _whole_nodes(batches, "members"):
+            links = []
+            for _, rows in batch:
+                sets = [np.frombuffer(row[5], np.uint32) for row in rows]
+                found = block_links(sets, [row[3] for row in rows], np.array([row[4] for row in rows]), similarity)
+                links += [(rows[one][2], rows[other][2]) for one, other in found]
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    together = tiles.join(members, "id").select("node", F.xxhash64("tile").alias("tile"), "id", "component", "right", "members")
+    return together.repartition("node", "tile").sortWithinPartitions("node", "tile", "id").mapInArrow(compare, "a long, b long")
+
+
+def _whole_nodes(batches, content: str = "tokens"):
     """Lists of (node and block, rows), none of them cut; a list holds about one Arrow batch."""
     rest = []
     for batch in batches:
-        for piece in slices(batch, "tokens"):
+        for piece in slices(batch, content):
             rest += zip(*(column.to_pylist() for column in piece.columns))
             groups = [(name, list(rows)) for name, rows in groupby(rest, lambda row: row[:2])]
             rest = groups.pop()[1]
@@ -180,17 +240,20 @@ def _whole_nodes(batches):
         yield [(rest[0][:2], rest)]
 
 
-def confirmed(links: DataFrame, texts: DataFrame, size: int, similarity: int) -> DataFrame:
-    """Links whose full shingle sets are similar enough; sets travel as 32-bit hashes."""
+def full_sets(wanted: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of the texts whose ``id`` is wanted, as 32-bit hashes in ``members``."""
     def sets(batch):
         hashes, owner = shingle_sets(texts_of(batch), size)
         short, owner = distinct_per_text((hashes >> np.uint64(32)).astype(np.uint32), owner)
         cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).tolist()
         return {"id": batch.column(0), "members": pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
 
-    linked = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     # Both sides grow with the corpus, so they are shuffled at any size.
-    members = stored(map_texts(texts.join(linked.hint("merge"), "id", "left_semi"), sets, "id long, members binary"))
+    return map_texts(texts.join(wanted.hint("merge"), "id", "left_semi"), sets, "id long, members binary").where("length(members) > 0")
+
+
+def confirmed(links: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
+    """Links whose full shingle sets are similar enough."""
     pairs = (links.join(members.withColumnsRenamed({"id": "b", "members": "of_b"}), "b")
              .join(members.withColumnsRenamed({"id": "a", "members": "of_a"}), "a").select("a", "b", "of_a", "of_b"))
 
@@ -236,8 +299,13 @@ def group_similar(rows: DataFrame, key: str = "doc_id", text: str = "text", shin
     equal = sketches.where("n_shingles > 0").groupBy("one", "other").agg(F.min("id").alias("twin"), F.count("*").alias("copies"))
     distinct = sketches.join(equal.select(F.col("twin").alias("id")), "id", "left_semi").where("tokens is not null").dropDuplicates(["id"])
     distinct = stored(distinct.select("id", "tokens"))
-    links = stored(candidate_links(distinct))
-    groups = components(confirmed(links, texts, shingle, similarity))
+    nodes = stored(plant_trees(distinct))
+    likely = stored(likely_links(nodes, distinct))
+    large = nodes.where(F.col("size") > NODE)
+    members = stored(full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct(), texts, shingle))
+    groups = components(confirmed(likely.select("a", "b").distinct(), members, similarity))
+    more = remaining_links(large, members, groups, similarity)
+    groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     # Any number of copies may share one set, so they are spread over several keys.
     spread = equal.where("copies > 1").select("one", "other", "twin", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     out = (sketches.select("id", "n_shingles", "one", "other", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int").alias("part"))

@@ -93,6 +93,23 @@ def test_a_large_node_hands_on_few_links_but_stays_connected():
     assert len(reached) == 200
 
 
+def edited(seed, changes):
+    """200 different words, some of them replaced by words that only this seed has."""
+    words = [f"w{i}" for i in range(200)]
+    for at, change in zip(np.random.default_rng(seed).permutation(200).tolist(), changes):
+        words[at] = f"c{seed}x{change}"
+    return words
+
+
+def test_copies_in_a_large_node_all_meet_their_original(spark, monkeypatch):
+    """Copies are 0.85 like the original, but only about 0.73 like each other."""
+    monkeypatch.setattr(near_duplicates, "NODE", 5)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 6000, raising=False)
+    docs = spark.createDataFrame([(0, " ".join(edited(0, []))), *((i, " ".join(edited(i, range(16)))) for i in range(1, 151))], "doc_id long, text string")
+    found = near_duplicates.group_similar(docs, shingle=1).collect()
+    assert [row.doc_id for row in found if row.kept] == [0]
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(30, 40), (40, 30), (35, 40), (50, 50)] + [(100, i) for i in range(101, 140)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
