@@ -304,7 +304,11 @@ def group_similar(rows: DataFrame, key: str = "doc_id", text: str = "text", shin
     large = nodes.where(F.col("size") > NODE)
     members = stored(full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct(), texts, shingle))
     groups = components(confirmed(likely.select("a", "b").distinct(), members, similarity))
-    more = remaining_links(large, members, groups, similarity)
+    # In a node of one block, two documents are linked if they may be similar, so others need no second look.
+    # Stored, so that Spark can split the join where one node has very many documents.
+    second = stored(likely.select("node").union(large.select("node")).distinct())
+    unsettled = nodes.join(second, "node", "left_semi").where("size > 2")
+    more = remaining_links(unsettled, members, groups, similarity)
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     # Any number of copies may share one set, so they are spread over several keys.
     spread = equal.where("copies > 1").select("one", "other", "twin", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))

@@ -110,6 +110,25 @@ def test_copies_in_a_large_node_all_meet_their_original(spark, monkeypatch):
     assert [row.doc_id for row in found if row.kept] == [0]
 
 
+def test_similar_pairs_are_found_among_many_that_nearly_are(spark):
+    """All documents are about 0.76 alike; ten pairs share three more words and so reach 0.8."""
+    docs = {i: edited(i, range(14)) for i in range(200)}
+    for i in range(0, 20, 2):
+        places = [at for at, word in enumerate(docs[i]) if word[0] == "c"]
+        free = [at for at, word in enumerate(edited(i + 1, range(40))) if word[0] == "c" and at not in places][:11]
+        docs[i + 1] = [docs[i][at] if at in places[:3] else f"c{i + 1}x{at}" if at in free else f"w{at}" for at in range(200)]
+    sets = {i: set(words) for i, words in docs.items()}
+    group = {i: i for i in docs}
+    for a in docs:
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 80 * (400 - common):
+                group = {i: min(group[a], group[b]) if name in (group[a], group[b]) else name for i, name in group.items()}
+    rows = near_duplicates.group_similar(spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string"), shingle=1)
+    assert {row.doc_id: row.component_id for row in rows.collect()} == group
+    assert 10 <= len(docs) - len(set(group.values())) < 100
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(30, 40), (40, 30), (35, 40), (50, 50)] + [(100, i) for i in range(101, 140)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
