@@ -76,12 +76,14 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
     ``kept_words`` (joined by a space) and ``kept_text``, the text without the
     removed words and the white space behind each removed passage.  A column
     ``carried`` is taken from the input row and returned as it is.  Words end at
-    ASCII white space.  Null and empty texts have no words.  Rows with one key
-    count as one document at the same place, so that exact repeats of a row stay
-    alike; null keys come first.  Windows are compared by 64-bit hashes.
+    ASCII white space.  Null and empty texts have no words.  Null keys come first.
+    Different texts of one key follow each other in the order of their hashes;
+    exact repeats of a row count as one text and stay alike.  Windows are compared
+    by 64-bit hashes.
     """
     kind = rows.schema[key].dataType.simpleString()
     texts = rows.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.col(text).alias("text"),
+                        F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("digest"),
                         *([] if carried is None else [carried.alias("carried")]))
     texts_schema = texts.schema
 
@@ -89,18 +91,18 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
         windows = Windows(find_words(texts_of(batch), UNSPACED), window)
         at, place = np.unique(windows.seed_at, return_index=True)
         owner = windows.owner[place]
-        return {"seed": pa.array(windows.seeds[at].view(np.int64)), "id": batch.column(0).take(pa.array(owner)),
-                "place": pa.array((at - windows.words.first[owner]).astype(np.int32))}
+        return {"seed": pa.array(windows.seeds[at].view(np.int64)), "id": batch.column("id").take(pa.array(owner)),
+                "digest": batch.column("digest").take(pa.array(owner)), "place": pa.array((at - windows.words.first[owner]).astype(np.int32))}
 
-    seeds = map_texts(texts.select("id", "text"), find_seeds, "seed long, id long, place int")
+    seeds = map_texts(texts.select("id", "text", "digest"), find_seeds, "seed long, id long, digest long, place int")
     # Stored, so that Spark can split the join where one seed is in very many texts.
     repeated = stored(seeds.groupBy("seed").count().where("count > 1").select("seed"))
-    copies = texts.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("id").alias("id"))
-    notes = stored(seeds.join(repeated, "seed", "left_semi").select("id", "place")
-                   .union(copies.select("id", F.lit(FIRST_COPY)))
-                   .groupBy("id").agg(F.collect_list("place").alias("places")))
+    copies = texts.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256), "digest").agg(F.min("id").alias("id"))
+    notes = stored(seeds.join(repeated, "seed", "left_semi").select("id", "digest", "place")
+                   .union(copies.select("id", "digest", F.lit(FIRST_COPY)))
+                   .groupBy("id", "digest").agg(F.collect_set("place").alias("places")))
     # Both sides grow with the corpus, so they are shuffled at any size; the second use takes the same shuffle.
-    noted = texts.join(notes.hint("merge"), "id", "left")
+    noted = texts.join(notes.hint("merge"), ["id", "digest"], "left")
 
     def find_windows(batch):
         places = [found if found and FIRST_COPY in found else None for found in batch.column("places").to_pylist()]
@@ -108,10 +110,11 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
         chosen = windows.around(places)
         hashes, owner = windows.window_hashes(chosen), windows.owner[chosen]
         new = _first_in_text(owner, hashes)
-        return {"window": pa.array(hashes[new].view(np.int64)), "id": batch.column(0).take(pa.array(owner[new]))}
+        return {"window": pa.array(hashes[new].view(np.int64)), "id": batch.column("id").take(pa.array(owner[new])),
+                "digest": batch.column("digest").take(pa.array(owner[new]))}
 
-    owners = map_texts(noted, find_windows, "window long, id long").groupBy("window").agg(F.min("id").alias("id"))
-    owned = owners.groupBy("id").agg(F.collect_list("window").alias("owned"))
+    owners = map_texts(noted, find_windows, "window long, id long, digest long").groupBy("window").agg(F.min(F.struct("id", "digest")).alias("owner"))
+    owned = owners.select("window", "owner.*").groupBy("id", "digest").agg(F.collect_list("window").alias("owned"))
 
     def cut(batch):
         raw, places = texts_of(batch), batch.column("places").to_pylist()
@@ -132,11 +135,11 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
         for i, found in enumerate(places):
             if not found or FIRST_COPY not in found:  # an exact copy of an earlier text
                 gone[words.first[i]:words.first[i + 1]] |= words.first[i + 1] - words.first[i] >= window
-        more = {name: batch.column(name) for name in texts_schema.names[2:]}
-        return {"id": batch.column(0), **_kept(words, raw, gone), **more}
+        more = {name: batch.column(name) for name in texts_schema.names[3:]}
+        return {"id": batch.column("id"), **_kept(words, raw, gone), **more}
 
-    schema = StructType([*StructType.fromDDL("id long, n_words long, n_removed long, kept_words string, kept_text string"), *texts_schema[2:]])
-    out = map_texts(noted.join(owned.hint("merge"), "id", "left"), cut, schema)
+    schema = StructType([*StructType.fromDDL("id long, n_words long, n_removed long, kept_words string, kept_text string"), *texts_schema[3:]])
+    out = map_texts(noted.join(owned.hint("merge"), ["id", "digest"], "left"), cut, schema)
     return out.withColumn("id", F.nullif("id", F.lit(NO_KEY)).cast(kind)).withColumnRenamed("id", key)
 
 

@@ -34,6 +34,16 @@ def test_repeats_go_but_for_the_first(documents, texts, no_documents):
     assert repeated_passages.remove_repeats(no_documents).collect() == []
 
 
+def test_repeats_in_different_texts_of_one_key(spark):
+    """Places of a long text must not reach a short one of the same key, nor of another row without a key."""
+    passage = prose(30, 40)
+    for key in (None, 7):
+        texts = [prose(31, 900) + " " + passage, passage + " " + prose(32, 30), "short", prose(33, 25)]
+        docs = spark.createDataFrame([(key, text) for text in texts], "doc_id long, text string").coalesce(1)
+        rows = repeated_passages.remove_repeats(docs).collect()
+        assert sorted(row.n_removed for row in rows) == [0, 0, 0, 40]
+
+
 def test_benchmark_windows(spark, documents, texts, no_documents):
     words = NORMAL.findall(lower(texts[5]))
     items = [(1, " ".join(words[40:70])), (2, "One!"), (3, None), (4, ""), (5, " ".join(words[60:65]) + " elsewhere"), (10, " ".join(words[60:64]))]
