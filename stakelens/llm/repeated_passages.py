@@ -1,10 +1,11 @@
-"""Remove word passages that stand earlier in the corpus, by seed and extend.
+"""Remove word passages that stand earlier in the corpus, by seeds and window hashes.
 
 Seeds are winnowed: of the word sequences in every window, the one with the
 smallest hash.  Equal windows have equal seeds, so only windows around a seed
-that occurs more than once can repeat.  From such seeds matches extend both
-ways, window by window, to the maximal repeat; the first document that has a
-window keeps it.
+that occurs more than once can repeat.  These are grouped by their hashes, and
+the first document that has a window keeps it; windows that overlap make up the
+whole repeat.  Documents aren't joined on seeds to extend matches pair by pair,
+as that grows with the square of the number of documents that share a passage.
 """
 
 from __future__ import annotations
