@@ -13,6 +13,9 @@ that applies it to landed tables (``<tables_dir>/<name>.parquet``):
 * ``toxicity``         finds toxic passages by maximum-scoring segments
 * ``near_duplicates``  groups similar documents by chosen-path branching
 * ``fingerprints``     closed-syncmer fingerprints and their likeness
+* ``importance``       draws documents that resemble a target, by hashed word runs
+* ``licenses``         finds licence notices and evaluates licence expressions
+* ``lexical_search``   ranks documents for query items by shared terms
 
 ``arrow_batches``, ``word_hashes``, ``pretokens`` and ``components`` are shared helpers.
 """
