@@ -27,6 +27,7 @@ from stakelens.functions.time import (
     calendar_dates,
     epoch_of_python_date,
 )
+from stakelens.operators.dedup import latest_by
 from stakelens.operators.temporal import active_in_periods, epoch_calendar
 
 
@@ -185,3 +186,20 @@ def count_histogram(spark: SparkSession, rows: DataFrame, group: str, start: str
                                                             F.lit(cal.periods)) - 1)).alias("_k"))
     return spread.select(cal.date_of(F.col("_k")).alias(period), F.col("x").alias(value),
                          F.col("n").alias(entities))
+
+
+def state_ranges(changes: DataFrame, keys: Sequence[str], epoch: str, rank: Sequence[Column], cal: SnapshotCalendar) -> DataFrame:
+    """The state of each key by range of snapshots, from a log of changes.
+
+    A change holds from its epoch until the key's next one.  Of those before one
+    snapshot the latest counts, ties going to the larger ``rank``.  Returns the
+    columns of ``changes`` with the snapshot indexes ``first`` and ``last``
+    instead of the epoch; changes after the last snapshot and those that no
+    snapshot sees are gone, so a key has one row for each snapshot at most.
+    """
+    step = cal.epochs_per_step
+    begins = F.greatest(_ceil_div(F.col(epoch) - F.lit(cal.first_epoch), step), F.lit(0).cast("long"))
+    seen = changes.withColumn("first", begins).where(F.col("first") < cal.periods)
+    states = latest_by(seen, [*keys, "first"], [F.col(epoch), *rank])
+    following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
+    return states.withColumn("last", F.coalesce(following, F.lit(cal.periods)) - 1).drop(epoch)

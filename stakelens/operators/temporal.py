@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -106,6 +107,21 @@ def forward_fill_daily(df: DataFrame, date: str = "date") -> DataFrame:
     return spans.select(F.explode(days).alias(date), *others)
 
 
+def as_of(rows: DataFrame, series: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
+    """Add the latest ``value`` of ``series`` up to and including each row's ``at``; null if there is none.
+
+    ``series`` has one row per ``keys`` and ``at``.  Both sides are lined up
+    by ``at`` and the last value is carried along, so nothing is compared pair
+    by pair.  Intended for daily or rarer series: a key's rows are ordered in one task.
+    """
+    keys = list(keys)
+    lined = rows.withColumns({"_row": F.lit(True), value: F.lit(None).cast(series.schema[value].dataType)}).unionByName(
+        series.select(*keys, at, value), allowMissingColumns=True)
+    # A value of the same day comes before the rows that look for it.
+    before = Window.partitionBy(*keys).orderBy(at, F.col("_row").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return lined.withColumn(value, F.last(value, ignorenulls=True).over(before)).where("_row").drop("_row")
+
+
 def slice_period(df: DataFrame, value, column: str = "date") -> DataFrame:
     """Rows of one period (a pushed-down equality filter)."""
     return df.where(F.col(column) == F.lit(as_date(value)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.time import utc_date
 from stakelens.operators import profile as prof
-from stakelens.sources.tables import SCHEMAS, read_table
+from stakelens.sources.tables import read_table
 
 TAIL_ORDER = ("timestamp", "netuid", "uid", "block_number", "ingested_at")
 VIEW_COLUMNS = ("netuid", "uid", "block_number", "timestamp", "hotkey", "coldkey", "incentive", "ingested_at")
@@ -42,10 +42,14 @@ def sample_rows(spark: SparkSession, tables_dir: str, table: str = "metagraph_hi
     return out.select(*VIEW_COLUMNS) if table == "metagraph_history" else out
 
 
-def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows in each landed table."""
+#: Tables that the concentration run reads.
+COUNTED_TABLES = ("metagraph_history", "pool_history", "api_pages", "registry_records", "subnets")
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str, tables: Sequence[str] = COUNTED_TABLES) -> DataFrame:
+    """Rows in each of the named landed tables."""
     return prof.row_counts({name: read_table(spark, tables_dir, name).select(F.lit(1).alias("_one"))
-                            for name in SCHEMAS})
+                            for name in tables})
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str, threshold_seconds: int = 86_400) -> DataFrame:

@@ -51,9 +51,10 @@ def write_csv(df: DataFrame, path: str, *, date_columns: Sequence[str] = (), sin
 
     Date columns are written as midnight UTC timestamps
     (``YYYY-MM-DD 00:00:00+00:00``), the form the daily series has always
-    used.  ``single_file`` is for period-level series (one row per day).
+    used.  ``single_file`` is for period-level series (one row per day); its
+    rows are in order of the date columns.
     """
-    out = df
+    out = df.coalesce(1).sortWithinPartitions(*date_columns) if single_file and date_columns else df
     for c in date_columns:
         out = out.withColumn(c, F.concat(F.date_format(F.col(c), "yyyy-MM-dd"), F.lit(" 00:00:00+00:00")))
     if single_file:

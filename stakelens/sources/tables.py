@@ -7,9 +7,11 @@ pruning and predicate pushdown reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stakelens.functions.time import utc_date
+
 AXON = T.StructType([
     T.StructField("ip", T.StringType()),
     T.StructField("port", T.IntegerType()),
@@ -63,6 +65,13 @@ REGISTRY_RECORDS = T.StructType([
     T.StructField("record", T.StringType()),
 ])
 
+VALIDATOR_BALANCES = T.StructType([
+    T.StructField("validator_index", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+    T.StructField("withdrawal_credentials", T.StringType()),
+    T.StructField("effective_balance", T.StringType()),
+])
+
 SUBNETS = T.StructType([
     T.StructField("netuid", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -78,6 +87,7 @@ SCHEMAS = {
     "pool_history": POOL_HISTORY,
     "api_pages": API_PAGES,
     "registry_records": REGISTRY_RECORDS,
+    "validator_balances": VALIDATOR_BALANCES,
     "subnets": SUBNETS,
 }
 
@@ -123,6 +133,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a saved table whose columns may have other types, such as dates kept as text."""
+    """Read a saved table whose columns may have other types, such as dates kept as text or as timestamps.
+
+    A timestamp gives its UTC date, whatever the session's time zone.
+    """
     rows = spark.read.parquet(path)
-    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+    def typed(field: T.StructField) -> Column:
+        column = rows[field.name]
+        if isinstance(field.dataType, T.DateType) and isinstance(rows.schema[field.name].dataType, T.TimestampType):
+            column = utc_date(column)
+        return column.cast(field.dataType).alias(field.name)
+
+    return rows.select(*[typed(field) for field in schema])
