@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +20,11 @@ from stakelens.functions.numeric import BLOCKS_PER_DAY, daily_emission, decimal_
 from stakelens.functions.time import utc_date
 from stakelens.operators.concentration import GINI_EPSILON, concentration, herfindahl, positive
 from stakelens.operators.dedup import duplicate_keys, join_on_keys, latest_by
+from stakelens.operators.segments import level_cuts
 from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans.miners import PanelParams
-from stakelens.session import checkpointed
+from stakelens.session import checkpointed, ship_package
+from stakelens.sources.sinks import write_parquet
 from stakelens.sources.tables import METAGRAPH_HISTORY, MINER_PANEL, PANEL_COLUMNS, read_table
 
 FALLBACK_PRICE = 1.0
@@ -178,13 +181,14 @@ def miner_snapshots_from_history(spark: SparkSession, tables_dir: str, params: P
     """The weekly priced miner panel built from the typed histories.
 
     With ``output``, the panel is written there (overwriting) and the written
-    table is returned.
+    table is returned.  An empty panel is not written and leaves ``output`` as it is.
     """
     panel = build_panel_from_history(read_metagraph(spark, tables_dir), read_pool(spark, tables_dir),
                                      params or PanelParams())
     if output is None:
         return panel
-    panel.write.mode("overwrite").parquet(output)
+    if not write_parquet(panel, output, skip_empty=True):
+        return panel.limit(0)
     return spark.read.schema(MINER_PANEL).parquet(output)
 
 
@@ -213,8 +217,6 @@ def metagraph_clean(spark: SparkSession, tables_dir: str, output: str | None = N
     clean, quarantined = clean_metagraph(read_metagraph(spark, tables_dir))
     if output is None:
         return clean
-    from stakelens.sources.sinks import write_parquet
-
     base = output.rstrip("/")
     write_parquet(quarantined, f"{base}/metagraph_quarantine")
     write_parquet(clean, f"{base}/metagraph_clean")
@@ -264,8 +266,9 @@ def slot_hotkey_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- concentration
 
-def _daily_panel_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checkpointed(daily_miner_panel(spark, tables_dir))
+def daily_incentives(mh: DataFrame) -> DataFrame:
+    """Incentive of every miner that the daily panel keeps: ``date, netuid, incentive``; prices play no part."""
+    return complete_winners(slot_day_winners(mh.select(*PANEL_INPUTS))).select(F.col("day").alias("date"), "netuid", "incentive")
 
 
 def subnet_concentration(panel: DataFrame) -> DataFrame:
@@ -277,7 +280,7 @@ def subnet_concentration(panel: DataFrame) -> DataFrame:
 
 def subnet_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and subnet: Gini and 33% Nakamoto of incentive shares, paying miners."""
-    return subnet_concentration(_daily_panel_checkpointed(spark, tables_dir))
+    return subnet_concentration(checkpointed(daily_incentives(read_metagraph(spark, tables_dir))))
 
 
 def herfindahl_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,9 +318,36 @@ def event_comparison(spark: SparkSession, tables_dir: str, event: dt.date = EVEN
     return compare_around(subnet_concentration_daily(spark, tables_dir), event)
 
 
+def find_levels(concentration_rows: DataFrame) -> DataFrame:
+    """Cut each subnet's Gini series into stretches of one level; see ``level_cuts``.
+
+    A series has one value a day, so it fits one task whatever the network's size.
+    """
+    ship_package(concentration_rows.sparkSession)
+
+    def stretches(series):
+        series = series.sort_values("date")
+        values = series["gini"].round(9).to_numpy()
+        begin = level_cuts(values)
+        end = [*begin[1:], len(values)]
+        means = pd.Series([values[low:high].mean() for low, high in zip(begin, end)])
+        return pd.DataFrame({"netuid": series["netuid"].iloc[0], "segment": range(1, len(begin) + 1), "first_date": series["date"].iloc[begin].to_numpy(),
+                             "last_date": series["date"].iloc[[high - 1 for high in end]].to_numpy(),
+                             "days": [high - low for low, high in zip(begin, end)], "mean_gini": means, "change": means.diff()})
+
+    found = concentration_rows.select("netuid", "date", "gini").groupBy("netuid").applyInPandas(
+        stretches, "netuid long, segment int, first_date date, last_date date, days long, mean_gini double, change double")
+    return found.withColumn("change", F.nanvl("change", F.lit(None).cast("double")))
+
+
+def concentration_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a subnet's incentive concentration moved to a new level."""
+    return find_levels(subnet_concentration_daily(spark, tables_dir))
+
+
 def stake_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, subnets pooled: Gini and 33% Nakamoto of priced stake, holders, total."""
-    panel = _daily_panel_checkpointed(spark, tables_dir).where(positive("stake_tao_value"))
+    panel = checkpointed(daily_miner_panel(spark, tables_dir).select("date", "stake_tao_value")).where(positive("stake_tao_value"))
     c = concentration(panel, ["date"], "stake_tao_value", epsilon=GINI_EPSILON,
                       nakamoto={"nakamoto_33": NAKAMOTO_33})
     return c.select("date", "gini", "nakamoto_33", F.col("n").alias("holders"),
@@ -326,7 +356,7 @@ def stake_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def owner_incentive_gini(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily Gini of incentive shares after rolling slots up to their owner wallet."""
-    latest = checkpointed(latest_miner_per_day(spark, tables_dir))
+    latest = checkpointed(latest_miner_per_day(spark, tables_dir).select("day", "coldkey", "incentive"))
     paying = latest.where(positive("incentive") & F.col("coldkey").isNotNull())
     owners = paying.groupBy("day", "coldkey").agg(F.sum("incentive").alias("owner_incentive"))
     c = concentration(owners, ["day"], "owner_incentive", epsilon=GINI_EPSILON, as_shares=True)

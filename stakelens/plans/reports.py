@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakelens.operators.concentration import GINI_EPSILON, concentration, positive
 from stakelens.plans import panel_metrics, validators
 from stakelens.plans.miners import PanelParams
+from stakelens.sources.sinks import write_parquet
+from stakelens.sources.tables import ENTITY_HISTORY, MINER_PANEL, read_saved
 
 
 def _series(name: str, df: DataFrame, *cols: Column) -> DataFrame:
@@ -71,3 +74,19 @@ def cross_network_concentration(spark: SparkSession, tables_dir: str,
         "date", F.col("gini").alias("miner_gini"), "miner_count")
     return v.join(m, "date", "full_outer").select(
         "date", "validator_gini", "validator_entities", "validator_nakamoto_33", "miner_gini", "miner_count")
+
+
+def saved_table_measures(spark: SparkSession, panel_table: str, history_table: str, normalized_output: str) -> DataFrame:
+    """Concentration of miners and validators from tables saved earlier, without their raw data.
+
+    The panel's ``date`` and the history's ``week`` may be dates, text or
+    timestamps.  The panel's normalized emission is written to
+    ``normalized_output`` (overwriting).
+    """
+    panel = read_saved(spark, panel_table, MINER_PANEL)
+    write_parquet(panel_metrics.normalize_emission(panel), normalized_output)
+    nakamoto = {"nakamoto_33": validators.NAKAMOTO_33}
+    miners = concentration(panel.where(positive("incentive")), ["date"], "incentive", epsilon=GINI_EPSILON, nakamoto=nakamoto, as_shares=True)
+    weeks = validators.concentration_of_history(read_saved(spark, history_table, ENTITY_HISTORY))
+    return (_series("miners", miners, F.col("date"), F.col("gini"), F.col("n").alias("participants"), F.col("nakamoto_33"))
+            .union(_series("validators", weeks, F.col("date"), F.col("gini"), F.col("entity_count"), F.col("nakamoto_33"))))
