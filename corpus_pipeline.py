@@ -7,7 +7,7 @@ returns their tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm import byte_bpe, decontamination, near_duplicates, quality, repeated_passages
@@ -15,19 +15,31 @@ from stakelens.llm.arrow_batches import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  Null texts are judged as empty ones."""
     labels = read_table(spark, sf_dir, "labels", "doc_id", "quality")
     return quality.good_rows(docs, quality.train(docs, labels, ~quality.held_out("key")))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """All columns but ``text`` as one, so that no name of theirs matters to a stage."""
+    return docs.select(F.struct(*[F.col(name) for name in docs.columns if name != "text"]).alias("row"), "text")
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them with new contents."""
+    old = {name: F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in docs.columns}
+    return rows.select(*[new.get(name, column).cast(docs.schema[name].dataType).alias(name) for name, column in old.items()])
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates.
+    """Keep one row of every group of near duplicates, whatever the keys.
 
-    Documents without a key stay, and so do all rows of a key if one of them is first in its group.
+    Rows are numbered first, so repeated keys and rows without one make no
+    difference.  Texts without words are like no other and stay.
     """
-    groups = near_duplicates.group_similar(docs)
-    later = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(_packed(docs).withColumn("place", F.monotonically_increasing_id()))
+    later = near_duplicates.group_similar(rows, key="place").where("not kept").select("place")
+    return _unpacked(rows.join(later, "place", "left_anti"), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +51,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return found.select(*[new.get(name, F.col(f"carried.row.`{name}`")).alias(name) for name in docs.columns])
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold too much of the benchmark, found again by the digests of their texts."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
-    bad = found.where(decontamination.is_contaminated()).select(F.sha2("text", 256).alias("digest")).distinct()
-    return docs.join(bad, F.sha2(docs["text"], 256) == bad["digest"], "left_anti")
+def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold too much of the benchmark, and cut its passages out of all others."""
+    found = decontamination.remove_items(_packed(docs), read_table(spark, sf_dir, "benchmark", "item_id", "text"), key="row")
+    length = F.when(F.col("n_hit") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    return _unpacked(found.where(~decontamination.is_contaminated()), docs, n_chars=length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +67,7 @@ STAGES = [
     ("quality classifier", keep_good),
     ("near duplicates", keep_one_of_each_group),
     ("repeated passages", remove_repeated_passages),
-    ("benchmark decontamination", drop_contaminated),
+    ("benchmark decontamination", remove_benchmark),
     ("byte-level BPE", encode),
 ]
 

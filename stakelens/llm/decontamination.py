@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stakelens.llm.arrow_batches import map_texts, read_table, stored, texts_of
 from stakelens.llm.word_hashes import ALPHANUMERIC, find_words
@@ -143,10 +145,9 @@ def find_items(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
     and empty texts have no words; items without words fit nothing; repeated
     rows stay.
     """
-    kind = documents.schema[key].dataType.simpleString()
     found = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumns(
         {"n_words": F.lit(0).cast("long"), "spans": F.expr("cast(array() as array<array<int>>)"), "items": F.expr("cast(array() as array<string>)")})
-    schema = f"key {kind}, text string, n_words long, spans array<array<int>>, items array<string>"
+    schema = StructType([StructField("key", documents.schema[key].dataType), *found.schema.fields[1:]])
     context = documents.sparkSession.sparkContext
     blocks = item_blocks(items, item_key, item_text)
     block = next(blocks, [])
@@ -169,7 +170,7 @@ def _matcher(automaton):
         for i in range(batch.num_rows) if automaton.value else ():
             windows = list(automaton.value.match(hashes[first[i]:first[i + 1]]))
             if windows:
-                items[i] = sorted({item for _, _, item in windows} | set(items[i]))
+                items[i] = sorted({item for _, _, item in windows} | set(items[i]), key=lambda item: (item is None, item))
                 merged = []
                 for start, end in sorted({(start, end) for start, end, _ in windows} | set(map(tuple, spans[i]))):
                     if merged and start <= merged[-1][1]:
@@ -190,7 +191,7 @@ def is_contaminated() -> F.Column:
 def remove_items(documents: DataFrame, items: DataFrame, longest_span: int = WINDOW, **columns: str) -> DataFrame:
     """``find_items``, with ``text`` freed of the hit spans of at least ``longest_span`` words.
 
-    Texts without such spans stay as they are, to the byte.
+    Texts without such spans stay as they are, to the byte; null stays null.
     """
     key, text = columns.get("key", "doc_id"), columns.get("text", "text")
     found = find_items(documents, items, **columns).withColumnsRenamed({key: "key", text: "text"})
@@ -206,7 +207,7 @@ def remove_items(documents: DataFrame, items: DataFrame, longest_span: int = WIN
                     parts.append(raw[i][start:words.start[words.first[i] + low] - words.begin[i]])
                     start = words.end[words.first[i] + high - 1] - words.begin[i]
             out.append(b"".join([*parts, raw[i][start:]]))
-        texts = pa.array(out, pa.binary()).cast(pa.string())
+        texts = pc.if_else(batch.column(batch.schema.get_field_index("text")).is_null(), None, pa.array(out, pa.binary()).cast(pa.string()))
         return {name: texts if name == "text" else batch.column(i) for i, name in enumerate(batch.schema.names)}
 
     return map_texts(found, work, found.schema).withColumnsRenamed({"key": key, "text": text})

@@ -53,11 +53,15 @@ def record_bytes(key: str, url: str | None, payload: bytes, refers_to: str | Non
 
 
 def _fields(lines: bytes) -> dict[str, str]:
-    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines.decode().split("\r\n"))}
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines.decode(errors="replace").split("\r\n"))}
 
 
 def parse_record(data: bytes) -> dict:
-    """The parts of one record; raises ValueError where a header, a length or a digest is wrong."""
+    """The parts of one record; raises ValueError where a header, a length or a digest is wrong.
+
+    The payload of an HTTP response is its body, that of any other record its
+    whole block.  Lengths and SHA-1 digests are checked where the record has them.
+    """
     header, gap, rest = data.partition(b"\r\n\r\n")
     version, _, lines = header.partition(b"\r\n")
     if not gap or not version.startswith(b"WARC/1."):
@@ -66,15 +70,25 @@ def parse_record(data: bytes) -> dict:
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"{fields['warc-record-id']}: {len(rest) - 4} bytes, but its header says {size}")
-    http, gap, payload = rest[:size].partition(b"\r\n\r\n")
-    full = int(_fields(http.partition(b"\r\n")[2])["content-length"])
-    kind, digest = fields["warc-type"], fields["warc-payload-digest"].removeprefix("sha1:")
-    if kind == "response" and (len(payload) != full or digest_of(payload) != digest):
+    kind, payload, full = fields["warc-type"], rest[:size], size
+    if kind in ("response", "revisit") and fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        full = int(_fields(http.partition(b"\r\n")[2]).get("content-length", len(payload)))
+    known, digest = fields.get("warc-payload-digest", ""), digest_of(payload)
+    if kind == "revisit":
+        payload, digest = None, known.removeprefix("sha1:") or None
+    elif kind == "response" and "warc-truncated" not in fields and (len(payload) != full or known.startswith("sha1:") and known[5:] != digest):
         raise ValueError(f"{fields['warc-record-id']}: the payload doesn't fit its length or digest")
     name = lambda field: fields[field].removeprefix("<urn:record:").removesuffix(">") if field in fields else None
     return {"record_id": name("warc-record-id"), "target_uri": fields.get("warc-target-uri"), "record_type": kind,
-            "refers_to": name("warc-refers-to"), "payload": payload if kind == "response" else None,
-            "payload_bytes": full, "payload_digest": digest}
+            "refers_to": name("warc-refers-to"), "payload": payload, "payload_bytes": full, "payload_digest": digest}
+
+
+def load_dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """A dictionary as archives carry it: trained or plain text, itself compressed or not."""
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+    return zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_AUTO)
 
 
 def read_records(stream) -> Iterator[dict]:
@@ -82,7 +96,7 @@ def read_records(stream) -> Iterator[dict]:
     magic, size = struct.unpack("<II", stream.read(8))
     if magic != DICTIONARY_FRAME:
         raise ValueError("the archive doesn't begin with a dictionary")
-    decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(stream.read(size), zstandard.DICT_TYPE_RAWCONTENT))
+    decoder = zstandard.ZstdDecompressor(dict_data=load_dictionary(stream.read(size)))
     waiting = stream.read(READ_BYTES)
     while waiting:
         frame, parts = decoder.decompressobj(), []
@@ -183,22 +197,23 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Add ``refers_to``: the largest page_id with the same payload, for all other pages that have it.
 
     Payloads of fewer than ``least_bytes`` bytes are never revisits.  A repeated
-    row of the largest page_id is a response of its own.
+    row of the largest page_id is a response of its own.  A null page_id counts
+    as smallest.
     """
     known = pages.withColumn("digest", F.sha2("payload", 256))
     last = (known.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
             .agg(F.max("page_id").alias("last_id"), F.count("*").alias("copies")).where("copies > 1"))
     return known.join(last.select("digest", "last_id"), "digest", "left").withColumn(
-        "refers_to", F.when(F.col("last_id") != F.col("page_id"), F.col("last_id"))).drop("digest", "last_id")
+        "refers_to", F.when(~F.col("last_id").eqNullSafe(F.col("page_id")), F.col("last_id"))).drop("digest", "last_id")
 
 
 def archive_table(pages: DataFrame, folder: str) -> DataFrame:
     """Write all pages to archives in ``folder``, read them back, and list every record."""
     rows = mark_revisits(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")))
     archives = write_archives(rows.select(
-        F.col("page_id").cast("string").alias("record_id"), "url", "payload", F.col("refers_to").cast("string")), folder)
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("record_id"), "url", "payload", F.col("refers_to").cast("string")), folder)
     return read_archives(archives).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.nullif("record_id", F.lit("")).cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long"))
 
 

@@ -67,6 +67,10 @@ def test_benchmark_windows(spark, documents, texts, no_documents):
     assert {row.doc_id: (row.n_words, row.n_hit, row["items"]) for row in rows} == want
     freed = {row.doc_id: row.text for row in decontamination.remove_items(documents, table).collect()}
     assert " ".join(words[40:53]) not in lower(freed[5]) and freed[16] == texts[16]
+    assert freed[0] is None
+    unnamed = table.union(spark.createDataFrame([(None, texts[5]), (None, "one")], table.schema))
+    rows = {row.doc_id: row["items"] for row in decontamination.find_items(documents, unnamed).collect()}
+    assert rows[5] == ["1", "10", None] and rows[3] == ["2", None]
     assert {row.n_hit for row in decontamination.find_items(documents, table.limit(0)).collect()} == {0}
     assert decontamination.find_items(no_documents, table).collect() == []
 

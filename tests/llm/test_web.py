@@ -6,6 +6,7 @@ import io
 import struct
 
 import pytest
+import zstandard
 
 from stakelens.llm import url_filters, warc
 
@@ -29,13 +30,13 @@ def test_url_rules(spark):
 
 
 def test_archives(spark, tmp_path):
-    pages = [(1, "http://a/ä b", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "u", None), (4, "u", ""), (5, "u\r\nWARC-Type: x", "ü" * 300_000), (5, "v", "other")]
+    pages = [(1, "http://a/ä b", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "u", None), (4, "u", ""), (5, "u\r\nWARC-Type: x", "ü" * 300_000), (5, "v", "other"), (None, "w", "<p>one</p>"), (None, "w", "alone")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     rows = warc.archive_table(table, str(tmp_path / "archives")).collect()
     digest = lambda text: base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
-    twins = {1: 2, 3: 4}
-    assert sorted(map(tuple, rows), key=str) == sorted([(i, len((html or "").encode()), digest(html), "revisit" if i in twins else "response",
-                                                       twins.get(i)) for i, _, html in pages], key=str)
+    twins = {(1, "<p>one</p>"): 2, (None, "<p>one</p>"): 2, (3, None): 4}
+    assert sorted(map(tuple, rows), key=str) == sorted([(i, len((html or "").encode()), digest(html), "revisit" if (i, html) in twins else "response",
+                                                       twins.get((i, html))) for i, _, html in pages], key=str)
     assert warc.archive_table(table.limit(0), str(tmp_path / "none")).collect() == []
 
 
@@ -51,3 +52,21 @@ def test_damaged_archives_are_refused(tmp_path):
         list(warc.read_records(io.BytesIO(struct.pack("<II", 1, 0) + data[8:])))
     with pytest.raises(ValueError, match="bytes, but"):
         warc.parse_record(warc.record_bytes("1", "u", b"payload", None).replace(b"payload", b"pay"))
+
+
+def test_archives_of_other_writers():
+    """Made-up records with a trained dictionary, plain and compressed, and with headers that writers may leave out."""
+    body = b"<p>" + b"river stone " * 40
+    block = b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\n" + body
+    record = lambda kind, content, extra=b"": (b"WARC/1.0\r\nWARC-Type: " + kind + b"\r\nWARC-Record-ID: <urn:uuid:1>\r\n" + extra +
+                                              b"Content-Length: %d\r\n\r\n" % len(content) + content + b"\r\n\r\n")
+    records = [record(b"warcinfo", b"software: x"), record(b"response", block, b"Content-Type: application/http; msgtype=response\r\n"),
+               record(b"resource", body, b"Content-Type: text/html\r\n"), record(b"request", b"GET / HTTP/1.1\r\n\r\n", b"Content-Type: application/http\r\n")]
+    samples = [record(b"response", bytes([65 + i % 26]) * 50 + body[i % 90:]) for i in range(300)]
+    trained = zstandard.train_dictionary(2048, samples)
+    encoder = zstandard.ZstdCompressor(dict_data=trained)
+    for carried in (trained.as_bytes(), zstandard.compress(trained.as_bytes())):
+        archive = struct.pack("<II", warc.DICTIONARY_FRAME, len(carried)) + carried + b"".join(map(encoder.compress, records))
+        found = list(warc.read_records(io.BytesIO(archive)))
+        assert [(row["record_type"], row["payload"]) for row in found] == [
+            ("warcinfo", b"software: x"), ("response", body), ("resource", body), ("request", b"GET / HTTP/1.1\r\n\r\n")]
