@@ -22,13 +22,38 @@ def test_url_rules(spark):
         (7, None, "", "", None, "allow", None), (8, "no address", "", "", None, "allow", None), (9, "", "", "", None, "allow", None),
         (9, "", "", "", None, "allow", None), (None, "x://h.org#f", "h.org", "", None, "allow", None)]
     urls = spark.createDataFrame([(*case[:2], "x", "y") for case in cases], "page_id long, url string, host string, rank string")
-    judge = lambda rows: url_filters.judge_urls(rows, url_filters.SITE_RULES, url_filters.HOST_WORD_RULES)
+    judge = lambda rows: url_filters.judge_urls(rows, url_filters.default_rules(spark))
     rows = judge(urls).collect()
     key = lambda row: str(row)
     assert sorted(map(tuple, rows), key=key) == sorted([(case[0], *case[2:]) for case in cases], key=key)
     assert judge(urls.limit(0)).collect() == []
 
 
+def test_a_large_table_of_rules(spark, monkeypatch):
+    """Made-up hosts, judged by 100,000 rules of which the longest that fits decides, whether the rules are broadcast or not."""
+    sites = spark.range(100_000).selectExpr(
+        "concat('host', id div 2, '.example', id % 3, '.org', if(id % 2 = 0, '', concat('/a', id % 5))) as site", "if(id % 4 < 2, 'block', 'allow') as verdict")
+    rules = [(row.site, row.verdict) for row in sites.collect()]
+    by_host = {}
+    for site, verdict in rules:
+        by_host.setdefault(site.partition("/")[0], []).append((site, verdict))
+    urls = [(i, f"http://www.host{i * 37 % 60_000}.example{i % 3}.org/a{i % 5}b/x") for i in range(3000)]
+    want = {}
+    for i, url in urls:
+        host, slash, path = url[11:].partition("/")
+        fit = [(len(site), site, verdict) for site, verdict in by_host.get(host, []) if (slash + path).startswith(site[len(host):])]
+        want[i] = max(fit)[1:] if fit else (None, "allow")
+    table = spark.createDataFrame(urls, "page_id long, url string")
+    for most in (url_filters.BROADCAST_RULES, 10):
+        monkeypatch.setattr(url_filters, "BROADCAST_RULES", most)
+        found = url_filters.judge_urls(table, url_filters.site_rules(sites)).collect()
+        assert {row.page_id: (row["rule"], row.verdict) for row in found} == want
+    assert len({rule for rule, _ in want.values()}) > 500
+    odd = spark.createDataFrame([("a.b", "block"), (r"x\Ey.org/q\E.", "block"), ("\u00e9/", "block")], "site string, verdict string")
+    pages = spark.createDataFrame([(1, "u://a.b"), (2, "u://axb"), (3, "u://a.bc/"), (4, r"u://x\ey.org/q\E.z"), (5, "u://z.a.b/c")], "page_id long, url string")
+    assert {row.page_id for row in url_filters.judge_urls(pages, url_filters.site_rules(odd)).where("verdict = 'block'").collect()} == {1, 5}
+
+
 def test_archives(spark, tmp_path):
     pages = [(1, "http://a/ä b", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "u", None), (4, "u", ""), (5, "u\r\nWARC-Type: x", "ü" * 300_000), (5, "v", "other"), (None, "w", "<p>one</p>"), (None, "w", "alone")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
