@@ -26,11 +26,13 @@ from stakelens.llm.word_hashes import UNSPACED, distinct_per_text, find_words, m
 SHINGLE, SIMILARITY = 5, 80
 #: Minwise tokens in a signature.
 TOKENS = 128
-#: Trees, their depth, and the chance of a second branch at each node. A pair at the similarity threshold survives
+#: Trees, their least depth, and the chance of a second branch at each node. A pair at the similarity threshold survives
 #: one tree with a chance of about 0.64. As all trees share one signature, 14 of them lose about 5 in a million.
 TREES, DEPTH, SECOND = 14, 3, 0.25
-#: Documents in a block; larger nodes are compared block by block.
-NODE = 400
+#: Documents in a block.  Larger nodes branch on, by up to so many levels, and are compared block by block if they are
+#: still larger then.  At the last level a pair at the threshold is still together in a tree with a chance of about 0.45,
+#: and 14 trees lose about 1 in 4000.
+NODE, FURTHER = 400, 4
 #: Shingles in a block of full sets, and how many a document counts for at least.
 BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 18, 600
 #: Estimates from which a pair is taken as sure, and below which it is out (3.4 and 5.7 standard errors from the threshold).
@@ -122,8 +124,23 @@ def node_links(tokens: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def _children(ids: pa.Array, tokens: np.ndarray, rows: np.ndarray, paths: np.ndarray, levels: int) -> pa.RecordBatch:
+    """``node`` and ``id`` of documents after some more levels."""
+    rows, paths = branch(tokens, rows, paths, levels)
+    order = np.lexsort((rows, paths))
+    rows, paths = rows[order], paths[order]
+    new = np.ones(len(rows), bool)  # two branches may choose the same token
+    new[1:] = (rows[1:] != rows[:-1]) | (paths[1:] != paths[:-1])
+    return pa.RecordBatch.from_pydict({"node": pa.array(paths[new].view(np.int64)), "id": ids.take(pa.array(rows[new]))})
+
+
 def plant_trees(sketches: DataFrame) -> DataFrame:
-    """Nodes of two documents at least: ``node``, ``id`` and ``size``, from ``id`` and ``tokens`` of documents that all differ."""
+    """Nodes of two documents at least: ``node``, ``id`` and ``size``, from ``id`` and ``tokens`` of documents that all differ.
+
+    Nodes above ``NODE`` branch on, so that unlike documents part and the pairs
+    in nodes grow with the corpus, not with its square.  Nodes of documents that
+    are all alike hardly get smaller and stay large.
+    """
     ship_package(sketches.sparkSession)
 
     def plant(batches):
@@ -131,15 +148,26 @@ def plant_trees(sketches: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in slices(batch, "tokens"):
                 count = piece.num_rows
-                rows, paths = branch(_tokens(piece.column(1)), np.tile(np.arange(count), TREES), np.repeat(roots, count), DEPTH)
-                order = np.lexsort((rows, paths))
-                rows, paths = rows[order], paths[order]
-                new = np.ones(len(rows), bool)  # two branches may choose the same token
-                new[1:] = (rows[1:] != rows[:-1]) | (paths[1:] != paths[:-1])
-                yield pa.RecordBatch.from_pydict({"node": pa.array(paths[new].view(np.int64)), "id": piece.column(0).take(pa.array(rows[new]))})
+                yield _children(piece.column(0), _tokens(piece.column(1)), np.tile(np.arange(count), TREES), np.repeat(roots, count), DEPTH)
 
-    nodes = stored(sketches.select("id", "tokens").mapInArrow(plant, "node long, id long"))
-    return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+    def branch_on(batches):
+        for batch in batches:
+            for piece in slices(batch, "tokens"):
+                paths = piece.column(2).to_numpy().view(np.uint64)
+                yield _children(piece.column(0), _tokens(piece.column(1)), np.arange(piece.num_rows), paths, 1)
+
+    known, grown = sketches.select("id", "tokens"), None
+    nodes = known.mapInArrow(plant, "node long, id long")
+    for level in range(FURTHER + 1):
+        nodes = stored(nodes)
+        nodes = nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+        crowded = nodes.where(F.col("size") > NODE)
+        last = level == FURTHER or crowded.isEmpty()
+        ready = nodes if last else nodes.where(F.col("size") <= NODE)
+        grown = grown.union(ready) if grown else ready
+        if last:
+            return grown
+        nodes = crowded.join(known, "id").select("id", "tokens", "node").mapInArrow(branch_on, "node long, id long")
 
 
 def likely_links(nodes: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -192,7 +220,7 @@ def remaining_links(nodes: DataFrame, members: DataFrame, groups: DataFrame, sim
     not with each other.  Both sides are dealt into blocks, and every pair of
     blocks is compared by itself, so that no task grows with a node.
     """
-    load = F.greatest(F.length("members") / 4, F.lit(LEAST_SHINGLES)).alias("load")
+    load = F.greatest(F.length("members") / 8, F.lit(LEAST_SHINGLES)).alias("load")
     known = (members.select("id", load).join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("id", "load", F.coalesce("component", "id").alias("component")))
     placed = stored(nodes.select("node", "id").join(known, "id"))
@@ -217,7 +245,7 @@ def remaining_links(nodes: DataFrame, members: DataFrame, groups: DataFrame, sim
         for batch in _whole_nodes(batches, "members"):
             links = []
             for _, rows in batch:
-                sets = [np.frombuffer(row[5], np.uint32) for row in rows]
+                sets = [np.frombuffer(row[5], np.uint64) for row in rows]
                 found = block_links(sets, [row[3] for row in rows], np.array([row[4] for row in rows]), similarity)
                 links += [(rows[one][2], rows[other][2]) for one, other in found]
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
@@ -241,12 +269,11 @@ def _whole_nodes(batches, content: str = "tokens"):
 
 
 def full_sets(wanted: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """The shingle sets of the texts whose ``id`` is wanted, as 32-bit hashes in ``members``."""
+    """The shingle sets of the texts whose ``id`` is wanted, as 64-bit hashes in ``members``."""
     def sets(batch):
         hashes, owner = shingle_sets(texts_of(batch), size)
-        short, owner = distinct_per_text((hashes >> np.uint64(32)).astype(np.uint32), owner)
         cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).tolist()
-        return {"id": batch.column(0), "members": pa.array([short[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
+        return {"id": batch.column(0), "members": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())}
 
     # Both sides grow with the corpus, so they are shuffled at any size.
     return map_texts(texts.join(wanted.hint("merge"), "id", "left_semi"), sets, "id long, members binary").where("length(members) > 0")
@@ -260,7 +287,7 @@ def confirmed(links: DataFrame, members: DataFrame, similarity: int) -> DataFram
     def similar(batch):
         keep = []
         for one, other in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            one, other = np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)
+            one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
             common = len(np.intersect1d(one, other, assume_unique=True))
             keep.append(100 * common >= similarity * (len(one) + len(other) - common))
         mask = pa.array(keep, pa.bool_())

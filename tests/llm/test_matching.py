@@ -115,6 +115,25 @@ def edited(seed, changes):
     return words
 
 
+def test_large_nodes_branch_on(spark, monkeypatch):
+    """Half of all tokens are common to all documents, which keeps them together near the root; pairs share more."""
+    rng = np.random.default_rng(6)
+    tokens = rng.integers(0, 65536, (2000, near_duplicates.TOKENS), dtype=np.uint16)
+    tokens[:, ::2] = 7
+    tokens[1::2, :115] = tokens[::2, :115]
+    sketches = spark.createDataFrame([(i, row.tobytes()) for i, row in enumerate(tokens)], "id long, tokens binary")
+    monkeypatch.setattr(near_duplicates, "NODE", 20)
+    sizes, met = {}, {}
+    for further in (0, 6):
+        monkeypatch.setattr(near_duplicates, "FURTHER", further)
+        nodes = {}
+        for row in near_duplicates.plant_trees(sketches).collect():
+            nodes.setdefault(row.node, set()).add(row.id)
+        sizes[further] = sum(len(node) * (len(node) - 1) // 2 for node in nodes.values())
+        met[further] = len({i for node in nodes.values() for i in node if i % 2 == 0 and i + 1 in node})
+    assert sizes[6] < sizes[0] / 5 and met[6] > 995, (sizes, met)
+
+
 def test_copies_in_a_large_node_all_meet_their_original(spark, monkeypatch):
     """Copies are 0.85 like the original, but only about 0.73 like each other."""
     monkeypatch.setattr(near_duplicates, "NODE", 5)
