@@ -31,6 +31,8 @@ def run_all(spark: SparkSession, tables_dir: str, output_dir: str, *, panel: Pan
             check_budget: bool = True) -> list[tuple[str, bool, int]]:
     """Run both flows; return ``(output, written, row_count)`` per output.
 
+    Dropped miner items are kept in ``miner_rejects`` beside the outputs.
+
     Fails when a registry element has a null or non-numeric epoch, and, with
     ``check_budget``, when a date's normalized emission misses the budget.
     """
@@ -38,7 +40,8 @@ def run_all(spark: SparkSession, tables_dir: str, output_dir: str, *, panel: Pan
     out = output_dir.rstrip("/")
     report: list[tuple[str, bool, int]] = []
 
-    snapshots, _ = build_miner_panel(read_pages(spark, tables_dir), panel)
+    snapshots, rejects = build_miner_panel(read_pages(spark, tables_dir), panel)
+    write_parquet(rejects, f"{out}/miner_rejects")
     wrote = write_parquet(snapshots, f"{out}/miner_snapshots", skip_empty=True)
     if wrote:
         stored = read_parquet(spark, f"{out}/miner_snapshots", MINER_PANEL)

@@ -31,6 +31,18 @@ def is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
     return any(f.getPath().getName().startswith(f"{column}=") for f in files)
 
 
+def newest_finished(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest number of the finished tables ``<path>/<number>``, below ``before`` if given; null if there is none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    numbers = sorted((int(name) for name in names if name.isdigit() and (before is None or int(name) < before)), reverse=True)
+    return next((n for n in numbers if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))), None)
+
+
 def write_parquet(df: DataFrame, path: str, *, skip_empty: bool = False, mode: str = "overwrite",
                   partition_by: Sequence[str] = (), compression: str = "snappy") -> bool:
     """Write ``df`` as Parquet; with ``skip_empty`` nothing is written for no rows.

@@ -13,6 +13,7 @@ from stakelens.plans.miners import PanelParams, build_miner_panel, read_pages, s
 from compare import normalized
 from stakelens.sources.tables import POOL_HISTORY, read_table
 from stakelens.streaming import jobs
+from stakelens.streaming.upsert import read_state, replace_partitions
 
 
 def test_resume_fills_missing_dates_only(spark, small_dir, tmp_path):
@@ -94,3 +95,35 @@ def test_very_late_rows_count(spark, tmp_path):
         jobs.stream_last_price(spark, landing, table, str(tmp_path / "checkpoint")).awaitTermination()
     got = {(r.day, r.price, r.observations) for r in spark.read.parquet(table).collect()}
     assert got == {(dt.date(2025, 3, 1), 0.9, 2), (dt.date(2025, 4, 30), 0.7, 1)}
+
+
+def test_a_stop_while_waiting_slices_are_written_loses_none(spark, tmp_path):
+    state, day = str(tmp_path), dt.date(2025, 2, 13)
+    waiting = lambda *netuids: spark.createDataFrame([(day, netuid) for netuid in netuids], jobs.PENDING)
+    assert jobs.waiting_slices(spark, state).collect() == []
+    waiting(1, 2).write.parquet(f"{state}/pending_slices/9")
+    waiting(3).write.parquet(f"{state}/pending_slices/10")
+    os.remove(f"{state}/pending_slices/10/_SUCCESS")  # batch 10 stopped before it was done
+    found = lambda before=None: sorted(row.netuid for row in jobs.waiting_slices(spark, state, before).collect())
+    assert found() == found(10) == [1, 2] and found(9) == []
+
+
+def test_an_emptied_day_leaves_the_others_alone(spark, tmp_path):
+    schema = "day date, netuid long, price double, observations long"
+    one, two, table = dt.date(2025, 2, 13), dt.date(2025, 2, 14), str(tmp_path / "table")
+    spark.createDataFrame([(one, 1, 1.0, 1), (two, 1, 2.0, 1), (None, 1, 3.0, 1)], schema).write.partitionBy("day").parquet(table)
+    before = sorted(os.listdir(f"{table}/day={two}"))
+    touched = spark.createDataFrame([(one, 1), (None, 1)], "day date, netuid long")
+    replace_partitions(spark, spark.createDataFrame([], schema), touched, table, "day", ["day", "netuid"], jobs.PRICE_STATE)
+    assert [(row.day, row.price) for row in read_state(spark, table, jobs.PRICE_STATE).collect()] == [(two, 2.0)]
+    assert sorted(os.listdir(f"{table}/day={two}")) == before
+
+
+def test_a_replayed_price_batch_counts_once(spark, tmp_path):
+    """Made-up pool rows."""
+    table, t = str(tmp_path / "prices"), dt.datetime(2025, 3, 1, 12)
+    batches = [spark.createDataFrame([(64, i, t + dt.timedelta(hours=hour), str(price), "1", "1", t) for i, (hour, price) in enumerate(points)], POOL_HISTORY)
+               for points in ([(1, 0.5), (3, 0.7)], [(2, 0.9)])]
+    for number in (0, 0, 1, 1, 1):
+        jobs.merge_prices(spark, batches[number], number, table)
+    assert [(row.price, row.observations, row.observations_before) for row in spark.read.parquet(table).collect()] == [(0.7, 3, 2)]
