@@ -27,7 +27,6 @@ from stakelens.functions.time import (
     calendar_dates,
     epoch_of_python_date,
 )
-from stakelens.operators.dedup import latest_by
 from stakelens.operators.temporal import active_in_periods, epoch_calendar
 
 
@@ -188,18 +187,31 @@ def count_histogram(spark: SparkSession, rows: DataFrame, group: str, start: str
                          F.col("n").alias(entities))
 
 
+def best_so_far(rows: DataFrame, keys: Sequence[str], first: str, rank: Sequence[Column], periods: int) -> DataFrame:
+    """The best row of each key among those known by each period, as ranges of periods.
+
+    ``first`` is the index of the period from which a row is known.  The best has
+    the largest ``rank``, compared left to right with nulls lowest, then the
+    largest other columns.  Returns the columns of ``rows`` with ``first`` and
+    ``last``, the range in which the row is the best.  Rows are reduced to one
+    per key and index before any are ordered, so a key has ``periods`` rows at most.
+    """
+    keys = list(keys)
+    payload = [c for c in rows.columns if c not in (*keys, first)]
+    best = F.max(F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], *payload)).alias("_best")
+    known = rows.where(F.col(first) < periods).groupBy(*keys, F.col(first).alias("first")).agg(best)
+    order = Window.partitionBy(*keys).orderBy("first")
+    following = F.coalesce(F.lead("first").over(order), F.lit(periods)) - 1
+    ranges = known.select(*keys, "first", following.alias("last"), F.max("_best").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_best"))
+    return ranges.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload], "first", "last")
+
+
 def state_ranges(changes: DataFrame, keys: Sequence[str], epoch: str, rank: Sequence[Column], cal: SnapshotCalendar) -> DataFrame:
     """The state of each key by range of snapshots, from a log of changes.
 
-    A change holds from its epoch until the key's next one.  Of those before one
-    snapshot the latest counts, ties going to the larger ``rank``.  Returns the
-    columns of ``changes`` with the snapshot indexes ``first`` and ``last``
-    instead of the epoch; changes after the last snapshot and those that no
-    snapshot sees are gone, so a key has one row for each snapshot at most.
+    A change holds from its epoch until the key's next one; of changes at one
+    epoch the larger ``rank`` holds.  Returns the columns of ``changes`` with the
+    snapshot indexes ``first`` and ``last`` instead of the epoch.
     """
-    step = cal.epochs_per_step
-    begins = F.greatest(_ceil_div(F.col(epoch) - F.lit(cal.first_epoch), step), F.lit(0).cast("long"))
-    seen = changes.withColumn("first", begins).where(F.col("first") < cal.periods)
-    states = latest_by(seen, [*keys, "first"], [F.col(epoch), *rank])
-    following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
-    return states.withColumn("last", F.coalesce(following, F.lit(cal.periods)) - 1).drop(epoch)
+    begins = F.greatest(_ceil_div(F.col(epoch) - F.lit(cal.first_epoch), cal.epochs_per_step), F.lit(0).cast("long"))
+    return best_so_far(changes.withColumn("_from", begins), keys, "_from", [F.col(epoch), *rank], cal.periods).drop(epoch)

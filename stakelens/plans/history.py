@@ -11,6 +11,7 @@ concentration series on top.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from stakelens.functions.numeric import BLOCKS_PER_DAY, daily_emission, decimal_
 from stakelens.functions.time import utc_date
 from stakelens.operators.concentration import GINI_EPSILON, concentration, herfindahl, positive
 from stakelens.operators.dedup import duplicate_keys, join_on_keys, latest_by
+from stakelens.operators.periods import best_so_far
 from stakelens.operators.segments import level_cuts
 from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans.miners import PanelParams
@@ -283,6 +285,32 @@ def subnet_concentration_daily(spark: SparkSession, tables_dir: str) -> DataFram
     return subnet_concentration(checkpointed(daily_incentives(read_metagraph(spark, tables_dir))))
 
 
+def revisions(mh: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Incentive concentration of each day and subnet as known some days after it, beside the final figures.
+
+    An observation counts from the first wait (in days) by whose end it had
+    landed.  Each slot's best observation so far is carried from wait to wait,
+    so the history is read once.
+    """
+    late = F.ceil(F.greatest((F.unix_micros("ingested_at") + 1) / F.lit(86_400_000_000) - F.unix_date("day") - 1, F.lit(0)))
+    since = F.size(F.filter(F.array(*map(F.lit, waits)), lambda wait: wait < late))  # the last index stands for all rows
+    seen = mh.select(*PANEL_INPUTS).withColumn("day", utc_date(F.col("timestamp"))).withColumn("_from", since)
+    known = best_so_far(seen, ["day", "netuid", "uid"], "_from", _observation_rank(), len(waits) + 1)
+    paying = complete_winners(known).where(positive("incentive"))
+    stages = checkpointed(paying.select(F.col("day").alias("date"), "netuid", "incentive", F.explode(F.sequence("first", "last")).alias("stage")))
+    found = checkpointed(concentration(stages, ["date", "netuid", "stage"], "incentive", epsilon=GINI_EPSILON, as_shares=True)
+                         .select("date", "netuid", "stage", "gini", F.col("n").alias("miner_count")))
+    final = found.where(F.col("stage") == len(waits)).select("date", "netuid", F.col("gini").alias("final_gini"), F.col("miner_count").alias("final_miner_count"))
+    rows = final.select("*", F.posexplode(F.array(*map(F.lit, waits))).alias("stage", "wait_days"))
+    return rows.join(found, ["date", "netuid", "stage"], "left").select(
+        "date", "netuid", "wait_days", "gini", F.coalesce("miner_count", F.lit(0)).alias("miner_count"), "final_gini", "final_miner_count")
+
+
+def concentration_revisions(spark: SparkSession, tables_dir: str, waits: Sequence[int] = (0, 1, 3, 7, 14)) -> DataFrame:
+    """How each day's incentive concentration changes as late rows land, to tell when it is safe to publish."""
+    return revisions(read_metagraph(spark, tables_dir), waits)
+
+
 def herfindahl_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and subnet: Herfindahl-Hirschman index of incentive shares over paying miners.
 

@@ -101,3 +101,16 @@ def test_hotkey_changes_follow_blocks_not_times(spark, tmp_path):
     rows = [tuple(row.get(name) for name in METAGRAPH_HISTORY.fieldNames()) for row in rows]
     spark.createDataFrame(rows, METAGRAPH_HISTORY).write.parquet(str(tmp_path / "metagraph_history.parquet"))
     assert [row.changes for row in H.slot_hotkey_changes(spark, str(tmp_path)).collect()] == [2]
+
+
+def test_revisions_equal_the_figures_of_the_rows_landed_by_then(spark, odd_dir):
+    mh = H.read_metagraph(spark, odd_dir)
+    got = {(row.date, row.netuid, row.wait_days): row for row in H.revisions(mh, (0, 3)).collect()}
+    figures = lambda rows: {(row.date, row.netuid): (round(row.gini, 9), row.miner_count) for row in H.subnet_concentration(H.daily_incentives(rows)).collect()}
+    final = figures(mh)
+    assert len(got) == 2 * len(final) and any(row.gini != row.final_gini for row in got.values())
+    for wait in (0, 3):
+        landed = figures(mh.where(f"unix_micros(ingested_at) < (unix_date(to_date(timestamp)) + {1 + wait}) * 86400000000"))
+        for key, (gini, count) in final.items():
+            row, (then, miners) = got[*key, wait], landed.get(key, (None, 0))
+            assert (round(row.final_gini, 9), row.final_miner_count, row.gini and round(row.gini, 9), row.miner_count) == (gini, count, then, miners)

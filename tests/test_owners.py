@@ -1,11 +1,14 @@
 """Operators behind owner wallets."""
 
+import datetime as dt
+import math
 import random
+import re
 from collections import Counter
 
-from plain import table
+from plain import rows_by, table
 from stakelens.operators.connected import connected_members
-from stakelens.plans import owners
+from stakelens.plans import history, owners
 
 
 def lowest_members(edges):
@@ -41,3 +44,26 @@ def test_wallets_behind_one_server(spark, odd_dir, tmp_path):
     sizes = Counter(want.values())
     got = owners.operator_clusters(spark, odd_dir, str(tmp_path / "operators")).collect()
     assert {row.coldkey: (row.operator, row.wallets) for row in got} == {key: (low, sizes[low]) for key, low in want.items()}
+
+
+def test_landed_holdings(spark, odd_dir, tmp_path):
+    """Each sample date from all observations up to its end."""
+    prices = {(row.netuid, row.day): row.price for row in history.last_price_per_day(spark, odd_dir).collect()}
+    number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+    seen = [(row.timestamp.date(), (row.netuid, row.uid), (row.block_number if row.block_number == row.block_number else -1, row.ingested_at, float(row.stake), row.coldkey))
+            for row in table(odd_dir, "metagraph_history").itertuples() if row.coldkey and number.fullmatch((row.stake or "").strip())]
+    want = {}
+    for date in (dt.date(2025, 2, 13) + dt.timedelta(days=7 * k) for k in range(26)):
+        state = {}
+        for day, slot, rank in seen:
+            if day <= date:
+                state[slot] = max(state.get(slot, rank), rank)
+        for (netuid, _), (*_, stake, coldkey) in state.items():
+            known = [day for of, day in prices if of == netuid and day <= date]
+            row = want.setdefault((date, coldkey), [0, set(), 0.0])
+            row[0] += 1
+            row[1].add(netuid)
+            row[2] += stake / 1e9 * (prices[netuid, max(known)] if known else 1.0)
+    got = rows_by(owners.owner_history(spark, odd_dir, output=str(tmp_path / "owners")), "date", "coldkey")
+    assert {key: (row["slots"], row["subnets"]) for key, row in got.items()} == {key: (slots, len(subnets)) for key, (slots, subnets, _) in want.items()}
+    assert all(math.isclose(row["stake_value"], want[key][2], rel_tol=1e-9) for key, row in got.items())
