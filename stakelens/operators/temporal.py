@@ -52,9 +52,9 @@ def assign_sample_window(df: DataFrame, ts: str, start, end, step_days: int = 7,
 
     Windows repeat every ``step_days`` and are no longer than the step, so a
     row belongs to at most one window and the window follows from
-    arithmetic on the timestamp: no join.  Literal ranges on ``ts``, one for
-    each of up to ``MOST_RANGES`` windows, are added first so that Parquet row
-    groups outside the windows are skipped.
+    arithmetic on the timestamp: no join.  Literal ranges on ``ts`` come first,
+    so that Parquet row groups outside the windows are skipped; ``df`` is read
+    once for every ``MOST_RANGES`` windows.
     """
     start_d, end_d = as_date(start), as_date(end)
     step_micros = step_days * _MICROS_PER_DAY
@@ -64,18 +64,16 @@ def assign_sample_window(df: DataFrame, ts: str, start, end, step_days: int = 7,
     start_micros = int(dt.datetime(start_d.year, start_d.month, start_d.day,
                                    tzinfo=dt.timezone.utc).timestamp()) * _MICROS_PER_SECOND
     days = [start_d + dt.timedelta(days=at) for at in range(0, (end_d - start_d).days, step_days)]
-    lo = _ts_literal(start_d)
-    hi = F.lit(dt.datetime(end_d.year, end_d.month, end_d.day, tzinfo=dt.timezone.utc)
-               + dt.timedelta(seconds=window_seconds))
     offset = F.unix_micros(F.col(ts)) - F.lit(start_micros)
     k = F.floor(offset / F.lit(step_micros))
     inside = offset - k * F.lit(step_micros)
     sample = F.date_add(F.lit(start_d), (k * F.lit(step_days)).cast("int"))
-    near = (F.col(ts) >= lo) & (F.col(ts) < hi)
-    if 0 < len(days) <= MOST_RANGES:
-        near = reduce(or_, [(F.col(ts) >= _ts_literal(day)) & (F.col(ts) < _ts_literal(day) + F.make_dt_interval(
-            secs=F.lit(window_seconds))) for day in days])
-    return (df.where(near)
+    length = F.make_dt_interval(secs=F.lit(window_seconds))
+    ranges = [(F.col(ts) >= _ts_literal(day)) & (F.col(ts) < _ts_literal(day) + length) for day in days]
+    if window_micros == step_micros and days:  # windows without gaps
+        ranges = [(F.col(ts) >= _ts_literal(days[0])) & (F.col(ts) < _ts_literal(days[-1]) + length)]
+    near = [df.where(reduce(or_, ranges[at:at + MOST_RANGES])) for at in range(0, len(ranges), MOST_RANGES)] or [df.where(F.lit(False))]
+    return (reduce(DataFrame.union, near)
             .withColumn(column, sample)
             .where((inside < F.lit(window_micros)) & (F.col(column) < F.lit(end_d))))
 

@@ -203,3 +203,27 @@ def test_stream_lands_everything_and_replaces_recollected_slices(spark, tmp_path
     assert step(first) == [1]
     assert spark.read.parquet(f"{state}/landed_responses").count() == 2
     assert step(second) == []
+
+
+def test_items_of_kept_pages_in_arrival_order(spark):
+    pages = Pages()
+    pages.add(1, P.MINER_ENDPOINT, 1, 429, "wait", 64)
+    pages.add(1, P.MINER_ENDPOINT, 1, 200, _body([{"uid": 5, "trust": None}, {"uid": "x y"}], 2), 64)
+    pages.copy_last()
+    pages.add(2, P.MINER_ENDPOINT, 1, 200, _body([{"uid": 7}], None), 3)
+    pages.add(1, P.MINER_ENDPOINT, 2, 200, _body([{}], None), 64)
+    pages.add(1, P.MINER_ENDPOINT, 3, 200, _body([{"uid": 9}], None), 64)  # after the last page
+    pages.add(3, P.PRICE_ENDPOINT, 1, 500, "<html>")
+    rows = P.page_items(pages.frame(spark)).select("request_id", "netuid", "page", "seq", "pos", "item").collect()
+    assert sorted((*row[:5], json.loads(row.item)) for row in rows) == [
+        (1, 64, 1, 1, 0, {"uid": 5, "trust": None}), (1, 64, 1, 1, 1, {"uid": "x y"}), (1, 64, 2, 2, 0, {}), (2, 3, 1, 1, 0, {"uid": 7})]
+
+
+def test_low_trust_leaves_validators_out(spark, tmp_path):
+    nan = float("nan")
+    miners = [(0.2, 0.0), (0.6, 0.049), (5.0, 0.05), (7.0, 0.9), (0.0, 0.0), (None, 0.0), (nan, 0.0), (3.0, nan)]
+    rows = [(DAY, 1, 64, uid, "h", 1.0, 1.0, incentive, 0.1, trust, 1.0, True) for uid, (incentive, trust) in enumerate(miners)]
+    spark.createDataFrame(rows, MINER_PANEL).write.parquet(str(tmp_path / "panel"))
+    found = panel_metrics.low_trust_miner_gini(spark, "", panel_table=str(tmp_path / "panel")).collect()
+    # Shares 1/4 and 3/4: (-1/4 + 3/4) / 2.
+    assert [(row.date, round(row.gini, 6), row.miner_count) for row in found] == [(DAY, 0.25, 2)]

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from stakelens.operators.temporal import assign_sample_window
 from stakelens.plans import history, incremental, miners, profile
 from stakelens.sources.tables import read_table
 from stakelens.streaming.upsert import replace_partitions
@@ -45,3 +46,18 @@ def test_a_slice_replaced_by_nothing_disappears(spark, tmp_path):
     replace([(day, 1, 10), (other, 1, 20)], [(day, 1), (other, 1)])
     replace([], [(day, 1)])
     assert [tuple(row) for row in spark.read.schema(SLICES).parquet(table).select("date", "netuid", "value").collect()] == [(other, 1, 20)]
+
+
+def test_many_sample_windows_hold_the_same_rows(spark):
+    times = spark.range(2000).selectExpr("timestamp_seconds(1500000000 + id * 100003) as at")
+    for step, seconds in ((7, 86_400), (3, 3600), (1, 86_400)):
+        start, end = dt.date(2017, 9, 1), dt.date(2023, 2, 3)
+        got = assign_sample_window(times, "at", start, end, step, seconds, "day").collect()
+        want = []
+        for i in range(2000):
+            at = dt.datetime.fromtimestamp(1_500_000_000 + i * 100_003, dt.timezone.utc)
+            day = start + dt.timedelta(days=(at.date() - start).days // step * step)
+            midnight = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+            if start <= day < end and (at - midnight).total_seconds() < seconds:
+                want.append((at.timestamp(), day))
+        assert sorted((row.at.timestamp(), row.day) for row in got) == want and len(want) > 20
