@@ -3,8 +3,9 @@
 A stretch of ``LENGTH`` bytes is an anchor if the smallest hash of its inner
 stretches of ``INNER`` bytes lies at its first or last place.  That depends on
 the stretch alone, so equal passages have the same anchors wherever they
-stand.  A fingerprint keeps the anchors of the smallest hashes, with their
-places; two texts are alike as far as they share anchors in the same order.
+stand.  A fingerprint keeps the anchors of small hashes, with their places, so
+that it grows with the text; two texts are alike as far as they share anchors
+in the same order.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from stakelens.llm.arrow_batches import read_table, ship_package, slices, texts_of
 from stakelens.llm.word_hashes import BYTE_VALUES, range_hashes
 
-LENGTH, INNER = 24, 8
-#: Anchors in a fingerprint.
-KEPT = 64
+LENGTH, INNER = 12, 4
+#: A fingerprint keeps all anchors with a hash up to this, 1 in 16, and always the smallest few.
+SMALL_HASH, KEPT = (1 << 28) - 1, 64
+#: Documents in a range of ids that one task handles, and ranges at most, unless more tasks are set for shuffles.
+RANGE_ROWS, MOST_RANGES = 20_000, 2_000
 #: Stands for a null key while rows are sorted.
 NO_KEY = -(1 << 63)
 #: Bytes of one anchor in a fingerprint: its hash and its place.
@@ -30,7 +33,7 @@ _ANCHOR = np.dtype([("hash", ">u4"), ("place", ">u4")])
 
 
 def anchors(texts: list[bytes]) -> list[np.ndarray]:
-    """The fingerprint of every text: up to ``KEPT`` anchors, smallest hashes first.
+    """The fingerprint of every text: anchors by rising hash.
 
     A text without anchors, as a very short one, is one anchor as a whole; an empty text has none.
     """
@@ -61,7 +64,9 @@ def anchors(texts: list[bytes]) -> list[np.ndarray]:
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
     out = []
     for i, text in enumerate(texts):
-        low, high = cuts[i], min(cuts[i + 1], cuts[i] + KEPT)
+        low = cuts[i]
+        small = int(np.searchsorted(hashes[low:cuts[i + 1]], SMALL_HASH, side="right"))
+        high = min(cuts[i + 1], low + max(small, KEPT))
         found = np.empty(high - low, _ANCHOR)
         found["hash"], found["place"] = hashes[low:high], places[low:high] - begin[i]
         if not len(found) and text:
@@ -71,6 +76,11 @@ def anchors(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
+def _complete_to(marks: np.ndarray) -> int:
+    """The hash up to which a fingerprint has all anchors of its text."""
+    return 1 << 32 if len(marks) < KEPT else max(int(marks["hash"][-1]), SMALL_HASH)
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of common anchors, 0 to 1, counting those that moved as most of them did.
 
@@ -78,15 +88,14 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    union = np.union1d(one["hash"], other["hash"])[:max(len(one), len(other))]
+    limit = min(_complete_to(one), _complete_to(other))
+    one, other = one[one["hash"] <= limit], other[other["hash"] <= limit]
     common, i, j = np.intersect1d(one["hash"], other["hash"], assume_unique=True, return_indices=True)
-    moved = other["place"][j].astype(np.int64) - one["place"][i]
-    counted = common <= union[-1]
-    if not counted.any():
+    if not len(common):
         return 0.0
-    moved = moved[counted]
+    moved = other["place"][j].astype(np.int64) - one["place"][i]
     slack = max(LENGTH, int(one["place"].max()) // 8)
-    return float(np.count_nonzero(np.abs(moved - np.median(moved)) <= slack) / len(union))
+    return float(np.count_nonzero(np.abs(moved - np.median(moved)) <= slack) / (len(one) + len(other) - len(common)))
 
 
 def pair_with_next(rows: DataFrame, parts: int) -> DataFrame:
@@ -130,7 +139,7 @@ def fingerprint_texts(rows: DataFrame, key: str = "doc_id", text: str = "text")
     """
     spark = rows.sparkSession
     ship_package(spark)
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), min(rows.count() // RANGE_ROWS, MOST_RANGES))
     paired = pair_with_next(rows.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")), parts)
 
     def run(batches):

@@ -8,6 +8,7 @@ import numpy as np
 from prose import prose
 from stakelens.llm import decontamination, fingerprints, near_duplicates, repeated_passages
 from stakelens.llm.components import components
+from stakelens.llm.word_hashes import BYTE_VALUES, range_hashes
 
 UNSPACED = re.compile(r"[^\x20\x09-\x0D]+")
 NORMAL = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -183,3 +184,33 @@ def test_fingerprints(spark, documents, texts, no_documents):
     one = fingerprints.anchors([prose(9, 400).encode(), ("Something before. " + prose(9, 400)).encode()])
     assert fingerprints.likeness(*one) > 0.9
     assert fingerprints.fingerprint_texts(no_documents).collect() == []
+
+
+def closed_syncmers(text):
+    """Places of stretches whose smallest inner hash is at an edge, one by one."""
+    value = lambda at, size: int(range_hashes(BYTE_VALUES[np.frombuffer(text, np.uint8)], np.array([at]), np.array([at + size]))[0])
+    length, inner = fingerprints.LENGTH, fingerprints.INNER
+    found = {}
+    for at in range(len(text) - length + 1):
+        hashes = [value(at + i, inner) for i in range(length - inner + 1)]
+        if min(hashes) in (hashes[0], hashes[-1]):
+            found.setdefault(value(at, length) >> 32, at)
+    return sorted(found.items())
+
+
+def test_anchors_grow_with_the_text_and_short_texts_have_some():
+    small = prose(50, 40).encode()
+    assert [tuple(map(int, mark)) for mark in fingerprints.anchors([b"before", small, b"behind"])[1]] == closed_syncmers(small)[:fingerprints.KEPT]
+    shared = 0
+    for i in range(20):
+        passage, long = prose(60 + i, 120)[:500], [prose(100 + 2 * i + k, 6000)[:16_000] for k in (0, 1)]
+        one, other = (set(mark["hash"]) for mark in fingerprints.anchors([(text[:9000] + passage + text[9000:]).encode() for text in long]))
+        shared += len(one & other & {mark for mark, _ in closed_syncmers(passage.encode())}) > 0
+        short = prose(200 + i, 12)[:30]
+        assert fingerprints.likeness(*fingerprints.anchors([short.encode(), fingerprints.edited_text(short, "0123456789" * 2).encode()])) > 0
+    assert shared == 20
+
+
+def test_fingerprints_of_rows_without_a_key(spark):
+    docs = spark.createDataFrame([(None, "one text"), (None, "one text"), (2, "other"), (None, None)], "doc_id long, text string")
+    assert sorted((str(row.doc_id), row.n_chars) for row in fingerprints.fingerprint_texts(docs).collect()) == [("2", 5), ("None", 0), ("None", 8), ("None", 8)]
