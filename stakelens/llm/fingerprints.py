@@ -119,7 +119,7 @@ def pair_with_next(rows: DataFrame, parts: int) -> DataFrame:
     seats = F.when(F.col("host").isNull(), F.array(F.struct("part", F.lit(False).alias("guest")))).otherwise(
         F.array(F.struct("part", F.lit(False).alias("guest")), F.struct(F.col("host").alias("part"), F.lit(True).alias("guest"))))
     return (dealt.join(F.broadcast(host), "id", "left").select("id", "text", F.inline(seats))
-            .repartition("part").sortWithinPartitions("part", "guest", F.desc("id"), "text"))
+            .repartition(parts, "part").sortWithinPartitions("part", "guest", F.desc("id"), "text"))
 
 
 def edited_text(text: str, following: str) -> str:
