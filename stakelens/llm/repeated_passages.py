@@ -1,11 +1,13 @@
-"""Remove word passages that stand earlier in the corpus, by seeds and window hashes.
+"""Remove word passages that stand earlier in the corpus, by seed and extend.
 
 Seeds are winnowed: of the word sequences in every window, the one with the
 smallest hash.  Equal windows have equal seeds, so only windows around a seed
-that occurs more than once can repeat.  These are grouped by their hashes, and
-the first document that has a window keeps it; windows that overlap make up the
-whole repeat.  Documents aren't joined on seeds to extend matches pair by pair,
-as that grows with the square of the number of documents that share a passage.
+that occurs more than once can repeat.  Each place of such a seed is joined
+with the seed's first place in the corpus, and the match is extended both ways,
+window by window.  Windows that differ from those of the first place may still
+equal each other; these alone are grouped by their hashes.  Windows that
+overlap make up the whole repeat.  As a place meets only one other, the work
+grows with the corpus, however many documents share a passage.
 """
 
 from __future__ import annotations
@@ -105,16 +107,25 @@ def remove_repeats(rows: DataFrame, key: str = "doc_id", text: str = "text", win
     # Both sides grow with the corpus, so they are shuffled at any size; the second use takes the same shuffle.
     noted = texts.join(notes.hint("merge"), ["id", "digest"], "left")
 
-    def find_windows(batch):
+    def find_anchors(batch):
         places = [found if found and FIRST_COPY in found else None for found in batch.column("places").to_pylist()]
         windows = Windows(find_words(texts_of(batch), UNSPACED), window)
         chosen = windows.around(places)
-        hashes, owner = windows.window_hashes(chosen), windows.owner[chosen]
-        new = _first_in_text(owner, hashes)
-        return {"window": pa.array(hashes[new].view(np.int64)), "id": batch.column("id").take(pa.array(owner[new])),
-                "digest": batch.column("digest").take(pa.array(owner[new]))}
-
-    owners = map_texts(noted, find_windows, "window long, id long, digest long").groupBy("window").agg(F.min(F.struct("id", "digest")).alias("owner"))
+        # Windows with one seed follow each other.
+        at, first = np.unique(windows.seed_at[chosen], return_index=True)
+        owner = windows.owner[chosen][first]
+        hashes = pa.array(windows.window_hashes(chosen).view(np.int64))
+        return {"seed": pa.array(windows.seeds[at].view(np.int64)), "id": batch.column("id").take(pa.array(owner)),
+                "digest": batch.column("digest").take(pa.array(owner)), "place": pa.array((at - windows.words.first[owner]).astype(np.int32)),
+                "windows": pa.ListArray.from_arrays(pa.array(np.append(first, len(chosen)).astype(np.int32)), hashes)}
+
+    anchors = map_texts(noted, find_anchors, "seed long, id long, digest long, place int, windows array<long>")
+    # Stored for the same reason as the repeated seeds.
+    earliest = stored(anchors.groupBy("seed").agg(F.min(F.struct("id", "digest", "place", "windows")).alias("earliest")))
+    here = F.struct("id", "digest", "place") == F.struct("earliest.id", "earliest.digest", "earliest.place")
+    unmatched = F.when(here, F.col("windows")).otherwise(F.array_except("windows", "earliest.windows"))
+    owners = (anchors.join(earliest.hint("merge"), "seed").select("id", "digest", F.explode(unmatched).alias("window"))
+              .groupBy("window").agg(F.min(F.struct("id", "digest")).alias("owner")))
     owned = owners.select("window", "owner.*").groupBy("id", "digest").agg(F.collect_list("window").alias("owned"))
 
     def cut(batch):

@@ -45,6 +45,16 @@ def test_repeats_in_different_texts_of_one_key(spark):
         assert sorted(row.n_removed for row in rows) == [0, 0, 0, 40]
 
 
+def test_repeats_that_the_first_place_of_a_seed_does_not_have(spark):
+    """The first document shares only the middle of a passage, so the others must be matched with each other."""
+    words = prose(70, 60).split(" ")
+    middle = " ".join(words[20:36])
+    docs = [(1, f"{prose(71, 30)} {middle} {prose(72, 30)}"), (2, f"{prose(73, 9)} {' '.join(words)}"), (3, f"{' '.join(words[:45])} {prose(74, 9)}"),
+            (4, f"{' '.join(words[10:])} {middle} {' '.join(words[10:40])}")]
+    rows = repeated_passages.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.n_removed for row in rows} == {1: 0, 2: 0, 3: 45, 4: 80}
+
+
 def test_benchmark_windows(spark, documents, texts, no_documents):
     words = NORMAL.findall(lower(texts[5]))
     items = [(1, " ".join(words[40:70])), (2, "One!"), (3, None), (4, ""), (5, " ".join(words[60:65]) + " elsewhere"), (10, " ".join(words[60:64]))]
