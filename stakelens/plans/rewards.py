@@ -14,6 +14,7 @@ from stakelens.operators.concentration import GINI_EPSILON, concentration, posit
 from stakelens.operators.dedup import join_on_keys
 from stakelens.operators.temporal import as_of
 from stakelens.plans import history as H
+from stakelens.plans.owners import cluster_owners
 from stakelens.plans.panel_metrics import NETWORK_MAX
 from stakelens.session import checkpointed
 from stakelens.sources.sinks import write_parquet
@@ -72,6 +73,34 @@ def network_reward_concentration(spark: SparkSession, tables_dir: str, output: s
     return concentration_of_rewards(rewards)
 
 
+def concentration_among_operators(rewards: DataFrame, operators: DataFrame, coins: float = NETWORK_MAX) -> DataFrame:
+    """Concentration of each day's rewards among operators, beside that among their wallets.
+
+    ``operators`` names the ``operator`` of each ``coldkey``; a wallet that it
+    doesn't hold is an operator of its own.  Rewards are summed by wallet before
+    the join, so a wallet with very many miners is no larger than others.
+    """
+    wallets = checkpointed(rewards.groupBy("date", "netuid", "coldkey").agg(F.sum("reward").alias("reward")))
+    merged = wallets.join(operators.select("coldkey", "operator"), "coldkey", "left").select(
+        "date", "netuid", F.coalesce("operator", "coldkey").alias("coldkey"), "reward")
+    among_operators = concentration_of_rewards(merged, coins).withColumnsRenamed(
+        {"owner_count": "operator_count", "top_owner_share": "top_operator_share"})
+    among_wallets = concentration_of_rewards(wallets, coins).select(
+        "date", F.col("gini").alias("wallet_gini"), F.col("nakamoto_33").alias("wallet_nakamoto_33"), F.col("owner_count").alias("wallet_count"))
+    return among_operators.join(among_wallets, "date")
+
+
+def operator_reward_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated daily rewards are once the wallets of one likely operator count as one owner.
+
+    Wallets that ever shared a server belong together on every day, also before
+    they first did.
+    """
+    mh = H.read_metagraph(spark, tables_dir)
+    rewards = split_rewards(checkpointed(paid_miners(mh)), H.daily_prices(H.read_pool(spark, tables_dir)))
+    return concentration_among_operators(rewards, cluster_owners(mh.select("netuid", "coldkey", "axon")))
+
+
 def decompose_theil(miners: DataFrame, prices: DataFrame) -> DataFrame:
     """Theil index of each day's rewards, and its parts between and within subnets.
 

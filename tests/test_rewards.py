@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from plain import gini, nakamoto, rows_by, utc
 from stakelens.operators.temporal import as_of
-from stakelens.plans import history, rewards
+from stakelens.plans import history, owners, rewards
 
 ONE, TWO, THREE = (dt.date(2025, 3, day) for day in (1, 2, 3))
 
@@ -66,6 +66,37 @@ def test_measures_equal_those_of_the_written_rewards(spark, tmp_path, small_dir,
         assert parts["miner_count"] == len(whole) and (len(subnets) > 1 or parts["between_subnets"] == 0)
 
 
+def test_wallets_of_one_operator_count_once(spark):
+    found = spark.createDataFrame([
+        (ONE, 1, 0, "a", 1800.0), (ONE, 1, 1, "a", 600.0), (ONE, 2, 0, "b", 1200.0), (ONE, 2, 1, "c", 1800.0), (ONE, 2, 2, "d", 1800.0),
+        (TWO, 1, 0, "b", 7200.0)], "date date, netuid long, uid long, coldkey string, reward double")
+    # Wallet d is unknown to the table of operators, and wallet e earns nothing.
+    operators = spark.createDataFrame([("a", "a", 3), ("b", "a", 3), ("e", "a", 3), ("c", "c", 1)], "coldkey string, operator string, wallets long")
+    days = rows_by(rewards.concentration_among_operators(found, operators), "date")
+    first, second = days[ONE,], days[TWO,]
+    assert (first["operator_count"], first["wallet_count"], first["subnet_count"]) == (3, 4, 2)
+    assert (first["nakamoto_33"], first["wallet_nakamoto_33"], first["top_operator_share"]) == (1, 1, 0.5)
+    assert math.isclose(first["gini"], gini([0.5, 0.25, 0.25]), abs_tol=1e-9)
+    assert math.isclose(first["wallet_gini"], gini([1 / 3, 1 / 6, 1 / 4, 1 / 4]), abs_tol=1e-9)
+    assert (second["operator_count"], second["wallet_count"], second["subnet_count"], second["top_operator_share"]) == (1, 1, 1, 1.0)
+
+
+def test_landed_rewards_by_operator(spark, odd_dir, tmp_path):
+    """Rewards and operators as their own jobs give them, put together by hand."""
+    output = str(tmp_path / "rewards")
+    by_wallet = rows_by(rewards.network_reward_concentration(spark, odd_dir, output), "date")
+    operator = {row.coldkey: row.operator for row in owners.operator_clusters(spark, odd_dir).collect()}
+    want = defaultdict(lambda: defaultdict(float))
+    for row in spark.read.parquet(output).collect():
+        want[row.date][operator[row.coldkey]] += row.reward / 7200
+    got = rows_by(rewards.operator_reward_concentration(spark, odd_dir), "date")
+    assert got.keys() == by_wallet.keys() == {(day,) for day in want}
+    for day, held in want.items():
+        row, wallets, x = got[day,], by_wallet[day,], list(held.values())
+        assert (row["operator_count"], row["nakamoto_33"], row["wallet_count"]) == (len(x), nakamoto(x), wallets["owner_count"])
+        assert math.isclose(row["gini"], gini(x), abs_tol=1e-9) and math.isclose(row["wallet_gini"], wallets["gini"], abs_tol=1e-9)
+
+
 def test_equal_rewards_have_no_inequality(spark):
     miners = spark.createDataFrame([(ONE, netuid, uid, "a", 0.1) for netuid in (1, 2) for uid in range(netuid * 3)],
                                    "date date, netuid long, uid long, coldkey string, incentive double")
