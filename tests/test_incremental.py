@@ -119,6 +119,26 @@ def test_an_emptied_day_leaves_the_others_alone(spark, tmp_path):
     assert sorted(os.listdir(f"{table}/day={two}")) == before
 
 
+def test_a_late_row_rewrites_only_its_subnet_and_day(spark, tmp_path):
+    """Made-up observations of miner slots, one of them without a subnet."""
+    table, t = str(tmp_path / "state"), dt.datetime(2025, 3, 1, 12)
+    seen = lambda *rows: spark.createDataFrame(
+        [(t + dt.timedelta(days=day), netuid, uid, block, key, key, "1", "1", 0.5, 0.5, 0.5, True, t) for day, netuid, uid, block, key in rows],
+        "timestamp timestamp, netuid long, uid long, block_number long, hotkey string, coldkey string, stake string, emission string, "
+        "incentive double, consensus double, trust double, active boolean, ingested_at timestamp")
+    files = lambda: {path: os.path.getmtime(path) for path in glob.glob(f"{table}/*/*/*.parquet")}
+    jobs.merge_winners(spark, seen((0, 1, 0, 5, "a"), (0, 1, 1, 5, "b"), (0, 2, 0, 5, "c"), (1, 1, 0, 9, "d"), (1, None, 0, 9, "e")), table)
+    before = files()
+    touched = jobs.merge_winners(spark, seen((0, 1, 0, 6, "late"), (0, 1, 1, 4, "older"), (1, None, 0, 10, "f")), table)
+    after = files()
+    assert len(before) == len(after) == 4 and touched.count() == 2
+    kept = [path.split("state/")[1].rsplit("/", 1)[0] for path in before if after.get(path) == before[path]]
+    assert sorted(kept) == ["day=2025-03-01/netuid=2", "day=2025-03-02/netuid=1"]
+    rows = read_state(spark, table, jobs.LATEST_STATE).collect()
+    assert sorted((row.day.day, row.netuid or 0, row.uid, row.hotkey) for row in rows) == [
+        (1, 1, 0, "late"), (1, 1, 1, "b"), (1, 2, 0, "c"), (2, 0, 0, "f"), (2, 1, 0, "d")]
+
+
 def test_a_replayed_price_batch_counts_once(spark, tmp_path):
     """Made-up pool rows."""
     table, t = str(tmp_path / "prices"), dt.datetime(2025, 3, 1, 12)
