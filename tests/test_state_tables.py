@@ -1,9 +1,22 @@
 """How much work small intermediate results of the streams are."""
 
+import datetime as dt
+
 from stakelens.session import checkpointed
+from stakelens.sources.tables import METAGRAPH_HISTORY
+from stakelens.streaming import jobs
 
 
 def test_small_checkpoints_have_one_partition(spark):
     counts = checkpointed(spark.range(1000).selectExpr("id % 10 as k").groupBy("k").count())
     assert counts.rdd.getNumPartitions() == 1
     assert counts.count() == 10
+
+
+def test_changed_slices_are_stored(spark, tmp_path):
+    at = dt.datetime(2025, 3, 1, 12)
+    rows = [{"netuid": netuid, "uid": 1, "block_number": 5, "timestamp": at, "ingested_at": at} for netuid in (1, 1, 2)]
+    observed = spark.createDataFrame([tuple(row.get(name) for name in METAGRAPH_HISTORY.fieldNames()) for row in rows], METAGRAPH_HISTORY)
+    touched = jobs.merge_winners(spark, observed, str(tmp_path / "winners"))
+    assert "Aggregate" not in touched._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(row.netuid for row in touched.collect()) == [1, 2]
