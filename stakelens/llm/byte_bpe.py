@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakelens.llm.arrow_batches import map_texts, read_table, texts_of
+from stakelens.llm.arrow_batches import SMALL_SLICE_BYTES, map_texts, read_table, texts_of
 from stakelens.llm.pretokens import split_texts
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -235,7 +235,8 @@ def encode_texts(rows: DataFrame, ranks_path: str, key: str = "doc_id", text: st
 
     kind = rows.schema[key].dataType.simpleString()
     return map_texts(rows.select(F.col(key).alias("key"), F.col(text).alias("text")), work,
-                     f"key {kind}, ids array<int>, offsets array<int>, decoded binary").withColumnRenamed("key", key)
+                     f"key {kind}, ids array<int>, offsets array<int>, decoded binary",
+                     most_bytes=SMALL_SLICE_BYTES).withColumnRenamed("key", key)
 
 
 def encode_table(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Held-out accuracy of the models, and what they do without anything to learn from."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -54,3 +55,14 @@ def test_segments_are_maximal():
     # From the published example of all maximal scoring subsequences.
     scores = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5], float)
     assert toxicity.segments(scores) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
+
+
+def test_quality_features_take_little_memory_and_are_those_of_one_go(monkeypatch):
+    texts = [prose(i, 80).encode() for i in range(2500)]
+    tracemalloc.start()
+    found = quality.features(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    monkeypatch.setattr(quality, "AT_ONCE", 1 << 30)
+    assert (found == quality.features(texts)).all()
